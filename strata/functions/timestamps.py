@@ -76,4 +76,4 @@ def date_key(day: Column) -> Column:
 
 def date_of_key(key: Column) -> Column:
     """Date of a ``YYYYMMDD`` integer key; NULL for a key that names no date."""
-    return F.try_to_date(F.lpad(key.cast("string"), 8, "0"), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.lpad(key.cast("string"), 8, "0"), "yyyyMMdd")
