@@ -22,6 +22,9 @@ def sale_date_key(sold_at: str = "sold_at") -> F.Column:
 def resolve_keys(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Swap each row's natural keys for the five dimension keys and add ``date_key``.
 
+    Rows that already carry a ``date_key`` keep it; otherwise it is the UTC
+    calendar date of ``sold_at``.
+
     Joins are exact equi-joins on the natural keys. Dimension sides carry only
     their key columns; the optimiser broadcasts those measured small at run
     time and sort-merges the rest, splitting skewed members such as a walk-in
@@ -31,6 +34,8 @@ def resolve_keys(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     for spec in DIMENSIONS:
         keys = dims[spec.table].select(spec.key, *spec.natural)
         out = out.join(keys, list(spec.natural), "inner")
+    if "date_key" in rows.columns:
+        return out
     return out.withColumn("date_key", sale_date_key())
 
 

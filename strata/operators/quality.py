@@ -130,7 +130,7 @@ def unloaded_rows(clean: DataFrame, facts: DataFrame) -> DataFrame:
     return clean.join(carried, ["silver_id", "batch_id"], "left_anti")
 
 
-def missing_references(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def missing_references(facts: DataFrame, dims: dict[str, DataFrame], include_dates: bool = True) -> DataFrame:
     """Facts with a flag per dimension telling whether its key has no member.
 
     Each dimension side is its distinct key column, so every join is a
@@ -138,7 +138,8 @@ def missing_references(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFram
     """
     out = facts
     lookups = [(spec.name, spec.key, dims[spec.table]) for spec in DIMENSIONS]
-    lookups.append(("date", "date_key", dims["dim_date"]))
+    if include_dates:
+        lookups.append(("date", "date_key", dims["dim_date"]))
     for name, key, dim in lookups:
         marker = dim.select(F.col(key)).where(F.col(key).isNotNull()).distinct().withColumn(f"_has_{name}", F.lit(True))
         out = out.join(marker, key, "left").withColumn(f"missing_{name}", F.col(f"_has_{name}").isNull()).drop(f"_has_{name}")

@@ -20,11 +20,13 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from strata import schemas
 from strata.operators import quality
 from strata.operators.bronze import bronze_ingest
-from strata.operators.dimensions import DIMENSIONS, max_key, merge_dates, merge_dimension
+from strata.operators.dimensions import DIMENSIONS, dates_from_keys, max_key, merge_dates, merge_dimension
+from strata.operators.direct import keep_lineage
 from strata.operators.facts import fact_rows, fact_upsert, order_winners, resolve_keys
 from strata.operators.silver import classify_orders, clean_rows, rejected_rows
 from strata.plans.store import BRONZE, CHECK_RESULTS, SILVER_CLEAN, SILVER_REJECTED, WarehouseStore
@@ -66,18 +68,31 @@ class GoldLoad:
         return row
 
 
+GOLD_LOADS = "etl/gold_load"
+GOLD_LOAD_SCHEMA = StructType(
+    [StructField(n, LongType()) for n in (
+        "rows_processed", "facts_inserted", "facts_updated", "new_customers", "new_products",
+        "new_retailers", "new_addresses", "new_payments", "new_dates")]
+    + [StructField("batch_id", StringType())]
+)
+
 _PLURAL = {"customer": "customers", "product": "products", "retailer": "retailers",
            "address": "addresses", "payment": "payments"}
 
 
 def merge_gold(stored: dict[str, DataFrame], silver: DataFrame, write: Callable[[str, DataFrame], DataFrame],
-               batch_id: str | None, load_time: dt.datetime) -> tuple[dict[str, DataFrame], dict[str, int], DataFrame]:
+               batch_id: str | None, load_time: dt.datetime,
+               keep_stored_lineage: bool = False) -> tuple[dict[str, DataFrame], dict[str, int], DataFrame]:
     """Merge accepted Silver rows into a star schema, writing each table via ``write``.
 
     Dimensions are written first and read back, so the fact's key lookups
     read finished tables rather than recomputing the merges. Returns the
     written tables, the number of new members per dimension and the incoming
     fact rows (one per order id).
+
+    Rows that carry a ``date_key`` are dated by it instead of by ``sold_at``.
+    With ``keep_stored_lineage`` updated facts keep their stored ``batch_id``
+    and ``silver_id`` and new facts get none (the direct load).
     """
     seq_floor = silver.agg(F.min("first_doc_seq")).first()[0] or 0
     written: dict[str, DataFrame] = {}
@@ -87,11 +102,19 @@ def merge_gold(stored: dict[str, DataFrame], silver: DataFrame, write: Callable[
         merged = merge_dimension(stored[spec.table], silver, spec, base, seq_floor)
         written[spec.table] = write(spec.table, merged.drop("is_new"))
         new_members[_PLURAL[spec.name]] = written[spec.table].where(F.col(spec.key) > base).count()
-    dates = merge_dates(stored["dim_date"], silver)
+    if "date_key" in silver.columns:
+        batch_dates = dates_from_keys(silver).join(stored["dim_date"].select("date_key"), "date_key", "left_anti")
+        dates = stored["dim_date"].withColumn("is_new", F.lit(False)).unionByName(
+            batch_dates.withColumn("is_new", F.lit(True)))
+    else:
+        dates = merge_dates(stored["dim_date"], silver)
     written["dim_date"] = write("dim_date", dates.drop("is_new"))
     new_members["dates"] = written["dim_date"].count() - stored["dim_date"].count()
     keyed = resolve_keys(order_winners(silver), written)
-    incoming = fact_rows(keyed, batch_id, load_time)
+    if keep_stored_lineage:
+        incoming = keep_lineage(fact_rows(keyed, None, load_time, silver_id_col=None), stored["fact_sales"])
+    else:
+        incoming = fact_rows(keyed, batch_id, load_time)
     written["fact_sales"] = write("fact_sales", fact_upsert(stored["fact_sales"], incoming))
     return written, new_members, incoming
 
@@ -206,6 +229,8 @@ def run_batch(store: WarehouseStore, docs: DataFrame, batch_id: str,
         hook("gold")
         load = gold_load(store, batch_id, _later(clock, record["silver_completed_at"]),
                          before_publish=lambda: hook("gold:publish"))
+        store.write_rows(GOLD_LOADS, [{**load.as_row(), "batch_id": batch_id}], GOLD_LOAD_SCHEMA,
+                         f"batch_id={batch_id}")
         record.update(gold_loaded_count=load.rows_processed,
                       gold_completed_at=_later(clock, record["silver_completed_at"]))
         store.append_run_state(record)

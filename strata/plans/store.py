@@ -145,6 +145,24 @@ class WarehouseStore:
             f"{self.root}/gold/_commits")
         return version
 
+    # ----- small per-run tables ------------------------------------------
+
+    def write_rows(self, table: str, rows: list[dict], schema: StructType, part: str) -> DataFrame:
+        """Replace one partition (``part`` = ``key=value``) of a small log table."""
+        key = part.split("=", 1)[0]
+        df = self.spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+        df.drop(key).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/{table}/{part}")
+        return self.read_rows(table, schema)
+
+    def write_rows_frame(self, table: str, df: DataFrame, schema: StructType, part: str) -> DataFrame:
+        """Replace one partition (``part`` = ``key=value``) of a table with a DataFrame."""
+        key = part.split("=", 1)[0]
+        schemas.conform(df, schema).drop(key).write.mode("overwrite").parquet(f"{self.root}/{table}/{part}")
+        return self.read_rows(table, schema)
+
+    def read_rows(self, table: str, schema: StructType) -> DataFrame:
+        return self._read(f"{self.root}/{table}", schema, base=f"{self.root}/{table}")
+
     # ----- run records ---------------------------------------------------
 
     def append_run_state(self, record: dict) -> None:
