@@ -21,47 +21,42 @@ COMPACT_DATE = r"^(\d{4})(\d{2})(\d{2})$"
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def _group(text: Column, pattern: str, index: int) -> Column:
-    return F.regexp_extract(text, pattern, index)
-
-
-def _canonical_text(text: Column) -> Column:
-    """Rewrite accepted text as ``yyyy-MM-ddTHH:mm:ss[.f]<zone>``, else NULL."""
-    iso = text.rlike(ISO_DATE_TIME)
-    compact = text.rlike(COMPACT_DATE)
-
-    def g(i: int) -> Column:
-        return _group(text, ISO_DATE_TIME, i)
+# Rewrites toward ``yyyy-MM-ddTHH:mm:ss[.f](Z|+hh:mm)``, applied in order. Each
+# leaves text it does not match unchanged, so the chain stays one linear
+# expression with no repeated sub-expressions.
+_REWRITES = (
+    (r"^(\d{4})(\d{2})(\d{2})$", "$1-$2-$3"),                      # yyyyMMdd
+    (r"^(\d{4}-\d{2}-\d{2})$", "$1T00:00:00"),                     # date only
+    (r"^(\d{4}-\d{2}-\d{2}) (\d{2}:)", "$1T$2"),                  # space separator
+    (r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?$", "$1:00$2"),  # no seconds
+    (r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)$", "$1Z"),     # no offset: UTC
+)
+# Anything not in canonical form by now is emptied, so the cast yields NULL.
+_CANONICAL_ONLY = (
+    r"(?s)^(?!\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?(?:Z|[+-]\d{2}:\d{2})$).*$"
+)
 
-    def or_default(col: Column, default: str) -> Column:
-        return F.when(col == "", F.lit(default)).otherwise(col)
 
-    iso_text = F.concat(
-        g(1), F.lit("-"), g(2), F.lit("-"), g(3), F.lit("T"),
-        or_default(g(4), "00"), F.lit(":"), or_default(g(5), "00"), F.lit(":"),
-        or_default(g(6), "00"),
-        F.when(g(7) != "", F.concat(F.lit("."), g(7))).otherwise(F.lit("")),
-        or_default(g(8), "Z"),
-    )
-    compact_text = F.concat(
-        _group(text, COMPACT_DATE, 1), F.lit("-"),
-        _group(text, COMPACT_DATE, 2), F.lit("-"),
-        _group(text, COMPACT_DATE, 3), F.lit("T00:00:00Z"),
-    )
-    return F.when(iso, iso_text).when(compact, compact_text)
+def canonical_sale_text(text: Column) -> Column:
+    """Rewrite accepted text as ``yyyy-MM-ddTHH:mm:ss[.f]<zone>``, else ``''``."""
+    out = text
+    for pattern, replacement in _REWRITES:
+        out = F.regexp_replace(out, pattern, replacement)
+    return F.regexp_replace(out, _CANONICAL_ONLY, "")
 
 
 def parse_sale_time(text: Column) -> Column:
     """Instant of an accepted sale-time text; NULL when the text is not accepted."""
-    return _canonical_text(text).try_cast("timestamp")
+    return canonical_sale_text(text).try_cast("timestamp")
+
 
+def written_date(canonical: Column) -> Column:
+    """Calendar date written in a canonical sale-time text, ignoring its offset.
 
-def written_date(text: Column) -> Column:
-    """Calendar date written in an accepted sale-time text, ignoring its offset."""
-    iso_date = F.concat_ws("-", *[_group(text, ISO_DATE_TIME, i) for i in (1, 2, 3)])
-    compact_date = F.concat_ws("-", *[_group(text, COMPACT_DATE, i) for i in (1, 2, 3)])
-    chosen = F.when(text.rlike(ISO_DATE_TIME), iso_date).when(text.rlike(COMPACT_DATE), compact_date)
-    return F.when(parse_sale_time(text).isNotNull(), chosen.try_cast("date"))
+    ``canonical`` is ``canonical_sale_text(text)``; the date is NULL when the
+    text does not name a valid instant.
+    """
+    return F.when(canonical.try_cast("timestamp").isNotNull(), F.substring(canonical, 1, 10).try_cast("date"))
 
 
 def utc_date(ts: Column) -> Column:

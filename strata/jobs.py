@@ -32,6 +32,8 @@ from strata.plans import batch_run, direct_job
 from strata.plans.store import BRONZE, CHECK_RESULTS, SILVER_CLEAN, SILVER_REJECTED, WarehouseStore
 from strata.session import new_work_dir
 from strata.sources import generator, landing, warehouse
+from strata.streaming import daily_revenue, landing_changes, order_merge
+from strata.streaming.common import table_glob
 
 # The batch id under which the jobs load the landing export.
 BATCH_ID = "5b1f3c2a-7d4e-4f6a-9c8b-0a1b2c3d4e5f"
@@ -479,6 +481,30 @@ def orphan_facts(spark, folder):
     return reports.orphan_facts(_stored(spark, folder, "wh_sales"), dims)
 
 
+# ----- streaming ------------------------------------------------------------
+
+def landing_change_stream(spark, folder):
+    """Landing set kept current by streaming the change feed."""
+    work = new_work_dir(spark, "change-stream")
+    log_dir = landing_changes.log_changes(spark, table_glob(folder, "order_doc_changes"), work)
+    return landing_changes.current_landing(spark, order_docs(spark, folder), log_dir)
+
+
+def stream_order_merge(spark, folder):
+    """Sales fact kept current by streaming the landing export into the warehouse."""
+    store = new_store(spark, folder, "order-stream")
+    order_merge.stream_merge(spark, table_glob(folder, "order_docs"), store, f"{store.root}/stream")
+    return store.current_gold()["fact_sales"].select(
+        "order_id", "quantity", "price", "discount", "tax", "date_key", "batch_id")
+
+
+def stream_daily_revenue(spark, folder):
+    """Daily sales per retailer maintained from the streamed landing export."""
+    work = new_work_dir(spark, "daily-revenue")
+    tables = daily_revenue.maintain_daily_revenue(spark, table_glob(folder, "order_docs"), work)
+    return daily_revenue.daily_revenue(tables)
+
+
 def loaded_star_join(spark, folder):
     """Readable sales listing of the warehouse after loading the landing export."""
     gold = loaded_store(spark, folder).current_gold()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from strata import schemas
 from strata.functions import conversions as conv
 from strata.functions.json_values import field, json_type, parse_json_strict, text_value
-from strata.functions.timestamps import date_key, parse_sale_time, written_date
+from strata.functions.timestamps import canonical_sale_text, date_key, written_date
 from strata.operators.silver import NESTED, OPTIONAL_TEXT, REQUIRED
 
 
@@ -73,8 +73,7 @@ def repair_orders(docs: DataFrame) -> DataFrame:
     cols = [
         "doc_seq", "payload", "is_object",
         F.when(t("order_id") == "string", F.try_variant_get(r("order_id"), "$", "string")).alias("order_id"),
-        parse_sale_time(sold_text).alias("sold_at"),
-        written_date(sold_text).alias("written_date"),
+        canonical_sale_text(sold_text).alias("sold_canonical"),
         qty.alias("quantity_raw"),
         *[conv.to_cents(money[n]).alias(n) for n in money],
         F.when(r("customer").isNotNull() & (t("customer") == "object") & name_text.isNotNull(),
@@ -88,6 +87,8 @@ def repair_orders(docs: DataFrame) -> DataFrame:
         *[F.col(f"t_{n}") for n in ("order_id", "customer", *NESTED)],
     ]
     typed = raw.select(*cols)
+    typed = typed.select("*", F.col("sold_canonical").try_cast("timestamp").alias("sold_at"),
+                         written_date(F.col("sold_canonical")).alias("written_date"))
     repair_error = _first([
         (~F.col("is_object"), "payload is not a JSON object"),
         (F.col("sold_at").isNull(), "sold_at is absent or not an ISO-8601 date or date-time"),

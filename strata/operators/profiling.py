@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.conversions import is_blank, strip_unicode
 from strata.functions.json_values import field, json_type, parse_json_strict, text_value
-from strata.functions.timestamps import date_key, parse_sale_time, utc_date, written_date
+from strata.functions.timestamps import canonical_sale_text, date_key, utc_date, written_date
 
 
 def _fold(measures: list[DataFrame], names: list[str]) -> DataFrame:
@@ -83,10 +83,10 @@ def sale_date_keys(docs: DataFrame) -> DataFrame:
     v = parse_json_strict(F.col("payload"))
     sold = field(v, "$.sold_at")
     text = F.when(json_type(sold) == "string", F.try_variant_get(sold, "$", "string"))
-    with_text = docs.select("doc_seq", text.alias("sold_text"))
-    return with_text.select(
-        "doc_seq", parse_sale_time(F.col("sold_text")).alias("sold_at"),
-        written_date(F.col("sold_text")).alias("written"),
+    canonical = docs.select("doc_seq", canonical_sale_text(text).alias("canonical"))
+    return canonical.select(
+        "doc_seq", F.col("canonical").try_cast("timestamp").alias("sold_at"),
+        written_date(F.col("canonical")).alias("written"),
     ).where(F.col("sold_at").isNotNull()).select(
         "doc_seq", "sold_at",
         date_key(utc_date(F.col("sold_at"))).alias("utc_date_key"),

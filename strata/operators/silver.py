@@ -209,7 +209,9 @@ def classify_orders(bronze: DataFrame) -> DataFrame:
     """Bronze rows with typed order fields, ``reject_rule`` and ``reject_reason``.
 
     Rows with a NULL ``reject_rule`` are accepted. The result is the common
-    input of ``clean_rows`` and ``rejected_rows``.
+    input of ``clean_rows`` and ``rejected_rows``; materialise it (persist or
+    write) before filtering on the rule, or the optimiser inlines every
+    validation expression into the filter.
     """
     return _classify_rules(_convert(_extract(bronze)))
 
