@@ -65,6 +65,17 @@ def max_key(stored: DataFrame, key: str) -> int:
     return stored.agg(F.max(key)).first()[0] or 0
 
 
+def max_keys(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Largest stored key of every dimension, fetched in one job."""
+    parts = [tables[spec.table].agg(F.max(spec.key).alias("k")).select(F.lit(spec.table).alias("t"), "k")
+             for spec in DIMENSIONS]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    found = {row["t"]: row["k"] for row in union.collect()}
+    return {spec.table: int(found.get(spec.table) or 0) for spec in DIMENSIONS}
+
+
 def batch_members(rows: DataFrame, spec: DimensionSpec, seq_col: str = "first_doc_seq") -> DataFrame:
     """One row per member in a batch: its first position and its latest attributes."""
     aggs = [F.min(seq_col).alias("first_seq")]

@@ -78,15 +78,42 @@ def surplus(df: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def bronze_metrics(bronze: DataFrame) -> dict:
+def collect_measures(frames: list[DataFrame]) -> dict:
+    """Collect several one-row aggregates in one job, as ``{column: value}``.
+
+    Each frame is turned into ``(measure, value)`` rows and all are unioned,
+    so the driver receives one small result for every metric of every layer.
+    """
+    stacked = []
+    for frame in frames:
+        cols = frame.columns
+        pairs = ", ".join(f"'{c}', cast(`{c}` as decimal(38,2))" for c in cols)
+        stacked.append(frame.selectExpr(f"stack({len(cols)}, {pairs}) as (measure, value)"))
+    union = stacked[0]
+    for frame in stacked[1:]:
+        union = union.unionByName(frame)
+    return {row["measure"]: row["value"] for row in union.collect()}
+
+
+def _as_int(values: dict, *names: str) -> None:
+    for name in names:
+        values[name] = int(values[name] or 0)
+
+
+def _amount(value) -> Decimal:
+    return (value if value is not None else Decimal("0")).quantize(Decimal("0.01"))
+
+
+def bronze_measures(bronze: DataFrame) -> list[DataFrame]:
     order_text = text_value(field(parse_json_strict(F.col("payload")), "$.order_id"))
-    row = bronze.agg(
-        F.count("*").alias("rows"),
-        F.count_if(is_blank(order_text)).alias("missing_order_id"),
-        F.count_if(is_blank(F.col("payload_hash"))).alias("missing_hash"),
-    ).first().asDict()
-    row["mongo_surplus"] = surplus(bronze, "mongo_id").first()["surplus"]
-    return row
+    return [
+        bronze.agg(
+            F.count("*").alias("bronze_rows"),
+            F.count_if(is_blank(order_text)).alias("bronze_missing_order_id"),
+            F.count_if(is_blank(F.col("payload_hash"))).alias("bronze_missing_hash"),
+        ),
+        surplus(bronze, "mongo_id").withColumnRenamed("surplus", "bronze_mongo_surplus"),
+    ]
 
 
 def required_failure() -> F.Column:
@@ -111,17 +138,18 @@ def range_failure() -> F.Column:
     )
 
 
-def silver_metrics(clean: DataFrame, rejected: DataFrame) -> dict:
-    row = clean.agg(
-        F.count("*").alias("clean_rows"),
-        F.count_if(required_failure()).alias("required_failed"),
-        F.count_if(range_failure()).alias("range_failed"),
-        gross().alias("gross"),
-        net().alias("net"),
-    ).first().asDict()
-    row["order_surplus"] = surplus(clean, "order_id").first()["surplus"]
-    row["rejected_rows"] = rejected.count()
-    return row
+def silver_measures(clean: DataFrame, rejected: DataFrame) -> list[DataFrame]:
+    return [
+        clean.agg(
+            F.count("*").alias("clean_rows"),
+            F.count_if(required_failure()).alias("clean_required_failed"),
+            F.count_if(range_failure()).alias("clean_range_failed"),
+            gross().alias("silver_gross"),
+            net().alias("silver_net"),
+        ),
+        surplus(clean, "order_id").withColumnRenamed("surplus", "clean_order_surplus"),
+        rejected.agg(F.count("*").alias("rejected_rows")),
+    ]
 
 
 def unloaded_rows(clean: DataFrame, facts: DataFrame) -> DataFrame:
@@ -146,20 +174,34 @@ def missing_references(facts: DataFrame, dims: dict[str, DataFrame], include_dat
     return out
 
 
-def gold_metrics(facts_of_batch: DataFrame, clean: DataFrame, dims: dict[str, DataFrame]) -> dict:
-    row = facts_of_batch.agg(
-        F.count("*").alias("fact_rows"),
-        F.count_if(F.col("silver_id").isNull()).alias("null_lineage"),
-        gross().alias("gross"),
-        net().alias("net"),
-    ).first().asDict()
-    row["unloaded"] = unloaded_rows(clean, facts_of_batch).count()
+def gold_measures(facts_of_batch: DataFrame, clean: DataFrame, dims: dict[str, DataFrame]) -> list[DataFrame]:
     flagged = missing_references(facts_of_batch.select("order_id", *[s.key for s in DIMENSIONS], "date_key"), dims)
     any_missing = F.lit(False)
     for name in [s.name for s in DIMENSIONS] + ["date"]:
         any_missing = any_missing | F.col(f"missing_{name}")
-    row["orphans"] = flagged.where(any_missing).count()
-    return row
+    return [
+        facts_of_batch.agg(
+            F.count("*").alias("fact_rows"),
+            F.count_if(F.col("silver_id").isNull()).alias("fact_null_lineage"),
+            gross().alias("gold_gross"),
+            net().alias("gold_net"),
+        ),
+        unloaded_rows(clean, facts_of_batch).agg(F.count("*").alias("unloaded")),
+        flagged.agg(F.count_if(any_missing).alias("orphans")),
+    ]
+
+
+def batch_metrics(bronze: DataFrame, clean: DataFrame, rejected: DataFrame, facts_of_batch: DataFrame,
+                  dims: dict[str, DataFrame]) -> dict:
+    """Every metric the checks need, computed in one job."""
+    values = collect_measures(
+        bronze_measures(bronze) + silver_measures(clean, rejected) + gold_measures(facts_of_batch, clean, dims))
+    _as_int(values, "bronze_rows", "bronze_missing_order_id", "bronze_missing_hash", "bronze_mongo_surplus",
+            "clean_rows", "clean_required_failed", "clean_range_failed", "clean_order_surplus", "rejected_rows",
+            "fact_rows", "fact_null_lineage", "unloaded", "orphans")
+    for name in ("silver_gross", "silver_net", "gold_gross", "gold_net"):
+        values[name] = _amount(values[name])
+    return values
 
 
 @dataclass
@@ -177,36 +219,36 @@ def _details(values: dict) -> str:
     return json.dumps({k: encode(v) for k, v in values.items()}, sort_keys=True, separators=(", ", ": "))
 
 
-def check_rows(batch_id: str, counters: RunCounters, bronze: dict, silver: dict, gold: dict) -> list[dict]:
-    """The fifteen check results of a batch as plain rows."""
+def check_rows(batch_id: str, counters: RunCounters, m: dict) -> list[dict]:
+    """The fifteen check results of a batch as plain rows, from ``batch_metrics``."""
     results = {
         "bronze_count_matches_batch_audit": (
-            counters.extracted_count, abs(bronze["rows"] - counters.extracted_count),
-            {"batch_extracted_count": counters.extracted_count, "bronze_rows": bronze["rows"]}),
-        "mongo_id_unique_within_batch": (bronze["rows"], bronze["mongo_surplus"], {}),
-        "source_order_id_present": (bronze["rows"], bronze["missing_order_id"], {}),
-        "payload_hash_present": (bronze["rows"], bronze["missing_hash"], {}),
+            counters.extracted_count, abs(m["bronze_rows"] - counters.extracted_count),
+            {"batch_extracted_count": counters.extracted_count, "bronze_rows": m["bronze_rows"]}),
+        "mongo_id_unique_within_batch": (m["bronze_rows"], m["bronze_mongo_surplus"], {}),
+        "source_order_id_present": (m["bronze_rows"], m["bronze_missing_order_id"], {}),
+        "payload_hash_present": (m["bronze_rows"], m["bronze_missing_hash"], {}),
         "bronze_rows_accounted_in_silver": (
-            bronze["rows"], abs(bronze["rows"] - silver["clean_rows"] - silver["rejected_rows"]),
-            {"bronze_rows": bronze["rows"], "silver_clean_rows": silver["clean_rows"],
-             "silver_rejected_rows": silver["rejected_rows"]}),
-        "order_id_unique_within_batch": (silver["clean_rows"], silver["order_surplus"], {}),
-        "required_fields_not_null": (silver["clean_rows"], silver["required_failed"], {}),
-        "numeric_ranges_valid": (silver["clean_rows"], silver["range_failed"], {}),
+            m["bronze_rows"], abs(m["bronze_rows"] - m["clean_rows"] - m["rejected_rows"]),
+            {"bronze_rows": m["bronze_rows"], "silver_clean_rows": m["clean_rows"],
+             "silver_rejected_rows": m["rejected_rows"]}),
+        "order_id_unique_within_batch": (m["clean_rows"], m["clean_order_surplus"], {}),
+        "required_fields_not_null": (m["clean_rows"], m["clean_required_failed"], {}),
+        "numeric_ranges_valid": (m["clean_rows"], m["clean_range_failed"], {}),
         "rejected_rows_review": (
-            bronze["rows"], silver["rejected_rows"], {"silver_rejected_rows": silver["rejected_rows"]}),
+            m["bronze_rows"], m["rejected_rows"], {"silver_rejected_rows": m["rejected_rows"]}),
         "gold_count_matches_batch_audit": (
-            counters.gold_loaded_count, abs(gold["fact_rows"] - counters.gold_loaded_count),
-            {"batch_gold_loaded_count": counters.gold_loaded_count, "gold_fact_rows": gold["fact_rows"]}),
-        "fact_rows_have_silver_lineage": (gold["fact_rows"], gold["null_lineage"], {}),
-        "every_silver_row_loaded_to_fact": (counters.silver_accepted_count, gold["unloaded"], {}),
-        "fact_dimension_references_valid": (gold["fact_rows"], gold["orphans"], {}),
+            counters.gold_loaded_count, abs(m["fact_rows"] - counters.gold_loaded_count),
+            {"batch_gold_loaded_count": counters.gold_loaded_count, "gold_fact_rows": m["fact_rows"]}),
+        "fact_rows_have_silver_lineage": (m["fact_rows"], m["fact_null_lineage"], {}),
+        "every_silver_row_loaded_to_fact": (counters.silver_accepted_count, m["unloaded"], {}),
+        "fact_dimension_references_valid": (m["fact_rows"], m["orphans"], {}),
         "silver_gold_gross_amount_match": (
-            1, 0 if silver["gross"] == gold["gross"] else 1,
-            {"silver_gross_amount": silver["gross"], "gold_gross_amount": gold["gross"]}),
+            1, 0 if m["silver_gross"] == m["gold_gross"] else 1,
+            {"silver_gross_amount": m["silver_gross"], "gold_gross_amount": m["gold_gross"]}),
         "silver_gold_net_amount_match": (
-            1, 0 if silver["net"] == gold["net"] else 1,
-            {"silver_net_amount": silver["net"], "gold_net_amount": gold["net"]}),
+            1, 0 if m["silver_net"] == m["gold_net"] else 1,
+            {"silver_net_amount": m["silver_net"], "gold_net_amount": m["gold_net"]}),
     }
     rows = []
     for name, layer in CHECKS.items():

@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from strata import schemas
 from strata.operators import quality
 from strata.operators.bronze import bronze_ingest
-from strata.operators.dimensions import DIMENSIONS, dates_from_keys, max_key, merge_dates, merge_dimension
+from strata.operators.dimensions import DIMENSIONS, dates_from_keys, max_keys, merge_dates, merge_dimension
 from strata.operators.direct import keep_lineage
 from strata.operators.facts import fact_rows, fact_upsert, order_winners, resolve_keys
 from strata.operators.silver import classify_orders, clean_rows, rejected_rows
@@ -97,8 +97,9 @@ def merge_gold(stored: dict[str, DataFrame], silver: DataFrame, write: Callable[
     seq_floor = silver.agg(F.min("first_doc_seq")).first()[0] or 0
     written: dict[str, DataFrame] = {}
     new_members: dict[str, int] = {}
+    bases = max_keys(stored)
     for spec in DIMENSIONS:
-        base = max_key(stored[spec.table], spec.key)
+        base = bases[spec.table]
         merged = merge_dimension(stored[spec.table], silver, spec, base, seq_floor)
         written[spec.table] = write(spec.table, merged.drop("is_new"))
         new_members[_PLURAL[spec.name]] = written[spec.table].where(F.col(spec.key) > base).count()
@@ -146,12 +147,9 @@ def batch_check_rows(store: WarehouseStore, batch_id: str) -> list[dict]:
     clean = store.read_batch(SILVER_CLEAN, batch_id)
     gold = store.current_gold()
     facts_of_batch = gold["fact_sales"].where(F.col("batch_id") == batch_id)
-    return quality.check_rows(
-        batch_id, counters,
-        quality.bronze_metrics(store.read_batch(BRONZE, batch_id)),
-        quality.silver_metrics(clean, store.read_batch(SILVER_REJECTED, batch_id)),
-        quality.gold_metrics(facts_of_batch, clean, gold),
-    )
+    metrics = quality.batch_metrics(store.read_batch(BRONZE, batch_id), clean,
+                                    store.read_batch(SILVER_REJECTED, batch_id), facts_of_batch, gold)
+    return quality.check_rows(batch_id, counters, metrics)
 
 
 def run_checks(store: WarehouseStore, batch_id: str, when: dt.datetime) -> DataFrame:

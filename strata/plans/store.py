@@ -71,6 +71,7 @@ class WarehouseStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._seed = seed
+        self._gold_cache: tuple[str | None, dict[str, DataFrame]] | None = None
 
     # ----- batch-partitioned layers -------------------------------------
 
@@ -119,6 +120,13 @@ class WarehouseStore:
     def current_gold(self) -> dict[str, DataFrame]:
         """The published star schema: seven tables by name."""
         _, path = self.current_gold_version()
+        if self._gold_cache is not None and self._gold_cache[0] == path:
+            return dict(self._gold_cache[1])
+        tables = self._gold_tables(path)
+        self._gold_cache = (path, tables)
+        return dict(tables)
+
+    def _gold_tables(self, path: str | None) -> dict[str, DataFrame]:
         if path is None:
             seed = self._seed() if self._seed else {}
             return {

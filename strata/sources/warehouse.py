@@ -30,9 +30,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_stored_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A stored dimension or fact table in its declared schema."""
+    """A stored dimension or fact table, read with its declared schema.
+
+    Reading with the declared schema avoids a schema-inference pass over the
+    files, and columns absent from older files read as NULL.
+    """
     schema = schemas.GOLD_TABLES[STORED_TABLES[name]]
-    return schemas.conform(read_table(spark, folder, name), schema)
+    return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def read_star_schema(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -43,8 +47,8 @@ def read_star_schema(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def read_run_log(spark: SparkSession, folder: str) -> DataFrame:
-    return schemas.conform(read_table(spark, folder, "run_log"), schemas.BATCH_RUN)
+    return spark.read.schema(schemas.BATCH_RUN).parquet(f"{folder.rstrip('/')}/run_log.parquet")
 
 
 def read_check_log(spark: SparkSession, folder: str) -> DataFrame:
-    return schemas.conform(read_table(spark, folder, "check_log"), schemas.CHECK_RESULTS)
+    return spark.read.schema(schemas.CHECK_RESULTS).parquet(f"{folder.rstrip('/')}/check_log.parquet")
