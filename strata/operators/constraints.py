@@ -59,3 +59,37 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     any_missing = reduce(lambda a, b: a | b, [F.col(f"missing_{s.name}") for s in DIMENSIONS])
     parts.append(_row(flagged, "wh_sales", "reference", F.count_if(any_missing)))
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL of the constraint report (DuckDB dialect, stored tables as views).
+CONSTRAINT_VIOLATIONS_SQL = """
+WITH surplus AS (
+  SELECT 'wh_customer' AS t, 'unique_key' AS r, sum(n - 1) AS v FROM (SELECT count(*) n FROM wh_customer GROUP BY customer_key HAVING count(*) > 1)
+  UNION ALL SELECT 'wh_customer', 'unique_natural', sum(n - 1) FROM (SELECT count(*) n FROM wh_customer GROUP BY customer_id HAVING count(*) > 1)
+  UNION ALL SELECT 'wh_product', 'unique_key', sum(n - 1) FROM (SELECT count(*) n FROM wh_product GROUP BY product_key HAVING count(*) > 1)
+  UNION ALL SELECT 'wh_product', 'unique_natural', sum(n - 1) FROM (SELECT count(*) n FROM wh_product GROUP BY product_id HAVING count(*) > 1)
+  UNION ALL SELECT 'wh_retailer', 'unique_key', sum(n - 1) FROM (SELECT count(*) n FROM wh_retailer GROUP BY retailer_key HAVING count(*) > 1)
+  UNION ALL SELECT 'wh_retailer', 'unique_natural', sum(n - 1) FROM (SELECT count(*) n FROM wh_retailer GROUP BY retailer_id HAVING count(*) > 1)
+  UNION ALL SELECT 'wh_address', 'unique_key', sum(n - 1) FROM (SELECT count(*) n FROM wh_address GROUP BY address_key HAVING count(*) > 1)
+  UNION ALL SELECT 'wh_address', 'unique_natural', sum(n - 1) FROM (SELECT count(*) n FROM wh_address GROUP BY street, commune_ward, province_city HAVING count(*) > 1)
+  UNION ALL SELECT 'wh_payment', 'unique_key', sum(n - 1) FROM (SELECT count(*) n FROM wh_payment GROUP BY payment_key HAVING count(*) > 1)
+  UNION ALL SELECT 'wh_payment', 'unique_natural', sum(n - 1) FROM (SELECT count(*) n FROM wh_payment GROUP BY payment_type, method_provider HAVING count(*) > 1)
+  UNION ALL SELECT 'wh_sales', 'unique_key', sum(n - 1) FROM (SELECT count(*) n FROM wh_sales GROUP BY order_id HAVING count(*) > 1)
+), nulls AS (
+  SELECT 'wh_customer' AS t, 'not_null' AS r, count(*) FILTER (WHERE customer_key IS NULL OR customer_id IS NULL OR customer_name IS NULL) AS v FROM wh_customer
+  UNION ALL SELECT 'wh_product', 'not_null', count(*) FILTER (WHERE product_key IS NULL OR product_id IS NULL OR product_name IS NULL) FROM wh_product
+  UNION ALL SELECT 'wh_retailer', 'not_null', count(*) FILTER (WHERE retailer_key IS NULL OR retailer_id IS NULL OR retailer_name IS NULL) FROM wh_retailer
+  UNION ALL SELECT 'wh_address', 'not_null', count(*) FILTER (WHERE address_key IS NULL OR street IS NULL OR commune_ward IS NULL OR province_city IS NULL) FROM wh_address
+  UNION ALL SELECT 'wh_payment', 'not_null', count(*) FILTER (WHERE payment_key IS NULL OR payment_type IS NULL OR method_provider IS NULL) FROM wh_payment
+  UNION ALL SELECT 'wh_sales', 'not_null', count(*) FILTER (WHERE order_id IS NULL OR customer_key IS NULL OR retailer_key IS NULL OR product_key IS NULL OR address_key IS NULL OR payment_key IS NULL OR quantity IS NULL OR price IS NULL OR discount IS NULL OR tax IS NULL OR date_key IS NULL OR loaded_at IS NULL) FROM wh_sales
+  UNION ALL SELECT 'wh_sales', 'check_range', count(*) FILTER (WHERE quantity <= 0 OR price < 0 OR discount < 0 OR tax < 0) FROM wh_sales
+  UNION ALL SELECT 'wh_sales', 'reference', count(*) FILTER (WHERE customer_key NOT IN (SELECT customer_key FROM wh_customer WHERE customer_key IS NOT NULL)
+      OR product_key NOT IN (SELECT product_key FROM wh_product WHERE product_key IS NOT NULL)
+      OR retailer_key NOT IN (SELECT retailer_key FROM wh_retailer WHERE retailer_key IS NOT NULL)
+      OR address_key NOT IN (SELECT address_key FROM wh_address WHERE address_key IS NOT NULL)
+      OR payment_key NOT IN (SELECT payment_key FROM wh_payment WHERE payment_key IS NOT NULL)
+      OR customer_key IS NULL OR product_key IS NULL OR retailer_key IS NULL OR address_key IS NULL OR payment_key IS NULL) FROM wh_sales
+)
+SELECT t AS table_name, r AS rule, CAST(coalesce(v, 0) AS BIGINT) AS violations FROM surplus
+UNION ALL SELECT t, r, CAST(v AS BIGINT) FROM nulls
+"""

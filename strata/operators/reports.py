@@ -196,3 +196,76 @@ def orphan_facts(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         "order_id",
         F.concat_ws(", ", *[F.when(F.col(f"missing_{n}"), F.lit(n)) for n in names]).alias("missing"),
     )
+
+
+# Reference SQL of the reports, over the stored tables registered as views
+# under their names (DuckDB dialect); tests compare each report with it.
+
+FACT_LISTING_SQL = """
+SELECT order_id, quantity, price, discount, tax, batch_id, silver_id FROM wh_sales
+"""
+
+AMOUNT_TOTALS_BY_BATCH_SQL = """
+SELECT batch_id, count(*) AS facts,
+       CAST(coalesce(sum(quantity * price), 0) AS DECIMAL(38,2)) AS gross,
+       CAST(coalesce(sum(quantity * price - discount + tax), 0) AS DECIMAL(38,2)) AS net
+FROM wh_sales GROUP BY batch_id
+"""
+
+STAR_JOIN_SQL = """
+SELECT f.order_id, CAST(strptime(CAST(f.date_key AS VARCHAR), '%Y%m%d') AS DATE) AS full_date,
+       c.customer_name, p.product_name, r.retailer_name
+FROM wh_sales f
+JOIN wh_customer c ON f.customer_key = c.customer_key
+JOIN wh_product p ON f.product_key = p.product_key
+JOIN wh_retailer r ON f.retailer_key = r.retailer_key
+"""
+
+DQ_FAILURE_HISTORY_SQL = """
+SELECT layer, check_name, count(DISTINCT batch_id) AS batches,
+       count(DISTINCT CASE WHEN status = 'failed' THEN batch_id END) AS failed_batches,
+       CAST(coalesce(sum(failed_count), 0) AS BIGINT) AS failed_rows,
+       max(CASE WHEN status = 'failed' THEN created_at END) AS last_failed_at
+FROM check_log GROUP BY layer, check_name
+"""
+
+DAILY_SALES_BY_RETAILER_SQL = """
+SELECT f.date_key, r.retailer_id, count(*) AS facts, CAST(sum(f.quantity) AS BIGINT) AS units,
+       CAST(sum(f.quantity * f.price) AS DECIMAL(38,2)) AS gross,
+       CAST(sum(f.quantity * f.price - f.discount + f.tax) AS DECIMAL(38,2)) AS net
+FROM wh_sales f JOIN wh_retailer r ON f.retailer_key = r.retailer_key
+GROUP BY f.date_key, r.retailer_id
+"""
+
+SALES_BY_CUSTOMER_SQL = """
+SELECT c.customer_id, count(*) AS facts,
+       CAST(sum(f.quantity * f.price - f.discount + f.tax) AS DECIMAL(38,2)) AS net,
+       min(f.date_key) AS first_date_key, max(f.date_key) AS last_date_key,
+       count(DISTINCT f.retailer_key) AS retailers
+FROM wh_sales f JOIN wh_customer c ON f.customer_key = c.customer_key
+GROUP BY c.customer_id
+"""
+
+ORPHAN_FACTS_SQL = """
+SELECT order_id, missing FROM (
+  SELECT f.order_id, concat_ws(', ',
+      CASE WHEN c.customer_key IS NULL THEN 'customer' END,
+      CASE WHEN p.product_key IS NULL THEN 'product' END,
+      CASE WHEN r.retailer_key IS NULL THEN 'retailer' END,
+      CASE WHEN a.address_key IS NULL THEN 'address' END,
+      CASE WHEN y.payment_key IS NULL THEN 'payment' END) AS missing
+  FROM wh_sales f
+  LEFT JOIN (SELECT DISTINCT customer_key FROM wh_customer) c ON f.customer_key = c.customer_key
+  LEFT JOIN (SELECT DISTINCT product_key FROM wh_product) p ON f.product_key = p.product_key
+  LEFT JOIN (SELECT DISTINCT retailer_key FROM wh_retailer) r ON f.retailer_key = r.retailer_key
+  LEFT JOIN (SELECT DISTINCT address_key FROM wh_address) a ON f.address_key = a.address_key
+  LEFT JOIN (SELECT DISTINCT payment_key FROM wh_payment) y ON f.payment_key = y.payment_key
+) WHERE missing <> ''
+"""
+
+LATEST_DQ_REPORT_SQL = """
+SELECT batch_id, layer, check_name, status, severity, checked_count, failed_count, details
+FROM check_log
+WHERE batch_id = (SELECT batch_id FROM run_log ORDER BY started_at DESC LIMIT 1)
+ORDER BY layer, check_name
+"""
