@@ -86,23 +86,49 @@ def batch_members(rows: DataFrame, spec: DimensionSpec, seq_col: str = "first_do
 
 
 def merge_dimension(stored: DataFrame, rows: DataFrame, spec: DimensionSpec, key_base: int,
-                    seq_floor: int, seq_col: str = "first_doc_seq") -> DataFrame:
+                    seq_floor: int, seq_col: str = "first_doc_seq", broadcast_batch: bool = False) -> DataFrame:
     """Merge a batch into a stored dimension; adds an ``is_new`` flag column.
 
     Type-1 dimensions take every attribute of a batch member from its latest
     row, NULLs included; members absent from the batch keep their values.
     Insert-only dimensions add unseen members and change nothing else. Stored
     members keep their keys and no member is deleted.
+
+    With ``broadcast_batch`` (for a batch whose size the caller has checked)
+    the reduced batch is broadcast: the stored dimension is read once and
+    joined map-side, with no shuffle of the stored rows. Otherwise both sides
+    are shuffled on the natural key.
     """
     members = batch_members(rows, spec, seq_col)
+    natural = list(spec.natural)
     new_key = F.lit(key_base + 1 - seq_floor).cast("long") + F.col("first_seq")
     schema = schemas.GOLD_TABLES[spec.table]
+    stored_cols = [c.name for c in schema.fields]
+    if broadcast_batch:
+        members = F.broadcast(members)
+        matched = stored.join(members, natural, "left")
+        found = matched.where(F.col("first_seq").isNotNull()).select(*natural)
+        new = members.join(found, natural, "left_anti")
+        if spec.attributes:
+            in_batch = F.col("first_seq").isNotNull()
+            kept = matched.select(
+                F.col(spec.key), *natural,
+                *[F.when(in_batch, F.col(f"latest.{dst}")).otherwise(F.col(dst)).alias(dst) for dst in spec.attributes],
+                F.lit(False).alias("is_new"))
+            added = new.select(new_key.alias(spec.key), *natural,
+                               *[F.col(f"latest.{dst}").alias(dst) for dst in spec.attributes],
+                               F.lit(True).alias("is_new"))
+        else:
+            kept = stored.select(*stored_cols, F.lit(False).alias("is_new"))
+            added = new.select(new_key.alias(spec.key), *natural, F.lit(True).alias("is_new"))
+        typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+        return kept.unionByName(added).select(*typed, "is_new")
     if not spec.attributes:
-        new = members.join(stored.select(*spec.natural), list(spec.natural), "left_anti")
-        added = new.select(new_key.alias(spec.key), *spec.natural, F.lit(True).alias("is_new"))
-        kept = stored.select(*[c.name for c in schema.fields], F.lit(False).alias("is_new"))
+        new = members.join(stored.select(*natural), natural, "left_anti")
+        added = new.select(new_key.alias(spec.key), *natural, F.lit(True).alias("is_new"))
+        kept = stored.select(*stored_cols, F.lit(False).alias("is_new"))
         return kept.unionByName(added)
-    merged = stored.withColumn("_stored", F.lit(True)).join(members, list(spec.natural), "full_outer")
+    merged = stored.withColumn("_stored", F.lit(True)).join(members, natural, "full_outer")
     in_batch = F.col("first_seq").isNotNull()
     is_new = F.col("_stored").isNull()
     cols = [F.when(is_new, new_key).otherwise(F.col(spec.key)).alias(spec.key)]

@@ -69,11 +69,19 @@ def fact_rows(keyed: DataFrame, batch_id: str | None, load_time: dt.datetime,
     )
 
 
-def fact_upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def fact_upsert(stored: DataFrame, incoming: DataFrame, broadcast_incoming: bool = False) -> DataFrame:
     """Replace stored facts by order id with incoming ones and add new orders.
 
     Stored facts whose order id is not incoming keep every value, NULL lineage
     included. Nothing is deleted. ``incoming`` holds one row per order id.
+
+    With ``broadcast_incoming`` (for a batch whose size the caller has
+    checked) the incoming order ids are broadcast and the stored fact is only
+    scanned and filtered, never shuffled; otherwise both sides are shuffled on
+    ``order_id``.
     """
-    kept = stored.join(incoming.select("order_id"), "order_id", "left_anti")
+    keys = incoming.select("order_id")
+    if broadcast_incoming:
+        keys = F.broadcast(keys)
+    kept = stored.join(keys, "order_id", "left_anti")
     return schemas.conform(kept, schemas.FACT_SALES).unionByName(incoming)

@@ -76,6 +76,16 @@ GOLD_LOAD_SCHEMA = StructType(
     + [StructField("batch_id", StringType())]
 )
 
+# Largest batch (accepted rows) whose reduced members and order ids are
+# broadcast into the Gold merges; larger batches are shuffle-joined. The
+# session setting ``strata.broadcast.rows`` overrides it.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_row_limit(spark) -> int:
+    return int(spark.conf.get("strata.broadcast.rows", str(BROADCAST_ROW_LIMIT)))
+
+
 _PLURAL = {"customer": "customers", "product": "products", "retailer": "retailers",
            "address": "addresses", "payment": "payments"}
 
@@ -94,13 +104,15 @@ def merge_gold(stored: dict[str, DataFrame], silver: DataFrame, write: Callable[
     With ``keep_stored_lineage`` updated facts keep their stored ``batch_id``
     and ``silver_id`` and new facts get none (the direct load).
     """
-    seq_floor = silver.agg(F.min("first_doc_seq")).first()[0] or 0
+    bounds = silver.agg(F.min("first_doc_seq"), F.count("*")).first()
+    seq_floor = bounds[0] or 0
+    small = bounds[1] <= broadcast_row_limit(silver.sparkSession)
     written: dict[str, DataFrame] = {}
     new_members: dict[str, int] = {}
     bases = max_keys(stored)
     for spec in DIMENSIONS:
         base = bases[spec.table]
-        merged = merge_dimension(stored[spec.table], silver, spec, base, seq_floor)
+        merged = merge_dimension(stored[spec.table], silver, spec, base, seq_floor, broadcast_batch=small)
         written[spec.table] = write(spec.table, merged.drop("is_new"))
         new_members[_PLURAL[spec.name]] = written[spec.table].where(F.col(spec.key) > base).count()
     if "date_key" in silver.columns:
@@ -116,7 +128,7 @@ def merge_gold(stored: dict[str, DataFrame], silver: DataFrame, write: Callable[
         incoming = keep_lineage(fact_rows(keyed, None, load_time, silver_id_col=None), stored["fact_sales"])
     else:
         incoming = fact_rows(keyed, batch_id, load_time)
-    written["fact_sales"] = write("fact_sales", fact_upsert(stored["fact_sales"], incoming))
+    written["fact_sales"] = write("fact_sales", fact_upsert(stored["fact_sales"], incoming, broadcast_incoming=small))
     return written, new_members, incoming
 
 

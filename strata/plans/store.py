@@ -142,7 +142,12 @@ class WarehouseStore:
     def write_gold_table(self, folder: str, name: str, df: DataFrame) -> DataFrame:
         """Write one table of an unpublished version and read it back."""
         schema = schemas.GOLD_TABLES[name]
-        schemas.conform(df, schema).write.mode("overwrite").parquet(f"{folder}/{name}")
+        out = schemas.conform(df, schema)
+        if name == "fact_sales":
+            # Files sorted by lineage batch let row-group statistics skip
+            # everything but one batch's facts in the per-batch checks.
+            out = out.sortWithinPartitions("batch_id", "order_id")
+        out.write.mode("overwrite").parquet(f"{folder}/{name}")
         return self._read(f"{folder}/{name}", schema)
 
     def publish_gold(self, folder: str, batch_id: str | None, when: dt.datetime) -> int:

@@ -126,3 +126,25 @@ def test_daily_revenue_stream_matches_batch(spark, folder):
     got = {(r["sale_date"], r["retailer_id"]): [r["orders"], r["units"], r["gross"], r["net"]]
            for r in jobs.stream_daily_revenue(spark, folder).collect()}
     assert got == dict(want)
+
+
+def test_broadcast_and_shuffle_merges_agree(spark, folder):
+    from strata.operators.dimensions import DIMENSIONS, max_keys, merge_dimension
+    from strata.operators.facts import fact_upsert
+    from strata.plans.store import SILVER_CLEAN
+    from strata.sources.warehouse import read_star_schema
+
+    store = jobs.loaded_store(spark, folder)
+    silver = store.read_batch(SILVER_CLEAN, jobs.BATCH_ID)
+    stored = read_star_schema(spark, folder)
+    bases = max_keys(stored)
+    floor = silver.agg({"first_doc_seq": "min"}).first()[0]
+    for spec in DIMENSIONS:
+        runs = [sorted(tuple(r) for r in merge_dimension(stored[spec.table], silver, spec, bases[spec.table],
+                                                         floor, broadcast_batch=flag).collect())
+                for flag in (True, False)]
+        assert runs[0] == runs[1], spec.name
+    incoming = jobs.fact_upsert(spark, folder).where("batch_id = '%s'" % jobs.BATCH_ID)
+    both = [sorted(tuple(r) for r in fact_upsert(stored["fact_sales"], incoming, flag).collect())
+            for flag in (True, False)]
+    assert both[0] == both[1]
