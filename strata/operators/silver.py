@@ -213,7 +213,9 @@ def classify_orders(bronze: DataFrame) -> DataFrame:
     write) before filtering on the rule, or the optimiser inlines every
     validation expression into the filter.
     """
-    return _classify_rules(_convert(_extract(bronze)))
+    classified = _classify_rules(_convert(_extract(bronze)))
+    keep = list(_LINEAGE) + schemas.ORDER_FIELDS.fieldNames() + ["raw_order_id", "reject_rule", "reject_reason"]
+    return classified.select(*keep)
 
 
 def clean_rows(classified: DataFrame, cleaned_at: dt.datetime | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -107,28 +108,36 @@ def merge_gold(stored: dict[str, DataFrame], silver: DataFrame, write: Callable[
     bounds = silver.agg(F.min("first_doc_seq"), F.count("*")).first()
     seq_floor = bounds[0] or 0
     small = bounds[1] <= broadcast_row_limit(silver.sparkSession)
-    written: dict[str, DataFrame] = {}
-    new_members: dict[str, int] = {}
     bases = max_keys(stored)
-    for spec in DIMENSIONS:
-        base = bases[spec.table]
-        merged = merge_dimension(stored[spec.table], silver, spec, base, seq_floor, broadcast_batch=small)
-        written[spec.table] = write(spec.table, merged.drop("is_new"))
-        new_members[_PLURAL[spec.name]] = written[spec.table].where(F.col(spec.key) > base).count()
+
+    def merge_one(spec) -> DataFrame:
+        merged = merge_dimension(stored[spec.table], silver, spec, bases[spec.table], seq_floor,
+                                 broadcast_batch=small)
+        return write(spec.table, merged.drop("is_new"))
+
     if "date_key" in silver.columns:
         batch_dates = dates_from_keys(silver).join(stored["dim_date"].select("date_key"), "date_key", "left_anti")
         dates = stored["dim_date"].withColumn("is_new", F.lit(False)).unionByName(
             batch_dates.withColumn("is_new", F.lit(True)))
     else:
         dates = merge_dates(stored["dim_date"], silver)
-    written["dim_date"] = write("dim_date", dates.drop("is_new"))
-    new_members["dates"] = written["dim_date"].count() - stored["dim_date"].count()
+    # The six dimension merges are independent: submit them as concurrent
+    # Spark jobs so that small merges share the cluster instead of queueing.
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS) + 1) as pool:
+        futures = {spec.table: pool.submit(merge_one, spec) for spec in DIMENSIONS}
+        futures["dim_date"] = pool.submit(write, "dim_date", dates.drop("is_new"))
+        written: dict[str, DataFrame] = {name: f.result() for name, f in futures.items()}
     keyed = resolve_keys(order_winners(silver), written)
     if keep_stored_lineage:
         incoming = keep_lineage(fact_rows(keyed, None, load_time, silver_id_col=None), stored["fact_sales"])
     else:
         incoming = fact_rows(keyed, batch_id, load_time)
     written["fact_sales"] = write("fact_sales", fact_upsert(stored["fact_sales"], incoming, broadcast_incoming=small))
+    measures = [written[spec.table].agg(F.count_if(F.col(spec.key) > bases[spec.table]).alias(_PLURAL[spec.name]))
+                for spec in DIMENSIONS]
+    measures.append(written["dim_date"].join(stored["dim_date"].select("date_key"), "date_key", "left_anti")
+                    .agg(F.count("*").alias("dates")))
+    new_members = {k: int(v) for k, v in quality.collect_measures(measures).items()}
     return written, new_members, incoming
 
 
@@ -140,12 +149,18 @@ def gold_load(store: WarehouseStore, batch_id: str, load_time: dt.datetime,
     folder = store.new_gold_folder()
     written, new_members, incoming = merge_gold(
         stored, silver, lambda name, df: store.write_gold_table(folder, name, df), batch_id, load_time)
-    updated = incoming.join(stored["fact_sales"].select("order_id"), "order_id", "left_semi").count()
-    inserted = incoming.count() - updated
+    new_rows = written["fact_sales"].where(F.col("batch_id") == batch_id) if batch_id else incoming
+    counts = quality.collect_measures([
+        silver.agg(F.count("*").alias("processed")),
+        new_rows.join(stored["fact_sales"].select("order_id"), "order_id", "left_semi")
+        .agg(F.count("*").alias("updated")),
+        new_rows.agg(F.count("*").alias("incoming")),
+    ])
+    updated, processed = int(counts["updated"]), int(counts["processed"])
     if before_publish:
         before_publish()
     version = store.publish_gold(folder, batch_id, load_time)
-    return GoldLoad(silver.count(), inserted, updated, new_members, version)
+    return GoldLoad(processed, int(counts["incoming"]) - updated, updated, new_members, version)
 
 
 def batch_check_rows(store: WarehouseStore, batch_id: str) -> list[dict]:
@@ -170,8 +185,7 @@ def run_checks(store: WarehouseStore, batch_id: str, when: dt.datetime) -> DataF
     for i, row in enumerate(rows, start=1):
         row["check_id"] = i
         row["created_at"] = when
-    df = store.spark.createDataFrame(
-        [tuple(r.get(f.name) for f in schemas.CHECK_RESULTS.fields) for r in rows], schemas.CHECK_RESULTS)
+    df = schemas.literal_rows(store.spark, rows, schemas.CHECK_RESULTS)
     store.write_batch(df.coalesce(1), CHECK_RESULTS, batch_id)
     return store.read_batch(CHECK_RESULTS, batch_id)
 
@@ -210,12 +224,13 @@ def run_batch(store: WarehouseStore, docs: DataFrame, batch_id: str,
     stage = "bronze"
     try:
         hook("bronze")
-        extracted = docs.count()
+        extracted, last_seq = docs.agg(F.count("*"), F.max(seq_col)).first()
         base = store.next_row_id_base()
         bronze = bronze_ingest(docs, batch_id, extracted, base, _later(clock, record["started_at"]), seq_col)
         store.write_batch(bronze, BRONZE, batch_id)
-        high = store.read_batch(BRONZE, batch_id).agg(F.max("bronze_id")).first()[0]
-        record.update(extracted_count=extracted, row_id_high=high if high is not None else base,
+        # Every id of the batch is base + a load position, so base + the last
+        # position bounds them all.
+        record.update(extracted_count=extracted, row_id_high=base + max(last_seq or 0, 0),
                       bronze_completed_at=_later(clock, record["started_at"]))
         store.append_run_state(record)
 
@@ -228,9 +243,13 @@ def run_batch(store: WarehouseStore, docs: DataFrame, batch_id: str,
             store.write_batch(rejected_rows(classified, cleaned_at), SILVER_REJECTED, batch_id)
         finally:
             classified.unpersist()
+        counts = quality.collect_measures([
+            store.read_batch(SILVER_CLEAN, batch_id).agg(F.count("*").alias("accepted")),
+            store.read_batch(SILVER_REJECTED, batch_id).agg(F.count("*").alias("rejected")),
+        ])
         record.update(
-            silver_accepted_count=store.read_batch(SILVER_CLEAN, batch_id).count(),
-            silver_rejected_count=store.read_batch(SILVER_REJECTED, batch_id).count(),
+            silver_accepted_count=int(counts["accepted"]),
+            silver_rejected_count=int(counts["rejected"]),
             silver_completed_at=_later(clock, cleaned_at),
         )
         store.append_run_state(record)

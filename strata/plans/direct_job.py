@@ -44,7 +44,7 @@ class DirectLoad:
 
 def _append_job_state(store: WarehouseStore, state: dict) -> None:
     row = {**state, "state_seq": time.time_ns() // 1000}
-    df = store.spark.createDataFrame([tuple(row.get(f.name) for f in JOB_STATES.fields)], JOB_STATES)
+    df = schemas.literal_rows(store.spark, [row], JOB_STATES)
     df.coalesce(1).write.mode("append").parquet(f"{store.root}/{JOB_AUDIT}")
 
 

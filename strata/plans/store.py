@@ -90,7 +90,7 @@ class WarehouseStore:
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
-            return self.spark.createDataFrame([], schema)
+            return schemas.empty(self.spark, schema)
 
     def read_layer(self, table: str) -> DataFrame:
         """All batches of a layer; filter on ``batch_id`` to prune partitions."""
@@ -106,7 +106,7 @@ class WarehouseStore:
 
     def discard_batch(self, table: str, batch_id: str) -> None:
         """Leave a batch's partition empty (used when its stage failed)."""
-        self.write_batch(self.spark.createDataFrame([], LAYER_SCHEMAS[table]), table, batch_id)
+        self.write_batch(schemas.empty(self.spark, LAYER_SCHEMAS[table]), table, batch_id)
 
     # ----- versioned star schema ----------------------------------------
 
@@ -114,7 +114,7 @@ class WarehouseStore:
         return self._read(f"{self.root}/gold/_commits", COMMITS)
 
     def current_gold_version(self) -> tuple[int, str | None]:
-        row = self._commits().orderBy(F.desc("version")).select("version", "path").first()
+        row = self._commits().select(F.max_by(F.struct("version", "path"), "version").alias("v")).first()["v"]
         return (row["version"], row["path"]) if row else (0, None)
 
     def current_gold(self) -> dict[str, DataFrame]:
@@ -131,7 +131,7 @@ class WarehouseStore:
             seed = self._seed() if self._seed else {}
             return {
                 name: schemas.conform(seed[name], schema) if name in seed
-                else self.spark.createDataFrame([], schema)
+                else schemas.empty(self.spark, schema)
                 for name, schema in schemas.GOLD_TABLES.items()
             }
         return {name: self._read(f"{path}/{name}", schema) for name, schema in schemas.GOLD_TABLES.items()}
@@ -154,7 +154,7 @@ class WarehouseStore:
         """Make a fully written version folder the current star schema."""
         version = self.current_gold_version()[0] + 1
         row = [(version, folder, batch_id, when)]
-        self.spark.createDataFrame(row, COMMITS).coalesce(1).write.mode("append").parquet(
+        schemas.literal_rows(self.spark, row, COMMITS).write.mode("append").parquet(
             f"{self.root}/gold/_commits")
         return version
 
@@ -163,7 +163,7 @@ class WarehouseStore:
     def write_rows(self, table: str, rows: list[dict], schema: StructType, part: str) -> DataFrame:
         """Replace one partition (``part`` = ``key=value``) of a small log table."""
         key = part.split("=", 1)[0]
-        df = self.spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+        df = schemas.literal_rows(self.spark, rows, schema)
         df.drop(key).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/{table}/{part}")
         return self.read_rows(table, schema)
 
@@ -181,8 +181,7 @@ class WarehouseStore:
     def append_run_state(self, record: dict) -> None:
         state = dict(record)
         state["state_seq"] = time.time_ns() // 1000
-        row = [tuple(state.get(f.name) for f in RUN_STATES.fields)]
-        self.spark.createDataFrame(row, RUN_STATES).coalesce(1).write.mode("append").parquet(
+        schemas.literal_rows(self.spark, [state], RUN_STATES).write.mode("append").parquet(
             f"{self.root}/etl/batch_run")
 
     def run_states(self) -> DataFrame:

@@ -138,3 +138,30 @@ def conform(df, schema: StructType):
             for f in schema.fields
         ]
     )
+
+
+def literal_rows(spark, rows: list, schema: StructType):
+    """A small DataFrame of literal rows, built on the JVM side.
+
+    ``rows`` are dicts (by field name) or tuples (in field order). Unlike
+    ``createDataFrame`` on Python objects, this needs no Python worker to
+    evaluate, so writing a run record or a commit row starts no process.
+    """
+    from pyspark.sql import functions as F
+
+    if not rows:
+        return empty(spark, schema)
+    names = [f.name for f in schema.fields]
+    structs = []
+    for row in rows:
+        values = row if isinstance(row, dict) else dict(zip(names, row))
+        structs.append(F.struct(*[F.lit(values.get(f.name)).cast(f.dataType).alias(f.name)
+                                  for f in schema.fields]))
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def empty(spark, schema: StructType):
+    """An empty DataFrame with the schema, built on the JVM side."""
+    from pyspark.sql import functions as F
+
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from strata import schemas
+
 _COMMITS = StructType([StructField("epoch", LongType())])
 
 
@@ -53,7 +55,7 @@ class EpochTables:
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
-            return self.spark.createDataFrame([], schema)
+            return schemas.empty(self.spark, schema)
 
     def last_committed(self, before: int | None = None) -> int | None:
         commits = self._read(f"{self.root}/_commits", _COMMITS)
@@ -64,12 +66,12 @@ class EpochTables:
     def read(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
         epoch = self.last_committed(before)
         if epoch is None:
-            return self.spark.createDataFrame([], schema)
+            return schemas.empty(self.spark, schema)
         return self._read(f"{self.root}/{name}/epoch={epoch}", schema)
 
     def write(self, name: str, epoch: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/{name}/epoch={epoch}")
 
     def commit(self, epoch: int) -> None:
-        self.spark.createDataFrame([(epoch,)], _COMMITS).coalesce(1).write.mode("append").parquet(
+        schemas.literal_rows(self.spark, [(epoch,)], _COMMITS).write.mode("append").parquet(
             f"{self.root}/_commits")

@@ -42,7 +42,7 @@ def read_change_log(spark: SparkSession, log_dir: str) -> DataFrame:
     try:
         return spark.read.schema(schemas.ORDER_DOC_CHANGES).option("basePath", log_dir).parquet(log_dir)
     except Exception:
-        return spark.createDataFrame([], schemas.ORDER_DOC_CHANGES)
+        return schemas.empty(spark, schemas.ORDER_DOC_CHANGES)
 
 
 def current_landing(spark: SparkSession, docs: DataFrame, log_dir: str) -> DataFrame:
