@@ -78,11 +78,6 @@ def field(value: Column, path: str) -> Column:
     return F.try_variant_get(value, path, "variant")
 
 
-def is_absent_or_null(value: Column) -> Column:
-    """True for an absent key or an explicit JSON null."""
-    return value.isNull() | F.coalesce(F.is_variant_null(value), F.lit(False))
-
-
 def text_value(value: Column) -> Column:
     """A JSON value as text: strings as themselves, other values as JSON text.
 

@@ -12,12 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE_TIME = (
-    r"^(\d{4})-(\d{2})-(\d{2})"
-    r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?(Z|[+-]\d{2}:\d{2})?)?$"
-)
-COMPACT_DATE = r"^(\d{4})(\d{2})(\d{2})$"
-
 _MICROS_PER_DAY = 86_400_000_000
 
 

@@ -298,7 +298,7 @@ def batch_replay(spark, folder):
         ("fact_rows", store.current_gold()["fact_sales"]),
         ("check_rows", store.read_batch(CHECK_RESULTS, BATCH_ID)),
     ]
-    folded = profiling._fold([profiling._measure(df, name, F.count("*")) for name, df in counts],
+    folded = profiling.fold_measures([profiling.measure(df, name, F.count("*")) for name, df in counts],
                              [name for name, _ in counts])
     return folded.withColumn("status", F.lit(record["status"]))
 

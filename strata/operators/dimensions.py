@@ -60,11 +60,6 @@ PAYMENT = DimensionSpec("payment", "payment_key", ("payment_type", "method_provi
 DIMENSIONS = (CUSTOMER, PRODUCT, RETAILER, ADDRESS, PAYMENT)
 
 
-def max_key(stored: DataFrame, key: str) -> int:
-    """Largest stored key, 0 for an empty dimension (a single scalar)."""
-    return stored.agg(F.max(key)).first()[0] or 0
-
-
 def max_keys(tables: dict[str, DataFrame]) -> dict[str, int]:
     """Largest stored key of every dimension, fetched in one job."""
     parts = [tables[spec.table].agg(F.max(spec.key).alias("k")).select(F.lit(spec.table).alias("t"), "k")

@@ -12,7 +12,6 @@ documents become error records. Dates come from the calendar date written in
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -165,6 +164,3 @@ def keep_lineage(incoming: DataFrame, stored_fact: DataFrame) -> DataFrame:
     joined = incoming.join(lineage, "order_id", "left")
     return joined.withColumn("batch_id", F.col("_b")).withColumn("silver_id", F.col("_s")).drop("_b", "_s")
 
-
-def any_of(cols: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, cols)

@@ -14,7 +14,7 @@ from strata.functions.json_values import field, json_type, parse_json_strict, te
 from strata.functions.timestamps import canonical_sale_text, date_key, utc_date, written_date
 
 
-def _fold(measures: list[DataFrame], names: list[str]) -> DataFrame:
+def fold_measures(measures: list[DataFrame], names: list[str]) -> DataFrame:
     """Fold one-row ``(measure, value)`` frames into one row with a column per measure."""
     stacked = measures[0]
     for m in measures[1:]:
@@ -25,7 +25,7 @@ def _fold(measures: list[DataFrame], names: list[str]) -> DataFrame:
     ])
 
 
-def _measure(df: DataFrame, name: str, value: F.Column) -> DataFrame:
+def measure(df: DataFrame, name: str, value: F.Column) -> DataFrame:
     return df.agg(value.cast("long").alias("value")).select(F.lit(name).alias("measure"), "value")
 
 
@@ -71,7 +71,7 @@ def duplicate_surplus(docs: DataFrame) -> DataFrame:
                    "order_key").select(F.lit("by_order_id").alias("measure"), "value"),
         surplus_of(docs, "mongo_id", "payload").select(F.lit("by_document").alias("measure"), "value"),
     ]
-    return _fold(measures, ["by_mongo_id", "by_order_id", "by_document"])
+    return fold_measures(measures, ["by_mongo_id", "by_order_id", "by_document"])
 
 
 def sale_date_keys(docs: DataFrame) -> DataFrame:
@@ -111,9 +111,9 @@ def last_document_per_order(clean: DataFrame) -> DataFrame:
 
 def silver_split_counts(bronze: DataFrame, clean: DataFrame, rejected: DataFrame) -> DataFrame:
     """How a Bronze batch split into accepted and rejected rows."""
-    return _fold(
-        [_measure(bronze, "bronze_rows", F.count("*")), _measure(clean, "accepted", F.count("*")),
-         _measure(rejected, "rejected", F.count("*"))],
+    return fold_measures(
+        [measure(bronze, "bronze_rows", F.count("*")), measure(clean, "accepted", F.count("*")),
+         measure(rejected, "rejected", F.count("*"))],
         ["bronze_rows", "accepted", "rejected"],
     )
 

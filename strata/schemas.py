@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DecimalType,
     IntegerType,
@@ -121,8 +120,6 @@ GOLD_TABLES = {
     "fact_sales": FACT_SALES,
 }
 
-BOOLEAN = BooleanType()
-
 
 def conform(df, schema: StructType):
     """Select the schema's columns in order, cast to their declared types.
