@@ -30,7 +30,7 @@ from strata.operators.facts import resolve_keys as _resolve_keys
 from strata.operators.quality import check_view
 from strata.plans import batch_run, direct_job
 from strata.plans.store import BRONZE, CHECK_RESULTS, SILVER_CLEAN, SILVER_REJECTED, WarehouseStore
-from strata.session import new_work_dir
+from strata.session import new_work_dir, spread
 from strata.sources import generator, landing, warehouse
 from strata.streaming import daily_revenue, landing_changes, order_merge
 from strata.streaming.common import table_glob
@@ -57,11 +57,11 @@ def _once(key: tuple, build):
 
 
 def order_docs(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.read_order_docs(spark, f"{folder.rstrip('/')}/order_docs.parquet")
+    return spread(landing.read_order_docs(spark, f"{folder.rstrip('/')}/order_docs.parquet"))
 
 
 def order_doc_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.read_order_doc_changes(spark, f"{folder.rstrip('/')}/order_doc_changes.parquet")
+    return spread(landing.read_order_doc_changes(spark, f"{folder.rstrip('/')}/order_doc_changes.parquet"))
 
 
 def new_store(spark: SparkSession, folder: str, label: str) -> WarehouseStore:

@@ -21,6 +21,7 @@ from strata import schemas
 from strata.operators.direct import error_records, loadable_rows, repair_orders
 from strata.plans.batch_run import Clock, merge_gold, utc_now
 from strata.plans.store import WarehouseStore
+from strata.session import spread
 
 JOB_AUDIT = "dw/etl_job_audit"
 ERROR_RECORDS = "dw/etl_error_records"
@@ -70,7 +71,7 @@ def run_direct_load(store: WarehouseStore, docs: DataFrame, job_name: str,
     _append_job_state(store, state)
     load_time = load_time or clock()
     try:
-        repaired = repair_orders(docs).persist(StorageLevel.MEMORY_AND_DISK)
+        repaired = repair_orders(spread(docs)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             processed = repaired.count()
             errors = error_records(repaired, job_id, SOURCE_SYSTEM, load_time)

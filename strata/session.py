@@ -63,3 +63,17 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A new, empty folder name under the shared folder for one run's tables."""
     return f"{shared_dir(spark)}/strata/{label}-{uuid.uuid4().hex[:12]}"
 
+
+
+def spread(df):
+    """Give per-row work at least one partition per core of the session.
+
+    A landing export written as one large row group reads as a single
+    partition, which would parse every document on one core. Inputs that
+    already have enough splits (any large input) are returned unchanged, so
+    this costs a shuffle only when the input is small.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

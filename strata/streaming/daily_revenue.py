@@ -18,6 +18,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from strata import schemas
 from strata.functions.timestamps import utc_date
 from strata.operators.silver import classify_orders
+from strata.session import spread
 from strata.streaming.common import EpochTables, read_stream, run_available
 from strata.streaming.order_merge import document_rows
 
@@ -57,7 +58,7 @@ def apply_epoch(tables: EpochTables, batch: DataFrame, epoch: int) -> None:
     """Fold one micro-batch into the order and daily tables as version ``epoch``."""
     state = tables.read("orders", ORDER_STATE, before=epoch)
     daily = tables.read("daily", DAILY, before=epoch)
-    classified = classify_orders(document_rows(batch, "stream", 0)).cache()
+    classified = classify_orders(document_rows(spread(batch), "stream", 0)).cache()
     new = contributions(classified)
     old = state.select(*[F.col(c).alias(f"old_{c}") for c in ORDER_STATE.fieldNames()])
     joined = new.join(old, new.order_id == old.old_order_id, "left")

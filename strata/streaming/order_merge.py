@@ -19,6 +19,7 @@ from strata.functions.json_values import canonical_json, parse_json_strict, payl
 from strata.operators.silver import classify_orders, clean_rows, rejected_rows
 from strata.plans.batch_run import merge_gold, utc_now
 from strata.plans.store import WarehouseStore
+from strata.session import spread
 from strata.streaming.common import read_stream, run_available
 
 
@@ -44,7 +45,7 @@ def stream_merge(spark: SparkSession, docs_path: str, store: WarehouseStore, wor
         batch_id = f"stream-{epoch}"
         now = utc_now()
         base = store.current_gold()["fact_sales"].agg(F.max("silver_id")).first()[0] or 0
-        classified = classify_orders(document_rows(batch, batch_id, base)).cache()
+        classified = classify_orders(document_rows(spread(batch), batch_id, base)).cache()
         try:
             rejected_rows(classified, now).write.mode("overwrite").parquet(f"{work_dir}/quarantine/epoch={epoch}")
             clean = clean_rows(classified, now)
