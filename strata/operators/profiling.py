@@ -6,7 +6,7 @@ one-row aggregates folded by a global aggregate, so no cross join is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.conversions import is_blank, strip_unicode
@@ -39,19 +39,23 @@ def payload_field_profile(docs: DataFrame) -> DataFrame:
     """Documents per (field path, JSON type) over object payloads.
 
     Paths are the top-level keys and, for object values, ``parent.child``.
+    Each payload is parsed once: its paths are built as one array per
+    document and exploded in a single generator before the aggregate.
     """
-    parsed = docs.select(parse_json_strict(F.col("payload")).alias("v")).where(F.col("v").isNotNull())
-    as_map = F.try_variant_get(F.col("v"), "$", "map<string,variant>")
-    top = parsed.select(F.explode(as_map).alias("field", "value")).where(F.col("field").isNotNull())
-    top = top.select("field", "value", json_type(F.col("value")).alias("json_type"))
-    nested = top.where(F.col("json_type") == "object").select(
-        F.col("field").alias("parent"),
-        F.explode(F.try_variant_get(F.col("value"), "$", "map<string,variant>")).alias("child", "cvalue"),
-    ).select(
-        F.concat_ws(".", "parent", "child").alias("field"),
-        json_type(F.col("cvalue")).alias("json_type"),
-    )
-    paths = top.select("field", "json_type").unionByName(nested)
+    def as_entries(value: Column) -> Column:
+        return F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
+
+    def path_type(name: Column, value: Column) -> Column:
+        return F.struct(name.alias("field"), json_type(value).alias("json_type"))
+
+    entries = as_entries(parse_json_strict(F.col("payload")))
+    top = F.transform(entries, lambda e: path_type(e["key"], e["value"]))
+    nested = F.flatten(F.transform(
+        F.filter(entries, lambda e: json_type(e["value"]) == "object"),
+        lambda e: F.transform(as_entries(e["value"]),
+                              lambda c: path_type(F.concat_ws(".", e["key"], c["key"]), c["value"])),
+    ))
+    paths = docs.select(F.inline(F.concat(top, nested)))
     return paths.groupBy("field", "json_type").agg(F.count("*").alias("documents"))
 
 
