@@ -101,7 +101,8 @@ def order_documents(spark: SparkSession, start_index: int, count: int, prefix: s
     customer_id = F.concat(F.lit("CUS-"), customer_number)
     product_number = F.lpad(p.cast("string"), 5, "0")
     doc = F.struct(
-        F.concat(F.lit(prefix), F.lpad(i.cast("string"), 8, "0")).alias("order_id"),
+        # At least eight digits; wider indexes keep every digit (lpad would cut them).
+        F.concat(F.lit(prefix), F.format_string("%08d", i)).alias("order_id"),
         sold_at.alias("sold_at"),
         quantity.alias("quantity"),
         price.alias("price"),

@@ -169,3 +169,12 @@ def test_generated_orders_are_deterministic(spark):
     renamed = json.loads(first[1]["payload"])
     assert renamed["customer"]["customer_id"] == "CUS-00002"
     assert renamed["customer"]["customer_name"] == "Pham Khanh 00002"
+
+
+def test_generated_order_ids_keep_every_digit_past_eight(spark):
+    from strata.sources.generator import order_documents
+
+    rows = order_documents(spark, 99_999_999, 3).orderBy("doc_seq").collect()
+    ids = [json.loads(r["payload"])["order_id"] for r in rows]
+    assert ids == ["ORD-SCALE-99999999", "ORD-SCALE-100000000", "ORD-SCALE-100000001"]
+    assert [r["order_id"] for r in rows] == ids
