@@ -78,9 +78,12 @@ GOLD_LOAD_SCHEMA = StructType(
 )
 
 # Largest batch (accepted rows) whose reduced members and order ids are
-# broadcast into the Gold merges; larger batches are shuffle-joined. The
-# session setting ``strata.broadcast.rows`` overrides it.
-BROADCAST_ROW_LIMIT = 2_000_000
+# broadcast into the Gold merges; larger batches are shuffle-joined. A
+# broadcast side passes through the driver to every executor; the widest
+# member rows (a customer with name, phone, email and membership) are about
+# 150 bytes, so this bounds a broadcast near 40 MB. The session setting
+# ``strata.broadcast.rows`` overrides it.
+BROADCAST_ROW_LIMIT = 250_000
 
 
 def broadcast_row_limit(spark) -> int:

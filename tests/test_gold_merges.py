@@ -148,3 +148,28 @@ def test_broadcast_and_shuffle_merges_agree(spark, folder):
     both = [sorted(tuple(r) for r in fact_upsert(stored["fact_sales"], incoming, flag).collect())
             for flag in (True, False)]
     assert both[0] == both[1]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_shuffled_merges_equal_broadcast_merges(spark, data_dir, scale):
+    """Batches above the broadcast limit shuffle both sides; the tables must not change."""
+    import datetime as dt
+
+    from strata.plans.batch_run import merge_gold
+    from strata.plans.store import SILVER_CLEAN
+    from strata.sources.warehouse import read_star_schema
+
+    source = os.path.join(data_dir, scale)
+    silver = jobs.loaded_store(spark, source).read_batch(SILVER_CLEAN, jobs.BATCH_ID)
+    when = dt.datetime(2026, 1, 1)
+
+    def tables(limit):
+        spark.conf.set("strata.broadcast.rows", str(limit))
+        try:
+            written, new_members, _ = merge_gold(read_star_schema(spark, source), silver,
+                                                 lambda name, df: df, "b", when)
+            return {name: sorted(map(tuple, df.collect())) for name, df in written.items()}, new_members
+        finally:
+            spark.conf.unset("strata.broadcast.rows")
+
+    assert tables(0) == tables(10**9)
