@@ -158,19 +158,38 @@ def unloaded_rows(clean: DataFrame, facts: DataFrame) -> DataFrame:
     return clean.join(carried, ["silver_id", "batch_id"], "left_anti")
 
 
+# Largest set of absent keys of one dimension that is broadcast to the facts
+# (one key per row, a few MB as a hash relation); larger sets are joined by key.
+ABSENT_KEYS_BROADCAST_LIMIT = 1_000_000
+
+
 def missing_references(facts: DataFrame, dims: dict[str, DataFrame], include_dates: bool = True) -> DataFrame:
     """Facts with a flag per dimension telling whether its key has no member.
 
-    Each dimension side is its distinct key column, so every join is a
-    one-to-at-most-one lookup; a fact is listed once however many keys miss.
+    The facts are not shuffled for the lookups. For each dimension the facts
+    are first reduced to their distinct keys (combined map-side) and only the
+    keys that name no member are kept. Those absent keys are normally few: a
+    set counted within ``ABSENT_KEYS_BROADCAST_LIMIT`` is broadcast to the
+    facts, a larger one is joined by key. A NULL key has no member. A fact is
+    listed once however many of its keys miss.
     """
-    out = facts
     lookups = [(spec.name, spec.key, dims[spec.table]) for spec in DIMENSIONS]
     if include_dates:
         lookups.append(("date", "date_key", dims["dim_date"]))
+    absent = {}
     for name, key, dim in lookups:
-        marker = dim.select(F.col(key)).where(F.col(key).isNotNull()).distinct().withColumn(f"_has_{name}", F.lit(True))
-        out = out.join(marker, key, "left").withColumn(f"missing_{name}", F.col(f"_has_{name}").isNull()).drop(f"_has_{name}")
+        members = dim.select(key).where(F.col(key).isNotNull())
+        absent[name] = (facts.select(key).where(F.col(key).isNotNull()).distinct()
+                        .join(members, key, "left_anti").withColumn(f"_absent_{name}", F.lit(True)))
+    sizes = collect_measures([df.agg(F.count("*").alias(f"absent_{name}")) for name, df in absent.items()])
+    out = facts
+    for name, key, _ in lookups:
+        marker = absent[name]
+        if sizes[f"absent_{name}"] <= ABSENT_KEYS_BROADCAST_LIMIT:
+            marker = F.broadcast(marker)
+        out = out.join(marker, key, "left").withColumn(
+            f"missing_{name}", F.col(key).isNull() | F.col(f"_absent_{name}").isNotNull()
+        ).drop(f"_absent_{name}")
     return out
 
 

@@ -124,3 +124,29 @@ def test_star_join_walk_in_share_is_kept(spark, data_dir):
     facts = spark.read.parquet(f"{folder}/wh_sales.parquet").count()
     assert total <= facts
     assert jobs.star_join(spark, folder).where(F.col("customer_name").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_orphan_facts_flags_absent_and_null_keys(spark, monkeypatch, limit):
+    from strata.operators import quality
+    from strata.operators.dimensions import DIMENSIONS
+
+    monkeypatch.setattr(quality, "ABSENT_KEYS_BROADCAST_LIMIT", limit)
+    keys = [s.key for s in DIMENSIONS]
+    members = {s.table: spark.createDataFrame([(1,), (2,)], f"{s.key} long") for s in DIMENSIONS}
+    rows = [
+        ("whole", 1, 2, 1, 2, 1),
+        ("no_customer", 9, 1, 1, 1, 1),
+        ("null_product", 1, None, 2, 2, 2),
+        ("two_missing", 1, 1, 7, 1, 8),
+        ("repeated_absent", 9, 2, 2, 2, 2),
+    ]
+    fact = spark.createDataFrame(rows, "order_id string, " + ", ".join(f"{k} long" for k in keys))
+    got = {r["order_id"]: r["missing"] for r in reports.orphan_facts(fact, members).collect()}
+    names = [s.name for s in DIMENSIONS]
+    want = {}
+    for order_id, *values in rows:
+        absent = [n for n, v in zip(names, values) if v not in (1, 2)]
+        if absent:
+            want[order_id] = ", ".join(absent)
+    assert got == want
