@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\x0c\r"
+#: Occurrences of one line are dealt to so many tasks when they meet its verdict.
+SPREAD = 16
 
 
 def _key(line: Column) -> Column:
@@ -49,10 +51,11 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 3, min_chars: int =
     shared = (
         keys.select("key", "key_2", "doc_id").distinct()
         .groupBy("key", "key_2").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("keeper"))
-        .where(F.col("documents") >= min_documents).select("key", "key_2", "keeper")
+        .where(F.col("documents") >= min_documents)
+        .select("key", "key_2", "keeper", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("spread"))
     )
     dropped = (
-        keys.join(shared, ["key", "key_2"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+        keys.withColumn("spread", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int")).join(shared, ["key", "key_2", "spread"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text")).agg(F.collect_set("place").alias("dropped"))
     )
     found = rows.join(dropped, F.col("row.doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text")), "left")
