@@ -185,10 +185,10 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     equal texts they are one document and get equal results. An empty table gives
     an empty result.
 
-    The work is cut into four parts for each of ``spark.sql.shuffle.partitions``,
-    and a task holds one part of the texts at a time.
+    The work is cut into ``spark.sql.shuffle.partitions`` parts, and a task holds
+    one part of the texts at a time.
     """
-    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     order = doc.alias("doc"), F.xxhash64("text").alias("text_key")
     # both comparisons with texts read this table, so Spark shuffles the texts once
