@@ -177,7 +177,15 @@ class BytePairs:
         single = {text: PIECES.findall(text) for text in apart}
         together = [text for text in words if text not in single]
         pieces = PIECES.findall("".join([text + "\r" for text in together]))
-        merged = self.merged(list({*pieces, *(x for found in single.values() for x in found)}))
+        merged, new = {}, []
+        for piece in {*pieces, *(x for found in single.values() for x in found)}:
+            if piece[0] == " " and piece[1:] in self.spaced:
+                merged[piece] = self.spaced[piece[1:]]
+            else:
+                new.append(piece)
+        merged |= self.merged(new)
+        # a word before a comma or a full stop will come without them too
+        self.spaced.update((piece[1:], merged[piece]) for piece in new if piece[0] == " " and piece[1:2].isalpha())
         known.update((words[text], b"".join([merged[x] for x in found])) for text, found in single.items())
         merged["\r"] = END
         known.update(zip(map(words.__getitem__, together), b"".join(map(merged.__getitem__, pieces)).split(END)))
