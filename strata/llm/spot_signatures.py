@@ -113,7 +113,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     before = F.pmod(F.col("own") - 1, F.lit(len(firsts))).cast("int")
     own, guard = F.struct(F.col("own").alias("part"), F.lit(False).alias("guard")), F.struct(before.alias("part"), F.lit(True).alias("guard"))
     rows = rows.select("doc_id", "text", "order", F.inline(F.when(F.col("is_first"), F.array(own, guard)).otherwise(F.array(own))))
-    return rows.repartition(count, "part").sortWithinPartitions("part", "guard", "order", F.xxhash64("text")).select("part", "guard", "doc_id", "text")
+    return rows.repartition(partitions, "part").sortWithinPartitions("part", "guard", "order", F.xxhash64("text")).select("part", "guard", "doc_id", "text")
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
