@@ -94,9 +94,10 @@ def with_next_text(docs: DataFrame) -> DataFrame:
 
     Columns: ``part``, ``doc_id``, ``text`` and ``guard``, which marks the rows that
     only follow. After the last range comes the first row of all. The bounds of the
-    ranges, one for each shuffle partition, are the only ids the driver sees.
+    ranges, four for each shuffle partition, are the only ids the driver sees.
     """
-    count = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = 4 * partitions
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     told = docs.agg(F.min(order).alias("first"), F.percentile_approx(order, [i / count for i in range(count)], 100 * count).alias("bounds")).first()
     firsts = np.unique([told["first"], *told["bounds"]] if told["bounds"] else [0]).astype(np.int64)
