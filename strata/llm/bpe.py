@@ -34,8 +34,8 @@ ADJACENT = re.compile(rf"[{SPACE}][{SPACE}]")
 NONE = np.iinfo(np.int64).max
 #: No four bytes of ids in a row look like this, wherever they begin.
 END = b"\xff" * 4
-#: Words whose ids are remembered in each Python worker, about 200 MB.
-REMEMBERED = 1_500_000
+#: Words whose ids are remembered in each Python worker, about 110 MB.
+REMEMBERED = 700_000
 
 
 def _byte_symbols() -> dict[str, int]:
@@ -159,15 +159,18 @@ class BytePairs:
             return self._encode(texts)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.spaced) + len(self.plain) > REMEMBERED:
-            self.spaced, self.plain = {}, dict(self.special)
         plain, spaced = [], []
         for text in texts:
             parts = self._parts(text)
             plain.append(parts[0])
             spaced.append(parts[1])
-        self._learn(self.plain, {word: word for word in set().union(*plain) if word not in self.plain})
-        self._learn(self.spaced, {word if word[:1] == "\n" else " " + word: word for word in set().union(*spaced) if word not in self.spaced})
+        chunks, words = set().union(*plain), set().union(*spaced)
+        if len(self.spaced) + len(self.plain) > REMEMBERED:
+            # frequent words are among those of any batch
+            self.spaced = {word: self.spaced[word] for word in words if word in self.spaced}
+            self.plain = dict(self.special)
+        self._learn(self.plain, {word: word for word in chunks if word not in self.plain})
+        self._learn(self.spaced, {word if word[:1] == "\n" else " " + word: word for word in words if word not in self.spaced})
         return [b"".join([*map(self.plain.__getitem__, a), *map(self.spaced.__getitem__, b)]) for a, b in zip(plain, spaced, strict=True)]
 
     def _learn(self, known: dict[str, bytes], words: dict[str, str]) -> None:
@@ -231,7 +234,7 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = byte_pairs(vocabulary)
         for batch in batches:
-            for part in portions(batch, "text", 1 << 23):
+            for part in portions(batch, "text"):
                 ids = pairs.encode([text or "" for text in part.column("text").to_pylist()])
                 yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(ids, pa.binary()), pa.array(map(pairs.decode, ids), pa.string())], ["row", "ids", "decoded"])
 

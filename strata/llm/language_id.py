@@ -122,7 +122,7 @@ def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
     return CrossParser(samples)
 
 
-def language_samples(labelled: DataFrame, passages: int = 300, passage_chars: int = 300) -> tuple[tuple[str, str], ...]:
+def language_samples(labelled: DataFrame, passages: int = 200, passage_chars: int = 200) -> tuple[tuple[str, str], ...]:
     """A sample text for each language, in order of the languages' names.
 
     ``labelled`` needs ``text`` and ``lang``; rows without either are left out. A
@@ -155,7 +155,7 @@ def identify_languages(docs: DataFrame, samples: tuple[tuple[str, str], ...]) ->
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in portions(batch, "text", 1 << 22):
+            for part in portions(batch, "text", 1 << 21):
                 texts = part.column("text").to_pylist()
                 best, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
                 known = [i for i, text in enumerate(texts) if text and LETTER.search(text)] if shared.value else []
