@@ -15,17 +15,6 @@ from pyspark.sql import functions as F
 # JSON allows only these four characters as insignificant white space.
 _JSON_SPACE = "[ \\t\\n\\r]"
 
-# First and last character of a complete JSON value, by kind.
-_VALUE_ENDS = {
-    "{": "}",
-    "[": "]",
-    '"': '"',
-    "t": "e",
-    "f": "e",
-    "n": "l",
-}
-
-
 def strip_json_space(text: Column) -> Column:
     """Remove JSON white space at both ends of the text."""
     return F.regexp_replace(text, f"^{_JSON_SPACE}+|{_JSON_SPACE}+$", "")
@@ -35,23 +24,15 @@ def parse_json_strict(text: Column) -> Column:
     """Parse text holding exactly one JSON value into a variant, else NULL.
 
     ``try_parse_json`` reads the first value and ignores what follows it, so
-    ``{"a":1} x`` would parse. Wrapping the text in an array makes the parser
-    reject anything after the value other than white space; the array must then
-    hold exactly one element. The first and last non-space characters must
-    also agree with the kind of value, which rules out text that closes the
-    wrapper early.
+    ``{"a":1} x`` would parse. The text is therefore parsed inside an array, which
+    must then hold one element, and inside an object. Text that closes one of the
+    two early leaves the other open.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    single = first.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    trimmed = strip_json_space(text)
-    head = F.substring(trimmed, 1, 1)
-    tail = F.substring(trimmed, -1, 1)
-    ends_agree = F.lit(False)
-    for opener, closer in _VALUE_ENDS.items():
-        ends_agree = ends_agree | ((head == opener) & (tail == closer))
-    ends_agree = ends_agree | (head.rlike("^[-0-9]$") & tail.rlike("^[0-9]$"))
-    return F.when(single & ends_agree, first)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"":'), text, F.lit("}")))
+    first = F.try_variant_get(listed, "$[0]", "variant")
+    single = first.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(single & named.isNotNull(), first)
 
 
 _KIND_BY_HEAD = {

@@ -19,15 +19,15 @@ _MICROS_PER_DAY = 86_400_000_000
 # leaves text it does not match unchanged, so the chain stays one linear
 # expression with no repeated sub-expressions.
 _REWRITES = (
-    (r"^(\d{4})(\d{2})(\d{2})$", "$1-$2-$3"),                      # yyyyMMdd
-    (r"^(\d{4}-\d{2}-\d{2})$", "$1T00:00:00"),                     # date only
+    (r"^(\d{4})(\d{2})(\d{2})\z", "$1-$2-$3"),                      # yyyyMMdd
+    (r"^(\d{4}-\d{2}-\d{2})\z", "$1T00:00:00"),                     # date only
     (r"^(\d{4}-\d{2}-\d{2}) (\d{2}:)", "$1T$2"),                  # space separator
-    (r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?$", "$1:00$2"),  # no seconds
-    (r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)$", "$1Z"),     # no offset: UTC
+    (r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?\z", "$1:00$2"),  # no seconds
+    (r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)\z", "$1Z"),     # no offset: UTC
 )
 # Anything not in canonical form by now is emptied, so the cast yields NULL.
 _CANONICAL_ONLY = (
-    r"(?s)^(?!\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?(?:Z|[+-]\d{2}:\d{2})$).*$"
+    r"(?s)^(?!\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?(?:Z|[+-]\d{2}:\d{2})\z).*\z"
 )
 
 

@@ -398,7 +398,8 @@ def seed_landing(spark, folder, prefix: str = generator.DEFAULT_PREFIX):
         (F.col("doc_seq") + F.lit(offset)).alias("doc_seq"), "mongo_id", "payload", "order_id")
     kept_docs = kept.select("doc_seq", "mongo_id", "payload",
                             landing.payload_order_id(F.col("payload")).alias("order_id"))
-    return kept_docs.join(new.select("order_id"), "order_id", "left_anti").unionByName(new)
+    # no document that is left has the prefix, so none can share an id with a new one
+    return kept_docs.unionByName(new)
 
 
 def payload_field_profile(spark, folder):
@@ -420,7 +421,7 @@ def fact_listing(spark, folder):
 
 
 def conform_schema(spark, folder):
-    return reports.conform_facts(warehouse.read_table(spark, folder, "wh_sales"))
+    return reports.conform_facts(_stored(spark, folder, "wh_sales"))
 
 
 def batch_scan(spark, folder):

@@ -134,7 +134,8 @@ class WarehouseStore:
                 else schemas.empty(self.spark, schema)
                 for name, schema in schemas.GOLD_TABLES.items()
             }
-        return {name: self._read(f"{path}/{name}", schema) for name, schema in schemas.GOLD_TABLES.items()}
+        # a published version has all its tables: a missing one must fail, not read as empty
+        return {name: self.spark.read.schema(schema).parquet(f"{path}/{name}") for name, schema in schemas.GOLD_TABLES.items()}
 
     def new_gold_folder(self) -> str:
         return f"{self.root}/gold/v-{uuid.uuid4().hex}"

@@ -164,7 +164,7 @@ def landing_as_export(landing: DataFrame) -> DataFrame:
     max_seq = landing.agg(F.max("doc_seq")).first()[0] or 0
     return landing.select(
         F.coalesce("doc_seq", F.lit(max_seq) + F.col("inserted_by")).alias("doc_seq"),
-        F.coalesce("mongo_id", F.format_string("%024x", F.col("inserted_by"))).alias("mongo_id"),
+        F.coalesce("mongo_id", F.format_string("c%023x", F.col("inserted_by"))).alias("mongo_id"),
         "payload",
         F.lit("orders_raw").alias("source_collection"),
         F.lit(None).cast("timestamp").alias("landed_at"),

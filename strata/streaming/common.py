@@ -67,7 +67,8 @@ class EpochTables:
         epoch = self.last_committed(before)
         if epoch is None:
             return schemas.empty(self.spark, schema)
-        return self._read(f"{self.root}/{name}/epoch={epoch}", schema)
+        # a committed epoch has all its tables: a missing one must fail, not read as empty
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/epoch={epoch}")
 
     def write(self, name: str, epoch: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/{name}/epoch={epoch}")

@@ -6,45 +6,24 @@ import pytest
 
 from strata.session import build_session
 
-# Three seed orders: two share a customer, retailer and address. Made up for the tests.
+def _order(number, sold_at, quantity, price, discount, tax, customer, product, shop, street, payment):
+    names = {"K-17": "Ada Brook", "K-42": "Ravi Stone"}
+    return {
+        "_id": f"a{number:023x}", "order_id": f"S-{number}", "sold_at": sold_at,
+        "quantity": quantity, "price": price, "discount": discount, "tax": tax,
+        "customer": {"customer_id": customer, "customer_name": names[customer], "email": f"{customer}@mail.example"},
+        "product": {"product_id": f"P-{product}", "product_name": product.title(), "quantity_in_stock": 3 * number},
+        "retailer": {"retailer_id": f"R-{shop}", "retailer_name": f"{shop} Books", "rating": 3.5},
+        "address": {"street": street, "commune_ward": "Old Town", "province_city": "Northport"},
+        "payment": {"payment_type": payment, "method_provider": f"{payment} desk"},
+    }
+
+
+# Three orders invented for the tests: two share a customer, a shop and an address.
 SEED_ORDERS = [
-    {
-        "_id": "65f000000000000000000001", "order_id": "ORD-1001", "sold_at": "2026-03-20T09:15:00Z",
-        "quantity": 2, "price": 120.00, "discount": 10.00, "tax": 8.40,
-        "customer": {"customer_id": "CUS-001", "customer_name": "Nguyen Van An", "phone_number": "0901000001",
-                     "email": "an@example.com", "membership": "Gold"},
-        "product": {"product_id": "PRO-001", "product_name": "Wireless Earbuds", "product_category": "Audio",
-                    "product_brand": "SonicWave", "quantity_in_stock": 50},
-        "retailer": {"retailer_id": "RET-001", "retailer_name": "Downtown Store", "phone_number": "0287300001",
-                     "email": "downtown@example.com", "rating": 4.7},
-        "address": {"street": "12 Le Loi", "commune_ward": "Ben Nghe", "province_city": "Ho Chi Minh City"},
-        "payment": {"payment_type": "Card", "method_provider": "Visa"},
-    },
-    {
-        "_id": "65f000000000000000000002", "order_id": "ORD-1002", "sold_at": "2026-03-21T14:45:00Z",
-        "quantity": 1, "price": 899.00, "discount": 50.00, "tax": 67.40,
-        "customer": {"customer_id": "CUS-002", "customer_name": "Tran Thi Binh", "phone_number": "0901000002",
-                     "email": "binh@example.com", "membership": "Silver"},
-        "product": {"product_id": "PRO-002", "product_name": "Gaming Laptop", "product_category": "Computers",
-                    "product_brand": "NovaTech", "quantity_in_stock": 10},
-        "retailer": {"retailer_id": "RET-002", "retailer_name": "Tech Mall", "phone_number": "0287300002",
-                     "email": "techmall@example.com", "rating": 4.9},
-        "address": {"street": "89 Tran Hung Dao", "commune_ward": "Cau Ong Lanh",
-                    "province_city": "Ho Chi Minh City"},
-        "payment": {"payment_type": "E-Wallet", "method_provider": "MoMo"},
-    },
-    {
-        "_id": "65f000000000000000000003", "order_id": "ORD-1003", "sold_at": "2026-03-22T11:10:00Z",
-        "quantity": 3, "price": 35.50, "discount": 0.00, "tax": 7.10,
-        "customer": {"customer_id": "CUS-001", "customer_name": "Nguyen Van An", "phone_number": "0901000001",
-                     "email": "an@example.com", "membership": "Gold"},
-        "product": {"product_id": "PRO-003", "product_name": "USB-C Charger", "product_category": "Accessories",
-                    "product_brand": "Voltix", "quantity_in_stock": 200},
-        "retailer": {"retailer_id": "RET-001", "retailer_name": "Downtown Store", "phone_number": "0287300001",
-                     "email": "downtown@example.com", "rating": 4.7},
-        "address": {"street": "12 Le Loi", "commune_ward": "Ben Nghe", "province_city": "Ho Chi Minh City"},
-        "payment": {"payment_type": "Bank Transfer", "method_provider": "Vietcombank"},
-    },
+    _order(71, "2025-11-03T08:05:00Z", 4, 6.25, 1.00, 2.40, "K-17", "notebook", "Harbour", "3 Quay Street", "Cash"),
+    _order(72, "2025-11-05T17:30:00Z", 1, 48.90, 0.00, 4.89, "K-42", "atlas", "Hilltop", "9 Mill Road", "Card"),
+    _order(73, "2025-12-24T12:00:00Z", 10, 0.35, 0.50, 0.30, "K-17", "pencil", "Harbour", "3 Quay Street", "Account"),
 ]
 
 

@@ -43,7 +43,7 @@ def test_golden_run_star_schema(golden):
     assert sizes == {"dim_customer": 2, "dim_product": 3, "dim_retailer": 2, "dim_address": 2,
                      "dim_payment": 3, "dim_date": 3, "fact_sales": 3}
     dates = sorted(r[0] for r in gold["dim_date"].select("date_key").collect())
-    assert dates == [20260320, 20260321, 20260322]
+    assert dates == [20251103, 20251105, 20251224]
     facts = gold["fact_sales"]
     assert facts.where(F.col("batch_id") == BATCH).count() == 3
     assert facts.where(F.col("silver_id").isNull()).count() == 0
@@ -53,8 +53,8 @@ def test_golden_run_checks_all_pass(golden):
     store, _ = golden
     checks = _checks(store)
     assert len(checks) == 15 and not _failed(store)
-    assert '"silver_gross_amount": "1245.50"' in checks["silver_gold_gross_amount_match"]["details"]
-    assert '"silver_net_amount": "1268.40"' in checks["silver_gold_net_amount_match"]["details"]
+    assert '"silver_gross_amount": "77.40"' in checks["silver_gold_gross_amount_match"]["details"]
+    assert '"silver_net_amount": "83.49"' in checks["silver_gold_net_amount_match"]["details"]
     assert checks["rejected_rows_review"]["severity"] == "warning"
 
 
@@ -72,7 +72,7 @@ def test_repeated_document_fails_extract_audit(spark, tmp_path_factory):
 
 def test_missing_order_id_fails_bronze_and_warns(spark, tmp_path_factory):
     extra = copy.deepcopy(SEED_ORDERS[0])
-    extra["_id"] = "65f000000000000000000004"
+    extra["_id"] = "a00000000000000000000074"
     del extra["order_id"]
     store, record = _run_with(spark, tmp_path_factory, SEED_ORDERS + [extra], "no-order")
     assert _failed(store) == {"source_order_id_present", "rejected_rows_review"}
@@ -81,7 +81,7 @@ def test_missing_order_id_fails_bronze_and_warns(spark, tmp_path_factory):
 
 def test_quantity_zero_only_warns(spark, tmp_path_factory):
     extra = copy.deepcopy(SEED_ORDERS[0])
-    extra.update({"_id": "65f000000000000000000004", "order_id": "ORD-1004", "quantity": 0})
+    extra.update({"_id": "a00000000000000000000074", "order_id": "S-74", "quantity": 0})
     store, record = _run_with(spark, tmp_path_factory, SEED_ORDERS + [extra], "qty-zero")
     assert _failed(store) == {"rejected_rows_review"}
     assert record["status"] == "success"
@@ -89,18 +89,18 @@ def test_quantity_zero_only_warns(spark, tmp_path_factory):
 
 def test_padded_duplicate_order_keeps_last_and_fails_reconciliation(spark, tmp_path_factory):
     extra = copy.deepcopy(SEED_ORDERS[0])
-    extra.update({"_id": "65f000000000000000000004", "order_id": " ORD-1001", "quantity": 5})
+    extra.update({"_id": "a00000000000000000000074", "order_id": " S-71", "quantity": 5})
     store, record = _run_with(spark, tmp_path_factory, SEED_ORDERS + [extra], "dup-order")
     assert _failed(store) == {"order_id_unique_within_batch", "gold_count_matches_batch_audit",
                               "every_silver_row_loaded_to_fact", "silver_gold_gross_amount_match",
                               "silver_gold_net_amount_match"}
-    fact = store.current_gold()["fact_sales"].where(F.col("order_id") == "ORD-1001").first()
+    fact = store.current_gold()["fact_sales"].where(F.col("order_id") == "S-71").first()
     assert fact["quantity"] == 5
 
 
 def test_quality_failures_reach_gold(spark, tmp_path_factory):
     extra = copy.deepcopy(SEED_ORDERS[0])
-    extra.update({"_id": "65f000000000000000000004", "order_id": "ORD-1004", "discount": 500})
+    extra.update({"_id": "a00000000000000000000074", "order_id": "S-74", "discount": 500})
     extra["retailer"] = dict(extra["retailer"], rating=7)
     store, record = _run_with(spark, tmp_path_factory, SEED_ORDERS + [extra], "ranges")
     assert _failed(store) == {"numeric_ranges_valid"}
@@ -118,9 +118,9 @@ def test_second_load_keeps_keys_and_moves_lineage(spark, tmp_path_factory):
     gold = store.current_gold()
     keys_after = {r["customer_id"]: r["customer_key"] for r in gold["dim_customer"].collect()}
     assert keys_after == keys_before
-    assert gold["dim_customer"].where(F.col("customer_id") == "CUS-002").first()["email"] is None
+    assert gold["dim_customer"].where(F.col("customer_id") == "K-42").first()["email"] is None
     lineage = {r["order_id"]: r["batch_id"] for r in gold["fact_sales"].collect()}
-    assert lineage == {"ORD-1001": second, "ORD-1002": second, "ORD-1003": BATCH}
+    assert lineage == {"S-71": second, "S-72": second, "S-73": BATCH}
     assert store.read_layer(BRONZE).count() == 5
     assert record["status"] == "success"
 
@@ -176,4 +176,4 @@ def test_amounts_are_exact(golden):
     store, _ = golden
     facts = store.current_gold()["fact_sales"]
     total = facts.agg(F.sum(F.col("quantity") * F.col("price"))).first()[0]
-    assert total == Decimal("1245.50")
+    assert total == Decimal("77.40")

@@ -43,18 +43,18 @@ def test_direct_load_keeps_lineage_and_logs_errors(spark, tmp_path):
     store = WarehouseStore(spark, str(tmp_path / "wh"))
     batch = "00000000-0000-4000-8000-0000000000d1"
     run_batch(store, docs_frame(spark, SEED_ORDERS), batch)
-    before = store.current_gold()["fact_sales"].where(F.col("order_id") == "ORD-1001").first()
+    before = store.current_gold()["fact_sales"].where(F.col("order_id") == "S-71").first()
     changed = _doc(quantity=7, sold_at="2026-03-20T23:30:00-05:00")
-    new_order = _doc(order_id="ORD-2001")
-    broken = _doc(order_id="ORD-2002", price=None)
+    new_order = _doc(order_id="S-81")
+    broken = _doc(order_id="S-82", price=None)
     result = run_direct_load(store, docs_frame(spark, [changed, new_order, broken]), "direct test")
     gold = store.current_gold()["fact_sales"]
-    after = gold.where(F.col("order_id") == "ORD-1001").first()
+    after = gold.where(F.col("order_id") == "S-71").first()
     assert after["quantity"] == 7 and after["date_key"] == 20260320
     assert (after["batch_id"], after["silver_id"]) == (before["batch_id"], before["silver_id"])
-    inserted = gold.where(F.col("order_id") == "ORD-2001").first()
+    inserted = gold.where(F.col("order_id") == "S-81").first()
     assert inserted["batch_id"] is None and inserted["silver_id"] is None
-    assert gold.where(F.col("order_id") == "ORD-2002").count() == 0
+    assert gold.where(F.col("order_id") == "S-82").count() == 0
     errors = read_error_records(store).where(F.col("job_id") == result.job_id).collect()
     assert [e["doc_seq"] for e in errors] == [3] and errors[0]["error_message"]
     audit = job_audit(store).where(F.col("job_id") == result.job_id).first()
@@ -64,7 +64,7 @@ def test_direct_load_keeps_lineage_and_logs_errors(spark, tmp_path):
 
 def test_direct_load_fact_key_is_raw_order_id(spark, tmp_path):
     store = WarehouseStore(spark, str(tmp_path / "wh"))
-    padded = _doc(order_id=" ORD-1001")
+    padded = _doc(order_id=" S-71")
     run_direct_load(store, docs_frame(spark, [_doc(), padded]), "direct test")
     ids = sorted(r["order_id"] for r in store.current_gold()["fact_sales"].collect())
-    assert ids == [" ORD-1001", "ORD-1001"]
+    assert ids == [" S-71", "S-71"]

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from strata import jobs, schemas
+from strata.functions.json_values import parse_json_strict
+from strata.operators.bronze import bronze_ingest
+from strata.operators.silver import classify_orders
 from strata.sources import landing
+from strata.sources.generator import order_documents
+from strata.sources.landing import landing_as_export
 from strata.streaming.landing_changes import current_landing, log_changes
 
 
@@ -154,27 +159,31 @@ def test_payload_field_profile_matches_python(spark, data_dir):
     assert got == dict(want)
 
 
-def test_generated_orders_are_deterministic(spark):
-    from strata.sources.generator import order_documents
+def test_generated_orders_depend_on_their_index_alone(spark):
+    one = order_documents(spark, 1, 400, num_partitions=1).collect()
+    parts = order_documents(spark, 101, 200, num_partitions=7).collect()
+    assert sorted(parts) == one[100:300]
+    docs = [json.loads(r["payload"]) for r in one]
+    assert [d["order_id"] for d in docs] == [r["order_id"] for r in one] == [f"ORD-LOAD-{i}" for i in range(1, 401)]
+    assert all(d["quantity"] > 0 and 0 <= d.get("discount", 0) <= d["quantity"] * d["price"] for d in docs)
+    assert {"2024-06-01" <= d["sold_at"] < "2026-02-01" for d in docs} == {True}
+    names = {(d["customer"]["customer_id"], d["customer"]["customer_name"]) for d in docs}
+    assert 50 < len(names) == len({i for i, _ in names})
 
-    first = order_documents(spark, 1, 6000).where(F.col("doc_seq").isin(1, 5001)).orderBy("doc_seq").collect()
-    doc = json.loads(first[0]["payload"])
-    assert doc["order_id"] == "ORD-SCALE-00000001"
-    assert doc["sold_at"] == "2025-01-02T00:17:00Z"
-    assert (doc["quantity"], doc["price"], doc["discount"], doc["tax"]) == (2, 818.09, 49.09, 126.97)
-    assert doc["customer"]["customer_id"] == "CUS-00002"
-    assert doc["customer"]["customer_name"] == "Nguyen Bao 00002"
-    assert doc["product"]["product_id"] == "PRO-COM-00002"
-    assert doc["retailer"]["retailer_id"] == "RET-001" and doc["payment"]["method_provider"] == "Visa"
-    renamed = json.loads(first[1]["payload"])
-    assert renamed["customer"]["customer_id"] == "CUS-00002"
-    assert renamed["customer"]["customer_name"] == "Pham Khanh 00002"
 
+def test_generated_orders_all_load(spark):
+    rows = order_documents(spark, 1, 500)
+    assert classify_orders(bronze_ingest(rows, "b", 500)).where("reject_reason is not null").count() == 0
 
-def test_generated_order_ids_keep_every_digit_past_eight(spark):
-    from strata.sources.generator import order_documents
 
-    rows = order_documents(spark, 99_999_999, 3).orderBy("doc_seq").collect()
-    ids = [json.loads(r["payload"])["order_id"] for r in rows]
-    assert ids == ["ORD-SCALE-99999999", "ORD-SCALE-100000000", "ORD-SCALE-100000001"]
-    assert [r["order_id"] for r in rows] == ids
+def test_source_ids_of_generated_and_inserted_documents_differ(spark):
+    inserted = spark.createDataFrame([(None, None, "{}", 7)], "doc_seq long, mongo_id string, payload string, inserted_by long")
+    assert landing_as_export(inserted).first()["mongo_id"] != order_documents(spark, 7, 1).first()["mongo_id"]
+
+
+def test_json_text_is_one_whole_value(spark):
+    # Texts made up for the test, most of them broken on purpose.
+    good = ['{"a":1}', ' [1, 2] ', '"x"', "-1.5", "null", "true"]
+    bad = ["", "1 2", "1,2", '{"a":1}] [{"b":2}', '1} {"":2', '{"a":1} x', '{"a":', "1]"]
+    rows = spark.createDataFrame([(x,) for x in good + bad], "text string").select(parse_json_strict(F.col("text")).isNotNull()).collect()
+    assert [r[0] for r in rows] == [True] * len(good) + [False] * len(bad)

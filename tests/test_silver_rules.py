@@ -55,6 +55,7 @@ CASES = [
     (_set(["sold_at"], "2026"), "invalid order fields: 'sold_at'", None),
     (_set(["sold_at"], "09:15:00"), "invalid order fields: 'sold_at'", None),
     (_set(["sold_at"], "2026-02-30"), "invalid order fields: 'sold_at'", None),
+    (_set(["sold_at"], "2026-03-20\n"), "invalid order fields: 'sold_at'", None),
     (_set(["quantity"], 2.9), None, {"quantity": 2}),
     (_set(["quantity"], "2"), None, {"quantity": 2}),
     (_set(["quantity"], True), None, {"quantity": 1}),

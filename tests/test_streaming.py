@@ -1,10 +1,15 @@
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from strata import jobs
+from strata import jobs, schemas
+from strata.plans.store import WarehouseStore
+from strata.sources.landing import landing_upsert
 from strata.streaming.daily_revenue import daily_revenue, maintain_daily_revenue
+from strata.streaming.landing_changes import current_landing, log_changes
 
 
 def _split_by_landing(docs, target, parts):
@@ -25,3 +30,30 @@ def test_daily_revenue_does_not_depend_on_micro_batches(spark, data_dir, tmp_pat
     # Restarting with no new input changes nothing.
     tables = maintain_daily_revenue(spark, pattern, work, files_per_trigger=1)
     assert sorted(tuple(r) for r in daily_revenue(tables).collect()) == whole
+
+
+def test_changes_apply_whatever_the_order_of_files(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.01")
+    changes = spark.read.parquet(f"{folder}/order_doc_changes.parquet")
+    parts = changes.withColumn("part", F.ntile(3).over(Window.orderBy(F.desc("received_at"), "change_id")))
+    for part in (1, 2, 3):
+        # files are read in order of their age: the newest deliveries come first
+        parts.where(F.col("part") == part).drop("part").coalesce(1).write.parquet(f"{tmp_path}/feed/p{part}")
+    log = log_changes(spark, f"{tmp_path}/feed/p*", f"{tmp_path}/work", files_per_trigger=1)
+    docs = jobs.order_docs(spark, folder)
+    streamed, whole = current_landing(spark, docs, log), landing_upsert(docs, changes)
+    assert streamed.exceptAll(whole).isEmpty() and whole.exceptAll(streamed).isEmpty()
+
+
+def test_a_missing_published_table_raises(spark, tmp_path):
+    store = WarehouseStore(spark, str(tmp_path))
+    with pytest.raises(AnalysisException):
+        store._gold_tables(f"{tmp_path}/gold/v-lost")["fact_sales"].count()
+
+
+def test_stored_lineage_survives_mixed_layouts(spark, tmp_path):
+    row = {f.name: None for f in schemas.FACT_SALES.fields} | {"order_id": "a", "batch_id": "b-1", "silver_id": 5}
+    new = spark.createDataFrame([row], schemas.FACT_SALES)
+    new.drop("batch_id", "silver_id").coalesce(1).write.parquet(f"{tmp_path}/wh_sales.parquet")
+    new.coalesce(1).write.mode("append").parquet(f"{tmp_path}/wh_sales.parquet")
+    assert {r["batch_id"] for r in jobs.conform_schema(spark, str(tmp_path)).collect()} == {None, "b-1"}
