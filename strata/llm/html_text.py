@@ -213,12 +213,13 @@ def with_host_page(pages: DataFrame, copies: int = 16) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.col("url"), r"^(?:[^/?#]*:)?//([^/?#]*)", 1))
     rows = pages.select(F.struct(*(c for c in pages.columns if c != "html")).alias("row"), "html", "page_id", host.alias("host"))
-    ends = rows.where("host <> ''").groupBy("host").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("first < last")
-    # looked up by page id, so that a large host's pages don't meet; of repeated rows the greatest text counts
-    chosen = ends.select(F.col("host").alias("of_host"), "first", "last", F.explode(F.array("first", "last")).alias("of_page"))
-    samples = rows.select("host", "page_id", "html").join(chosen, (F.col("page_id") == F.col("of_page")) & (F.col("host") == F.col("of_host")))
-    samples = samples.groupBy("host").agg(F.max(F.when(F.col("page_id") == F.col("first"), F.col("html"))).alias("first_html"), F.max(F.when(F.col("page_id") == F.col("last"), F.col("html"))).alias("last_html"), F.first("first").alias("first"))
-    samples = samples.select("*", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"))
+    # each task first finds its own ends of each host, so few pages move; of repeated page ids the least or greatest text counts
+    page = F.struct("page_id", "html")
+    samples = rows.where("host <> '' and page_id is not null").groupBy("host").agg(F.min(page).alias("first"), F.max(page).alias("last"))
+    samples = samples.where("first.page_id < last.page_id").select(
+        "host", F.col("first.page_id").alias("first"), F.col("first.html").alias("first_html"), F.col("last.html").alias("last_html"),
+        F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"),
+    )
     joined = rows.withColumn("copy", F.pmod(F.xxhash64("page_id"), F.lit(copies)).cast("int")).join(samples, ["host", "copy"], "left")
     return joined.select("row", "html", F.when(F.col("page_id") == F.col("first"), F.col("last_html")).otherwise(F.col("first_html")).alias("other"))
 
