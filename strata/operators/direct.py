@@ -156,11 +156,3 @@ def error_records(repaired: DataFrame, job_id: int, source_system: str, when: dt
         F.col("load_error").alias("error_message"),
         F.lit(when).cast("timestamp").alias("error_time"),
     )
-
-
-def keep_lineage(incoming: DataFrame, stored_fact: DataFrame) -> DataFrame:
-    """Direct-load facts keep the stored lineage of the orders they update."""
-    lineage = stored_fact.select("order_id", F.col("batch_id").alias("_b"), F.col("silver_id").alias("_s"))
-    joined = incoming.join(lineage, "order_id", "left")
-    return joined.withColumn("batch_id", F.col("_b")).withColumn("silver_id", F.col("_s")).drop("_b", "_s")
-

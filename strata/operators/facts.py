@@ -85,3 +85,18 @@ def fact_upsert(stored: DataFrame, incoming: DataFrame, broadcast_incoming: bool
         keys = F.broadcast(keys)
     kept = stored.join(keys, "order_id", "left_anti")
     return schemas.conform(kept, schemas.FACT_SALES).unionByName(incoming)
+
+
+def fact_upsert_with_lineage(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """As ``fact_upsert``, but replaced facts keep their stored ``batch_id`` and ``silver_id``.
+
+    New facts have none. One join of the stored fact gives both.
+    """
+    columns = schemas.FACT_SALES.fieldNames()
+    old = stored.select("order_id", F.struct(*columns).alias("old"))
+    new = incoming.select("order_id", F.struct(*columns).alias("new"))
+    lineage = ("batch_id", "silver_id")
+    return old.join(new, "order_id", "full_outer").select("order_id", *[
+        F.col(f"old.{c}").alias(c) if c in lineage
+        else F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c)
+        for c in columns if c != "order_id"])

@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -27,8 +27,7 @@ from strata import schemas
 from strata.operators import quality
 from strata.operators.bronze import bronze_ingest
 from strata.operators.dimensions import DIMENSIONS, dates_from_keys, max_keys, merge_dates, merge_dimension
-from strata.operators.direct import keep_lineage
-from strata.operators.facts import fact_rows, fact_upsert, order_winners, resolve_keys
+from strata.operators.facts import fact_rows, fact_upsert, fact_upsert_with_lineage, order_winners, resolve_keys
 from strata.operators.silver import classify_orders, clean_rows, rejected_rows
 from strata.plans.store import BRONZE, CHECK_RESULTS, SILVER_CLEAN, SILVER_REJECTED, WarehouseStore
 
@@ -77,17 +76,22 @@ GOLD_LOAD_SCHEMA = StructType(
     + [StructField("batch_id", StringType())]
 )
 
-# Largest batch (accepted rows) whose reduced members and order ids are
-# broadcast into the Gold merges; larger batches are shuffle-joined. A
-# broadcast side passes through the driver to every executor; the widest
-# member rows (a customer with name, phone, email and membership) are about
-# 150 bytes, so this bounds a broadcast near 40 MB. The session setting
-# ``strata.broadcast.rows`` overrides it.
-BROADCAST_ROW_LIMIT = 250_000
+# Largest batch (bytes of its accepted rows, as measured) whose reduced members
+# and order ids are broadcast into the Gold merges; larger batches are
+# shuffle-joined. ``strata.broadcast.bytes`` overrides it.
+BROADCAST_BYTES = 64 * 1024 * 1024
+# What a row takes beside its texts: keys, amounts and the hash table's own fields.
+ROW_BYTES = 200
 
 
-def broadcast_row_limit(spark) -> int:
-    return int(spark.conf.get("strata.broadcast.rows", str(BROADCAST_ROW_LIMIT)))
+def broadcast_bytes(spark) -> int:
+    return int(spark.conf.get("strata.broadcast.bytes", str(BROADCAST_BYTES)))
+
+
+def row_bytes() -> Column:
+    """Size of an accepted row, texts included."""
+    texts = [f.name for f in schemas.ORDER_FIELDS.fields if isinstance(f.dataType, StringType)]
+    return F.octet_length(F.concat_ws("", *texts)) + F.lit(ROW_BYTES)
 
 
 _PLURAL = {"customer": "customers", "product": "products", "retailer": "retailers",
@@ -96,7 +100,8 @@ _PLURAL = {"customer": "customers", "product": "products", "retailer": "retailer
 
 def merge_gold(stored: dict[str, DataFrame], silver: DataFrame, write: Callable[[str, DataFrame], DataFrame],
                batch_id: str | None, load_time: dt.datetime,
-               keep_stored_lineage: bool = False) -> tuple[dict[str, DataFrame], dict[str, int], DataFrame]:
+               keep_stored_lineage: bool = False, keep_newer: bool = False,
+               facts_to_replace: Callable[[DataFrame], DataFrame] | None = None) -> tuple[dict[str, DataFrame], dict[str, int], DataFrame]:
     """Merge accepted Silver rows into a star schema, writing each table via ``write``.
 
     Dimensions are written first and read back, so the fact's key lookups
@@ -106,11 +111,14 @@ def merge_gold(stored: dict[str, DataFrame], silver: DataFrame, write: Callable[
 
     Rows that carry a ``date_key`` are dated by it instead of by ``sold_at``.
     With ``keep_stored_lineage`` updated facts keep their stored ``batch_id``
-    and ``silver_id`` and new facts get none (the direct load).
+    and ``silver_id`` and new facts get none (the direct load). With
+    ``keep_newer`` a stored fact with a higher ``silver_id`` stays.
+    ``facts_to_replace`` gives the part of the stored fact that may hold the
+    given rows' orders; by default it is the whole fact.
     """
-    bounds = silver.agg(F.min("first_doc_seq"), F.count("*")).first()
+    bounds = silver.agg(F.min("first_doc_seq"), F.sum(row_bytes())).first()
     seq_floor = bounds[0] or 0
-    small = bounds[1] <= broadcast_row_limit(silver.sparkSession)
+    small = (bounds[1] or 0) <= broadcast_bytes(silver.sparkSession)
     bases = max_keys(stored)
 
     def merge_one(spec) -> DataFrame:
@@ -131,11 +139,15 @@ def merge_gold(stored: dict[str, DataFrame], silver: DataFrame, write: Callable[
         futures["dim_date"] = pool.submit(write, "dim_date", dates.drop("is_new"))
         written: dict[str, DataFrame] = {name: f.result() for name, f in futures.items()}
     keyed = resolve_keys(order_winners(silver), written)
-    if keep_stored_lineage:
-        incoming = keep_lineage(fact_rows(keyed, None, load_time, silver_id_col=None), stored["fact_sales"])
-    else:
-        incoming = fact_rows(keyed, batch_id, load_time)
-    written["fact_sales"] = write("fact_sales", fact_upsert(stored["fact_sales"], incoming, broadcast_incoming=small))
+    old_facts = facts_to_replace(silver) if facts_to_replace else stored["fact_sales"]
+    incoming = fact_rows(keyed, batch_id, load_time, silver_id_col=None if keep_stored_lineage else "silver_id")
+    if keep_newer:
+        newer = old_facts.select("order_id", F.col("silver_id").alias("_stored_id"))
+        incoming = incoming.join(newer, (incoming.order_id == newer.order_id) & (F.col("_stored_id") > F.col("silver_id")),
+                                 "left_anti")
+    merged = (fact_upsert_with_lineage(old_facts, incoming) if keep_stored_lineage
+              else fact_upsert(old_facts, incoming, broadcast_incoming=small))
+    written["fact_sales"] = write("fact_sales", merged)
     measures = [written[spec.table].agg(F.count_if(F.col(spec.key) > bases[spec.table]).alias(_PLURAL[spec.name]))
                 for spec in DIMENSIONS]
     measures.append(written["dim_date"].join(stored["dim_date"].select("date_key"), "date_key", "left_anti")
@@ -144,25 +156,34 @@ def merge_gold(stored: dict[str, DataFrame], silver: DataFrame, write: Callable[
     return written, new_members, incoming
 
 
+def write_silver(store: WarehouseStore, batch_id: str, cleaned_at: dt.datetime) -> None:
+    """Validate a batch's Bronze rows; replace its accepted and rejected Silver rows."""
+    classified = classify_orders(store.read_batch(BRONZE, batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.write_batch(clean_rows(classified, cleaned_at), SILVER_CLEAN, batch_id)
+        store.write_batch(rejected_rows(classified, cleaned_at), SILVER_REJECTED, batch_id)
+    finally:
+        classified.unpersist()
+
+
 def gold_load(store: WarehouseStore, batch_id: str, load_time: dt.datetime,
               before_publish: Callable[[], None] | None = None) -> GoldLoad:
     """Load one Silver batch into the six dimensions and the fact, all or nothing."""
     silver = store.read_batch(SILVER_CLEAN, batch_id)
-    stored = store.current_gold()
-    folder = store.new_gold_folder()
-    written, new_members, incoming = merge_gold(
-        stored, silver, lambda name, df: store.write_gold_table(folder, name, df), batch_id, load_time)
+    draft = store.draft_gold()
+    written, new_members, incoming = merge_gold(draft.stored, silver, draft.write, batch_id, load_time,
+                                                facts_to_replace=draft.facts_to_replace)
     new_rows = written["fact_sales"].where(F.col("batch_id") == batch_id) if batch_id else incoming
     counts = quality.collect_measures([
         silver.agg(F.count("*").alias("processed")),
-        new_rows.join(stored["fact_sales"].select("order_id"), "order_id", "left_semi")
+        new_rows.join(draft.old_facts.select("order_id"), "order_id", "left_semi")
         .agg(F.count("*").alias("updated")),
         new_rows.agg(F.count("*").alias("incoming")),
     ])
     updated, processed = int(counts["updated"]), int(counts["processed"])
     if before_publish:
         before_publish()
-    version = store.publish_gold(folder, batch_id, load_time)
+    version = draft.publish(batch_id, load_time)
     return GoldLoad(processed, int(counts["incoming"]) - updated, updated, new_members, version)
 
 
@@ -240,12 +261,7 @@ def run_batch(store: WarehouseStore, docs: DataFrame, batch_id: str,
         stage = "silver"
         hook("silver")
         cleaned_at = _later(clock, record["bronze_completed_at"])
-        classified = classify_orders(store.read_batch(BRONZE, batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            store.write_batch(clean_rows(classified, cleaned_at), SILVER_CLEAN, batch_id)
-            store.write_batch(rejected_rows(classified, cleaned_at), SILVER_REJECTED, batch_id)
-        finally:
-            classified.unpersist()
+        write_silver(store, batch_id, cleaned_at)
         counts = quality.collect_measures([
             store.read_batch(SILVER_CLEAN, batch_id).agg(F.count("*").alias("accepted")),
             store.read_batch(SILVER_REJECTED, batch_id).agg(F.count("*").alias("rejected")),

@@ -21,7 +21,6 @@ from strata import schemas
 from strata.operators.direct import error_records, loadable_rows, repair_orders
 from strata.plans.batch_run import Clock, merge_gold, utc_now
 from strata.plans.store import WarehouseStore
-from strata.session import spread
 
 JOB_AUDIT = "dw/etl_job_audit"
 ERROR_RECORDS = "dw/etl_error_records"
@@ -71,18 +70,17 @@ def run_direct_load(store: WarehouseStore, docs: DataFrame, job_name: str,
     _append_job_state(store, state)
     load_time = load_time or clock()
     try:
-        repaired = repair_orders(spread(docs)).persist(StorageLevel.MEMORY_AND_DISK)
+        repaired = repair_orders(docs).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             processed = repaired.count()
             errors = error_records(repaired, job_id, SOURCE_SYSTEM, load_time)
             errors_written = store.write_rows_frame(ERROR_RECORDS, errors, schemas.ERROR_RECORDS,
                                                     f"job_id={job_id}")
             error_count = errors_written.where(F.col("job_id") == job_id).count()
-            stored = store.current_gold()
-            folder = store.new_gold_folder()
-            merge_gold(stored, loadable_rows(repaired), lambda n, df: store.write_gold_table(folder, n, df),
-                       None, load_time, keep_stored_lineage=True)
-            store.publish_gold(folder, None, load_time)
+            draft = store.draft_gold()
+            merge_gold(draft.stored, loadable_rows(repaired), draft.write, None, load_time,
+                       keep_stored_lineage=True, facts_to_replace=draft.facts_to_replace)
+            draft.publish(None, load_time)
         finally:
             repaired.unpersist()
     except Exception:

@@ -6,16 +6,17 @@
     <root>/silver/orders_clean/batch_id=<id>/
     <root>/silver/orders_rejected/batch_id=<id>/
     <root>/dq/check_results/batch_id=<id>/
-    <root>/gold/<version folder>/<table>/           a full star schema per version
-    <root>/gold/_commits/                           one row per published version
+    <root>/gold/<version folder>/<table>/           what a load wrote of the star schema
+    <root>/gold/_log/                               one row per publication or rollback
     <root>/etl/batch_run/                           append-only run-record states
 
 Layers are partitioned by ``batch_id`` so that a batch's rows are found by
 partition pruning and a rerun replaces exactly its own partition. Gold has no
-in-place merge on plain Parquet, so each load writes the merged tables to a
-new version folder and publishes it by appending a commit row after all seven
-tables are written: readers see the old star schema or the new one, never a
-mix. The run record is a log of states; the current record of a batch is its
+in-place merge on plain Parquet, so each load writes the merged dimensions and
+the touched buckets of the fact to a new version folder and publishes it by
+appending a log row after all seven tables are written: readers see the old
+star schema or the new one, never a mix. Other buckets are shared with the
+version before. The run record is a log of states; the current record of a batch is its
 newest state.
 """
 
@@ -24,12 +25,13 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from strata import schemas
 
@@ -45,11 +47,16 @@ LAYER_SCHEMAS = {
     CHECK_RESULTS: schemas.CHECK_RESULTS,
 }
 
-COMMITS = StructType([
-    StructField("version", LongType()), StructField("path", StringType()),
-    StructField("batch_id", StringType()), StructField("committed_at", TimestampType()),
+# What happened to Gold versions: publish, restore (a rollback) and remove.
+GOLD_LOG = StructType([
+    StructField("seq", LongType()), StructField("event", StringType()), StructField("version", LongType()),
+    StructField("parent", LongType()), StructField("path", StringType()),
+    StructField("fact_parts", ArrayType(StringType())), StructField("batch_id", StringType()),
+    StructField("at", TimestampType()),
 ])
 
+DAY_US = 86_400_000_000
+
 # Run-record states: the declared record plus the state order and the
 # highest row id the batch assigned.
 RUN_STATES = StructType(
@@ -58,20 +65,95 @@ RUN_STATES = StructType(
 )
 
 
+@dataclass(frozen=True)
+class GoldVersion:
+    """A star schema version: its folder, and where each bucket of its fact lies."""
+
+    version: int
+    parent: int | None = None
+    path: str | None = None
+    fact_parts: tuple[str, ...] = ()
+    batch_id: str | None = None
+    at_us: int | None = None
+    removed: bool = False
+
+    def data_paths(self) -> list[str]:
+        dimensions = [f"{self.path}/{name}" for name in schemas.GOLD_TABLES if name != "fact_sales"]
+        return dimensions + [p for p in self.fact_parts if p]
+
+
+def fact_bucket(buckets: int) -> Column:
+    """The bucket of the fact that holds an order id."""
+    return F.pmod(F.hash("order_id"), F.lit(buckets))
+
+
+class GoldDraft:
+    """A version being written. Readers see nothing of it before ``publish``."""
+
+    def __init__(self, store: WarehouseStore, folder: str, base: GoldVersion):
+        self.store = store
+        self.folder = folder
+        self.base = base
+        self.stored = store.gold_tables(base)
+        self.buckets = len(base.fact_parts) or store.fact_buckets
+        self.old_facts = self.stored["fact_sales"]
+        self._replaced = set(range(self.buckets))
+        self._parts: tuple[str, ...] = ()
+
+    def facts_to_replace(self, order_ids: DataFrame) -> DataFrame:
+        """Stored facts of the buckets that hold the orders; only these are rewritten."""
+        if self.base.fact_parts:
+            rows = order_ids.select(fact_bucket(self.buckets).alias("b")).distinct().collect()
+            self._replaced = {r["b"] for r in rows}
+            self.old_facts = self.store.read_facts(self.base.fact_parts[b] for b in sorted(self._replaced))
+        return self.old_facts
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write one table and read it back."""
+        schema = schemas.GOLD_TABLES[name]
+        out, path = schemas.conform(df, schema), f"{self.folder}/{name}"
+        if name != "fact_sales":
+            out.write.mode("overwrite").parquet(path)
+            return self.store.spark.read.schema(schema).parquet(path)
+        # Files sorted by lineage batch let row-group statistics skip
+        # everything but one batch's facts in the per-batch checks.
+        out = out.withColumn("bucket", fact_bucket(self.buckets)).hint("rebalance", "bucket")
+        out.sortWithinPartitions("bucket", "batch_id", "order_id").write.partitionBy("bucket").parquet(path)
+        layout = StructType(schema.fields + [StructField("bucket", IntegerType())])
+        filled = {r["bucket"] for r in
+                  self.store.spark.read.schema(layout).parquet(path).select("bucket").distinct().collect()}
+        self._parts = tuple(
+            (f"{path}/bucket={b}" if b in filled else "") if b in self._replaced else self.base.fact_parts[b]
+            for b in range(self.buckets))
+        return self.store.read_facts(self._parts)
+
+    def publish(self, batch_id: str | None, when: dt.datetime, version: int | None = None) -> int:
+        """Make the fully written version the current star schema."""
+        parent = self.base.version if version is None else None
+        if version is None:
+            version = self.store.gold_versions()[-1].version + 1
+        self.store._append_log(event="publish", version=version, parent=parent, path=self.folder,
+                               fact_parts=list(self._parts), batch_id=batch_id, at=when)
+        return version
+
+
 class WarehouseStore:
     """Reads and writes the warehouse tables under ``root``.
 
     ``seed`` gives the star schema that the first load merges into (for
     example the tables of an existing warehouse); without it the first load
-    starts from empty tables.
+    starts from empty tables. ``fact_buckets`` splits the sales fact by order id;
+    a load rewrites only the buckets it touches. The first load fixes the number:
+    choose it so that a bucket holds a few GB.
     """
 
     def __init__(self, spark: SparkSession, root: str,
-                 seed: Callable[[], dict[str, DataFrame]] | None = None):
+                 seed: Callable[[], dict[str, DataFrame]] | None = None, fact_buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self._seed = seed
-        self._gold_cache: tuple[str | None, dict[str, DataFrame]] | None = None
+        self.fact_buckets = fact_buckets
+        self._made: set[str] = set()
 
     # ----- batch-partitioned layers -------------------------------------
 
@@ -81,7 +163,8 @@ class WarehouseStore:
     def partition_path(self, table: str, batch_id: str) -> str:
         return f"{self.path(table)}/batch_id={batch_id}"
 
-    def _read(self, path: str, schema: StructType, base: str | None = None) -> DataFrame:
+    def read_path(self, path: str, schema: StructType, base: str | None = None) -> DataFrame:
+        """A table with its declared schema; empty as long as nothing was written."""
         reader = self.spark.read.schema(schema)
         if base:
             reader = reader.option("basePath", base)
@@ -94,7 +177,7 @@ class WarehouseStore:
 
     def read_layer(self, table: str) -> DataFrame:
         """All batches of a layer; filter on ``batch_id`` to prune partitions."""
-        return self._read(self.path(table), LAYER_SCHEMAS[table], base=self.path(table))
+        return self.read_path(self.path(table), LAYER_SCHEMAS[table], base=self.path(table))
 
     def read_batch(self, table: str, batch_id: str) -> DataFrame:
         return self.read_layer(table).where(F.col("batch_id") == batch_id)
@@ -110,24 +193,39 @@ class WarehouseStore:
 
     # ----- versioned star schema ----------------------------------------
 
-    def _commits(self) -> DataFrame:
-        return self._read(f"{self.root}/gold/_commits", COMMITS)
-
-    def current_gold_version(self) -> tuple[int, str | None]:
-        row = self._commits().select(F.max_by(F.struct("version", "path"), "version").alias("v")).first()["v"]
-        return (row["version"], row["path"]) if row else (0, None)
+    def _log(self) -> list[Row]:
+        log = self.read_path(f"{self.root}/gold/_log", GOLD_LOG)
+        return log.withColumn("at_us", F.unix_micros("at")).orderBy("seq").collect()
+
+    def _append_log(self, **event) -> None:
+        log = self._log()
+        event["seq"] = log[-1]["seq"] + 1 if log else 1
+        schemas.literal_rows(self.spark, [event], GOLD_LOG).write.mode("append").parquet(f"{self.root}/gold/_log")
+
+    def gold_versions(self) -> list[GoldVersion]:
+        """Every version by number. Version 0 is the seed, unless it was published as tables."""
+        log = self._log()
+        removed = {r["version"] for r in log if r["event"] == "remove"}
+        found = {0: GoldVersion(0)}
+        for r in log:
+            if r["event"] == "publish":
+                found[r["version"]] = GoldVersion(r["version"], r["parent"], r["path"], tuple(r["fact_parts"]),
+                                                  r["batch_id"], r["at_us"], r["version"] in removed)
+        return [found[v] for v in sorted(found)]
+
+    def current_version(self) -> GoldVersion:
+        """The version that the newest publication or rollback made current."""
+        log = [r for r in self._log() if r["event"] in ("publish", "restore")]
+        number = log[-1]["version"] if log else 0
+        return next(v for v in self.gold_versions() if v.version == number)
 
     def current_gold(self) -> dict[str, DataFrame]:
         """The published star schema: seven tables by name."""
-        _, path = self.current_gold_version()
-        if self._gold_cache is not None and self._gold_cache[0] == path:
-            return dict(self._gold_cache[1])
-        tables = self._gold_tables(path)
-        self._gold_cache = (path, tables)
-        return dict(tables)
-
-    def _gold_tables(self, path: str | None) -> dict[str, DataFrame]:
-        if path is None:
+        return self.gold_tables(self.current_version())
+
+    def gold_tables(self, version: GoldVersion) -> dict[str, DataFrame]:
+        """A version's seven tables by name."""
+        if version.path is None:
             seed = self._seed() if self._seed else {}
             return {
                 name: schemas.conform(seed[name], schema) if name in seed
@@ -135,29 +233,79 @@ class WarehouseStore:
                 for name, schema in schemas.GOLD_TABLES.items()
             }
         # a published version has all its tables: a missing one must fail, not read as empty
-        return {name: self.spark.read.schema(schema).parquet(f"{path}/{name}") for name, schema in schemas.GOLD_TABLES.items()}
-
-    def new_gold_folder(self) -> str:
-        return f"{self.root}/gold/v-{uuid.uuid4().hex}"
-
-    def write_gold_table(self, folder: str, name: str, df: DataFrame) -> DataFrame:
-        """Write one table of an unpublished version and read it back."""
-        schema = schemas.GOLD_TABLES[name]
-        out = schemas.conform(df, schema)
-        if name == "fact_sales":
-            # Files sorted by lineage batch let row-group statistics skip
-            # everything but one batch's facts in the per-batch checks.
-            out = out.sortWithinPartitions("batch_id", "order_id")
-        out.write.mode("overwrite").parquet(f"{folder}/{name}")
-        return self._read(f"{folder}/{name}", schema)
-
-    def publish_gold(self, folder: str, batch_id: str | None, when: dt.datetime) -> int:
-        """Make a fully written version folder the current star schema."""
-        version = self.current_gold_version()[0] + 1
-        row = [(version, folder, batch_id, when)]
-        schemas.literal_rows(self.spark, row, COMMITS).write.mode("append").parquet(
-            f"{self.root}/gold/_commits")
-        return version
+        tables = {name: self.spark.read.schema(schema).parquet(f"{version.path}/{name}")
+                  for name, schema in schemas.GOLD_TABLES.items() if name != "fact_sales"}
+        tables["fact_sales"] = self.read_facts(version.fact_parts)
+        return tables
+
+    def read_facts(self, parts: Iterable[str]) -> DataFrame:
+        """The facts of some buckets; a bucket without facts has an empty path."""
+        paths = [p for p in parts if p]
+        if not paths:
+            return schemas.empty(self.spark, schemas.FACT_SALES)
+        return self.spark.read.schema(schemas.FACT_SALES).parquet(*paths)
+
+    def draft_gold(self, base: GoldVersion | None = None) -> GoldDraft:
+        """An unpublished version that builds on ``base``, by default the current one."""
+        folder = f"{self.root}/gold/v-{uuid.uuid4().hex}"
+        self._made.add(folder)
+        return GoldDraft(self, folder, base or self.current_version())
+
+    def publish_seed(self, when: dt.datetime) -> None:
+        """Store the seed itself as version 0, before any load."""
+        if self._log():
+            raise ValueError("the warehouse already has published versions")
+        draft = self.draft_gold()
+        for name, df in draft.stored.items():
+            draft.write(name, df)
+        draft.publish(None, when, version=0)
+
+    def rollback(self, batch_id: str, when: dt.datetime) -> GoldVersion:
+        """Make the version current that a batch's first load built on.
+
+        Later loads are undone with it. All seven tables return together, since
+        only one log row is written. Bronze, Silver and audit rows stay. A batch
+        that has no part in the current version changes nothing.
+        """
+        versions = {v.version: v for v in self.gold_versions()}
+        current = step = self.current_version()
+        target = None
+        while step is not None:
+            if step.batch_id == batch_id:
+                target = versions[step.parent]
+            step = versions.get(step.parent)
+        if target is None:
+            return current
+        if target.removed:
+            raise ValueError(f"version {target.version} has been removed")
+        self._append_log(event="restore", version=target.version, at=when)
+        return target
+
+    def clean_up_gold(self, now: dt.datetime, keep_days: int = 7) -> list[GoldVersion]:
+        """Remove versions aged more than ``keep_days`` whole days; return all versions.
+
+        The current version always stays, as do buckets that a kept version shares.
+        Only data that this object wrote is deleted; versions of other runs stay.
+        """
+        current = self.current_version().version
+        oldest_us = int(now.timestamp() * 1_000_000) - (keep_days + 1) * DAY_US
+        versions = self.gold_versions()
+        gone = [v for v in versions if v.path in self._made and not v.removed
+                and v.version != current and v.at_us <= oldest_us]
+        kept = [v for v in versions if v not in gone and not v.removed and v.path]
+        used = {part for v in kept for part in v.data_paths()}
+        for version in gone:
+            # logged first, so that no reader starts on a version that is being deleted
+            self._append_log(event="remove", version=version.version, at=now)
+            for path in set(version.data_paths()) - used:
+                self._delete(path)
+        return self.gold_versions()
+
+    def _delete(self, path: str) -> None:
+        if not any(path.startswith(f"{folder}/") for folder in self._made):
+            return
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
 
     # ----- small per-run tables ------------------------------------------
 
@@ -175,7 +323,7 @@ class WarehouseStore:
         return self.read_rows(table, schema)
 
     def read_rows(self, table: str, schema: StructType) -> DataFrame:
-        return self._read(f"{self.root}/{table}", schema, base=f"{self.root}/{table}")
+        return self.read_path(f"{self.root}/{table}", schema, base=f"{self.root}/{table}")
 
     # ----- run records ---------------------------------------------------
 
@@ -186,7 +334,7 @@ class WarehouseStore:
             f"{self.root}/etl/batch_run")
 
     def run_states(self) -> DataFrame:
-        return self._read(f"{self.root}/etl/batch_run", RUN_STATES)
+        return self.read_path(f"{self.root}/etl/batch_run", RUN_STATES)
 
     def run_records(self) -> DataFrame:
         """Current record of every batch: its newest state."""

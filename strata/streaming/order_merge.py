@@ -4,15 +4,15 @@ Each micro-batch is a load batch of its own: every document becomes one Bronze
 row (no collapsing by source id, so each document is validated alone), the
 order rules split it into accepted and quarantined rows, and the accepted
 rows merge into the published star schema exactly as a batch load does. The
-stream reads in ``doc_seq`` order, so later documents win as they would in a
-single batch; a re-delivered epoch merges the same rows again with the same
-outcome.
+document with the highest ``doc_seq`` wins, as it would in a single batch; a
+re-delivered epoch merges the same rows again with the same outcome.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from strata import schemas
 from strata.functions.json_values import canonical_json, parse_json_strict, payload_hash
@@ -36,23 +36,38 @@ def document_rows(docs: DataFrame, batch_id: str, id_base: int) -> DataFrame:
     ).withColumn("payload_hash", payload_hash(F.col("payload")))
 
 
+def _row_id_base(store: WarehouseStore, path: str) -> int:
+    """The highest row id before the stream first started, kept for restarts."""
+    schema = StructType([StructField("base", LongType())])
+    kept = store.read_path(path, schema).first()
+    if kept is None:
+        schemas.literal_rows(store.spark, [(store.next_row_id_base(),)], schema).write.mode("overwrite").parquet(path)
+        kept = store.read_path(path, schema).first()
+    return kept["base"]
+
+
 def stream_merge(spark: SparkSession, docs_path: str, store: WarehouseStore, work_dir: str,
                  files_per_trigger: int | None = None) -> None:
-    """Merge streamed documents into ``store``; quarantine rejected ones."""
+    """Merge streamed documents into ``store``; quarantine rejected ones.
+
+    Of one order's documents the one with the highest ``doc_seq`` wins, in
+    whatever micro-batches they arrive: row ids are a base, fixed when the
+    stream first starts, plus ``doc_seq``, and a higher id is never replaced.
+    """
     stream = read_stream(spark, docs_path, schemas.ORDER_DOCS, files_per_trigger)
+    base = _row_id_base(store, f"{work_dir}/row_id_base")
 
     def merge(batch: DataFrame, epoch: int) -> None:
         batch_id = f"stream-{epoch}"
         now = utc_now()
-        base = store.current_gold()["fact_sales"].agg(F.max("silver_id")).first()[0] or 0
         classified = classify_orders(document_rows(spread(batch), batch_id, base)).cache()
         try:
             rejected_rows(classified, now).write.mode("overwrite").parquet(f"{work_dir}/quarantine/epoch={epoch}")
             clean = clean_rows(classified, now)
-            stored = store.current_gold()
-            folder = store.new_gold_folder()
-            merge_gold(stored, clean, lambda n, df: store.write_gold_table(folder, n, df), batch_id, now)
-            store.publish_gold(folder, batch_id, now)
+            draft = store.draft_gold()
+            merge_gold(draft.stored, clean, draft.write, batch_id, now, keep_newer=True,
+                       facts_to_replace=draft.facts_to_replace)
+            draft.publish(batch_id, now)
         finally:
             classified.unpersist()
 

@@ -167,7 +167,7 @@ def test_gold_failure_keeps_stored_gold_and_error_text(spark, tmp_path_factory):
     assert record["status"] == "failed" and record["error_message"] == message[:2000]
     assert record["gold_loaded_count"] == 0 and record["gold_completed_at"] is None
     assert record["silver_accepted_count"] == 3 and record["finished_at"] is not None
-    assert store.current_gold_version()[0] == 0
+    assert store.current_version().version == 0
     assert store.read_batch(CHECK_RESULTS, BATCH).count() == 0
     assert store.read_batch(SILVER_CLEAN, BATCH).count() == 3
 

@@ -164,12 +164,12 @@ def test_shuffled_merges_equal_broadcast_merges(spark, data_dir, scale):
     when = dt.datetime(2026, 1, 1)
 
     def tables(limit):
-        spark.conf.set("strata.broadcast.rows", str(limit))
+        spark.conf.set("strata.broadcast.bytes", str(limit))
         try:
             written, new_members, _ = merge_gold(read_star_schema(spark, source), silver,
                                                  lambda name, df: df, "b", when)
             return {name: sorted(map(tuple, df.collect())) for name, df in written.items()}, new_members
         finally:
-            spark.conf.unset("strata.broadcast.rows")
+            spark.conf.unset("strata.broadcast.bytes")
 
-    assert tables(0) == tables(10**9)
+    assert tables(0) == tables(10**12)
