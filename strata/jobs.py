@@ -14,21 +14,23 @@ and session and shared by the jobs that report on it.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import threading
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import schemas
-from strata.operators import profiling, quality, reports
+from strata.operators import history, profiling, quality, reports
 from strata.operators.constraints import constraint_violations as _constraint_violations
 from strata.operators.dimensions import DIMENSIONS, surrogate_keys
 from strata.operators.direct import order_repair as _order_repair
 from strata.operators.direct import repair_orders
 from strata.operators.facts import resolve_keys as _resolve_keys
 from strata.operators.quality import check_view
-from strata.plans import batch_run, direct_job
+from strata.plans import batch_run, direct_job, recovery
 from strata.plans.store import BRONZE, CHECK_RESULTS, SILVER_CLEAN, SILVER_REJECTED, WarehouseStore
 from strata.session import new_work_dir, spread
 from strata.sources import generator, landing, warehouse
@@ -303,20 +305,85 @@ def batch_replay(spark, folder):
     return folded.withColumn("status", F.lit(record["status"]))
 
 
+def changed_export(spark, folder):
+    """The landing export after the change feed was applied to it."""
+    changed = landing.landing_upsert(order_docs(spark, folder), order_doc_changes(spark, folder))
+    path = new_work_dir(spark, "landing")
+    changed.write.parquet(path)
+    return landing.landing_as_export(spark.read.parquet(path))
+
+
+def _load_twice(spark, folder, label, first_clock=batch_run.utc_now, second_clock=batch_run.utc_now, store=None):
+    """A warehouse after one batch, the change feed applied to landing, and a second batch."""
+    store = store or new_store(spark, folder, label)
+    batch_run.run_batch(store, order_docs(spark, folder), BATCH_ID, clock=first_clock)
+    batch_run.run_batch(store, changed_export(spark, folder), SECOND_BATCH_ID, clock=second_clock)
+    return store
+
+
+def _second_store(spark, folder):
+    return _once(_key(spark, folder, "second"), lambda: _load_twice(spark, folder, "second-batch"))
+
+
 def second_batch_load(spark, folder):
     """Facts after a first batch, the change feed applied to landing, and a second batch."""
-    def build():
-        store = new_store(spark, folder, "second-batch")
-        docs = order_docs(spark, folder)
-        batch_run.run_batch(store, docs, BATCH_ID)
-        changed = landing.landing_upsert(docs, order_doc_changes(spark, folder))
-        landing_dir = f"{store.root}/landing/after_changes"
-        changed.write.mode("overwrite").parquet(landing_dir)
-        export = landing.landing_as_export(spark.read.parquet(landing_dir))
-        batch_run.run_batch(store, export, SECOND_BATCH_ID)
-        return store
-    store = _once(_key(spark, folder, "second"), build)
-    return store.current_gold()["fact_sales"].select("order_id", "batch_id", "quantity", "price", "discount", "tax")
+    return _second_store(spark, folder).current_gold()["fact_sales"].select(
+        "order_id", "batch_id", "quantity", "price", "discount", "tax")
+
+
+def fact_history_by_order(spark, folder):
+    """Every version of each order's fact over two loads, for auditing late corrections."""
+    return recovery.fact_history(_second_store(spark, folder))
+
+
+def load_preview(spark, folder):
+    """What a second load would do to each sale, before anything is written."""
+    return recovery.load_preview(loaded_store(spark, folder), changed_export(spark, folder))
+
+
+def _named_facts(gold, *columns):
+    """Facts with natural keys and names looked up; facts without a member stay."""
+    out = gold["fact_sales"]
+    for spec in DIMENSIONS[:3]:
+        names = [c for c in (f"{spec.name}_id", f"{spec.name}_name") if c in columns]
+        if names:
+            out = out.join(gold[spec.table].select(spec.key, *names), spec.key, "left")
+    return out.select(*columns)
+
+
+def batch_rollback(spark, folder):
+    """Facts after two loads of which the second was undone."""
+    store = _load_twice(spark, folder, "rollback")
+    store.rollback(SECOND_BATCH_ID, batch_run.utc_now())
+    return _named_facts(store.current_gold(), "order_id", "batch_id", "quantity", "price", "discount", "tax",
+                        "date_key", "customer_name")
+
+
+def warehouse_rebuild(spark, folder):
+    """Facts rebuilt from the raw rows of two loads, as if the star schema had been lost."""
+    store = _load_twice(spark, folder, "rebuild")
+    recovery.rebuild_warehouse(store, [BATCH_ID, SECOND_BATCH_ID], batch_run.utc_now())
+    return _named_facts(store.current_gold(), "order_id", "batch_id", "quantity", "price", "discount", "tax",
+                        "date_key", "customer_id", "customer_name", "product_id", "retailer_id")
+
+
+def gold_version_cleanup(spark, folder, now: dt.datetime | None = None):
+    """Star schema versions after removing those published over a week ago.
+
+    The stored warehouse is 8 days old, the first load 7.5 days, the second is new.
+    """
+    now = now or batch_run.utc_now()
+    store = new_store(spark, folder, "cleanup")
+    store.publish_seed(now - dt.timedelta(days=8))
+    _load_twice(spark, folder, "cleanup", lambda: now - dt.timedelta(days=7, hours=12), lambda: now, store)
+    rows = []
+    for v in store.clean_up_gold(now):
+        facts = spark.range(1).select(F.lit(None).cast("long").alias("fact_rows")) if v.removed else (
+            store.gold_tables(v)["fact_sales"].agg(F.count("*").alias("fact_rows")))
+        rows.append(facts.select(F.lit(v.version).cast("int").alias("version"),
+                                 F.lit(v.batch_id).cast("string").alias("batch_id"),
+                                 F.lit(v.removed).alias("removed"), "fact_rows"))
+    return reduce(DataFrame.unionByName, rows)
 
 
 def batch_failure_record(spark, folder, error_text: str | None = None):
@@ -464,6 +531,17 @@ def sales_by_customer(spark, folder):
     return reports.sales_by_customer(_stored(spark, folder, "wh_sales"), _stored(spark, folder, "wh_customer"))
 
 
+def customer_retention(spark, folder):
+    return history.customer_retention(_stored(spark, folder, "wh_sales"))
+
+
+def customer_history(spark, folder):
+    """Every past state of each customer, from the stored members and the loaded orders."""
+    return history.customer_history(_stored(spark, folder, "wh_customer"),
+                                    loaded_store(spark, folder).read_batch(SILVER_CLEAN, BATCH_ID),
+                                    order_docs(spark, folder))
+
+
 def approx_distinct_customers(spark, folder):
     return reports.approx_distinct_customers(_stored(spark, folder, "wh_sales"))
 

@@ -53,9 +53,9 @@ def order_winners(rows: DataFrame, seq_col: str = "first_doc_seq") -> DataFrame:
     )
 
 
-def fact_rows(keyed: DataFrame, batch_id: str | None, load_time: dt.datetime,
+def fact_rows(keyed: DataFrame, batch_id: str | F.Column | None, load_time: dt.datetime,
               silver_id_col: str | None = "silver_id") -> DataFrame:
-    """Fact rows from resolved winners, stamped with the batch and load time."""
+    """Fact rows from resolved winners, stamped with the load time and the batch (an id or a column)."""
     return schemas.conform(
         keyed.select(
             "*",

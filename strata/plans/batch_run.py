@@ -99,7 +99,7 @@ _PLURAL = {"customer": "customers", "product": "products", "retailer": "retailer
 
 
 def merge_gold(stored: dict[str, DataFrame], silver: DataFrame, write: Callable[[str, DataFrame], DataFrame],
-               batch_id: str | None, load_time: dt.datetime,
+               batch_id: str | Column | None, load_time: dt.datetime,
                keep_stored_lineage: bool = False, keep_newer: bool = False,
                facts_to_replace: Callable[[DataFrame], DataFrame] | None = None) -> tuple[dict[str, DataFrame], dict[str, int], DataFrame]:
     """Merge accepted Silver rows into a star schema, writing each table via ``write``.

@@ -90,11 +90,11 @@ def fact_bucket(buckets: int) -> Column:
 class GoldDraft:
     """A version being written. Readers see nothing of it before ``publish``."""
 
-    def __init__(self, store: WarehouseStore, folder: str, base: GoldVersion):
+    def __init__(self, store: WarehouseStore, folder: str, base: GoldVersion, stored: dict[str, DataFrame]):
         self.store = store
         self.folder = folder
         self.base = base
-        self.stored = store.gold_tables(base)
+        self.stored = stored
         self.buckets = len(base.fact_parts) or store.fact_buckets
         self.old_facts = self.stored["fact_sales"]
         self._replaced = set(range(self.buckets))
@@ -245,11 +245,14 @@ class WarehouseStore:
             return schemas.empty(self.spark, schemas.FACT_SALES)
         return self.spark.read.schema(schemas.FACT_SALES).parquet(*paths)
 
-    def draft_gold(self, base: GoldVersion | None = None) -> GoldDraft:
-        """An unpublished version that builds on ``base``, by default the current one."""
+    def draft_gold(self, from_scratch: bool = False) -> GoldDraft:
+        """An unpublished version that builds on the current one, or on empty tables."""
         folder = f"{self.root}/gold/v-{uuid.uuid4().hex}"
         self._made.add(folder)
-        return GoldDraft(self, folder, base or self.current_version())
+        base = self.current_version()
+        stored = ({name: schemas.empty(self.spark, schema) for name, schema in schemas.GOLD_TABLES.items()}
+                  if from_scratch else self.gold_tables(base))
+        return GoldDraft(self, folder, base, stored)
 
     def publish_seed(self, when: dt.datetime) -> None:
         """Store the seed itself as version 0, before any load."""
