@@ -31,6 +31,10 @@ TABLE_RULES = {
 }
 
 
+def _any(conditions: list[F.Column]) -> F.Column:
+    return reduce(lambda a, b: a | b, conditions)
+
+
 def _row(df: DataFrame, table: str, rule: str, value: F.Column) -> DataFrame:
     return df.agg(F.coalesce(value, F.lit(0)).cast("long").alias("violations")).select(
         F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations")
@@ -46,18 +50,23 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table, (required, primary, natural) in TABLE_RULES.items():
         df = tables[table]
-        any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
-        parts.append(_row(df, table, "not_null", F.count_if(any_null)))
+        if table != "wh_sales":
+            parts.append(_row(df, table, "not_null", F.count_if(_any([F.col(c).isNull() for c in required]))))
         parts.append(_surplus(df, table, "unique_key", (primary,)))
         if natural:
             parts.append(_surplus(df, table, "unique_natural", natural))
-    sales = tables["wh_sales"]
-    out_of_range = (F.col("quantity") <= 0) | (F.col("price") < 0) | (F.col("discount") < 0) | (F.col("tax") < 0)
-    parts.append(_row(sales, "wh_sales", "check_range", F.count_if(F.coalesce(out_of_range, F.lit(False)))))
     dims = {spec.table: tables[f"wh_{spec.name}"] for spec in DIMENSIONS}
-    flagged = missing_references(sales.select("order_id", *[s.key for s in DIMENSIONS]), dims, include_dates=False)
-    any_missing = reduce(lambda a, b: a | b, [F.col(f"missing_{s.name}") for s in DIMENSIONS])
-    parts.append(_row(flagged, "wh_sales", "reference", F.count_if(any_missing)))
+    flagged = missing_references(tables["wh_sales"], dims, include_dates=False)
+    rules = {
+        "not_null": _any([F.col(c).isNull() for c in TABLE_RULES["wh_sales"][0]]),
+        "check_range": (F.col("quantity") <= 0) | (F.col("price") < 0) | (F.col("discount") < 0) | (F.col("tax") < 0),
+        "reference": _any([F.col(f"missing_{s.name}") for s in DIMENSIONS]),
+    }
+    # one scan of the facts counts the violations of all three rules
+    counts = flagged.agg(*[F.count_if(F.coalesce(broken, F.lit(False))).alias(rule) for rule, broken in rules.items()])
+    parts.append(counts.select(F.inline(F.array(*[
+        F.struct(F.lit("wh_sales").alias("table_name"), F.lit(rule).alias("rule"), F.col(rule).alias("violations"))
+        for rule in rules]))))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from strata import schemas
 from strata.functions.conversions import is_blank
 from strata.functions.json_values import field, parse_json_strict, text_value
 from strata.operators.dimensions import DIMENSIONS
+from strata.session import shared_dir
 
 # Check name -> layer, in the order the checks run.
 CHECKS = {
@@ -166,30 +168,36 @@ ABSENT_KEYS_BROADCAST_LIMIT = 1_000_000
 def missing_references(facts: DataFrame, dims: dict[str, DataFrame], include_dates: bool = True) -> DataFrame:
     """Facts with a flag per dimension telling whether its key has no member.
 
-    The facts are not shuffled for the lookups. For each dimension the facts
-    are first reduced to their distinct keys (combined map-side) and only the
-    keys that name no member are kept. Those absent keys are normally few: a
-    set counted within ``ABSENT_KEYS_BROADCAST_LIMIT`` is broadcast to the
-    facts, a larger one is joined by key. A NULL key has no member. A fact is
-    listed once however many of its keys miss.
+    One scan reduces the facts to the distinct keys of all dimensions (combined
+    map-side), of which only those that name no member are kept. These absent keys
+    are normally few or none: a set counted within ``ABSENT_KEYS_BROADCAST_LIMIT``
+    is broadcast to the facts, a larger one is joined by key. The facts are not
+    shuffled otherwise. A NULL key has no member. A fact is listed once however
+    many of its keys miss.
     """
     lookups = [(spec.name, spec.key, dims[spec.table]) for spec in DIMENSIONS]
     if include_dates:
         lookups.append(("date", "date_key", dims["dim_date"]))
-    absent = {}
-    for name, key, dim in lookups:
-        members = dim.select(key).where(F.col(key).isNotNull())
-        absent[name] = (facts.select(key).where(F.col(key).isNotNull()).distinct()
-                        .join(members, key, "left_anti").withColumn(f"_absent_{name}", F.lit(True)))
-    sizes = collect_measures([df.agg(F.count("*").alias(f"absent_{name}")) for name, df in absent.items()])
+
+    def named(name: str, key: str) -> list[F.Column]:
+        return [F.lit(name).alias("dimension"), F.col(key).cast("long").alias("member")]
+
+    used = facts.select(F.inline(F.array(*[F.struct(*named(name, key)) for name, key, _ in lookups]))).where(
+        F.col("member").isNotNull()).distinct()
+    members = reduce(DataFrame.unionByName, [dim.select(*named(name, key)) for name, key, dim in lookups])
+    shared_dir(facts.sparkSession)
+    absent = used.join(members, ["dimension", "member"], "left_anti").checkpoint()
+    sizes = {row["dimension"]: row["count"] for row in absent.groupBy("dimension").count().collect()}
     out = facts
     for name, key, _ in lookups:
-        marker = absent[name]
-        if sizes[f"absent_{name}"] <= ABSENT_KEYS_BROADCAST_LIMIT:
-            marker = F.broadcast(marker)
-        out = out.join(marker, key, "left").withColumn(
-            f"missing_{name}", F.col(key).isNull() | F.col(f"_absent_{name}").isNotNull()
-        ).drop(f"_absent_{name}")
+        missing = F.col(key).isNull()
+        if name in sizes:
+            marker = absent.where(F.col("dimension") == name).select(F.col("member").alias(f"_absent_{name}"))
+            if sizes[name] <= ABSENT_KEYS_BROADCAST_LIMIT:
+                marker = F.broadcast(marker)
+            out = out.join(marker, F.col(key) == F.col(f"_absent_{name}"), "left")
+            missing = missing | F.col(f"_absent_{name}").isNotNull()
+        out = out.withColumn(f"missing_{name}", missing).drop(f"_absent_{name}")
     return out
 
 
