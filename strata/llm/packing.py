@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.bpe import byte_pairs
+from strata.llm.token_ids import token_ids
 from strata.llm.words import portions
 from strata.session import shared_dir
 
@@ -159,12 +159,12 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int, end_id: int) -> Da
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = byte_pairs(vocabulary)
+        encoder = token_ids(vocabulary)
         for batch in batches:
             for part in portions(batch, "text"):
                 rows = []
-                for row, ids in enumerate(pairs.encode([text or "" for text in part.column("text").to_pylist()])):
-                    ids += end
+                for row, text in enumerate(part.column("text").to_pylist()):
+                    ids = encoder.encode(text or "") + end
                     # all but the first piece are full
                     bounds = [0, *range(len(ids) % (4 * size) or 4 * size, len(ids) + 1, 4 * size)]
                     rows += [(row, k, a // 4, (b - a) // 4, crc32(ids[a:b])) for k, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False))]

@@ -21,6 +21,7 @@ from strata.llm.packing import pack_documents, packing_plan
 from strata.llm.simhash import BkTree, near_duplicates
 from strata.llm.spot_signatures import compare_with_edits
 from strata.llm.substring_dedup import drop_repeated_passages
+from strata.llm.token_ids import token_ids
 from strata.session import shared_dir
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -146,6 +147,13 @@ def test_token_ids_of_random_characters():
     texts = ["".join(pick.choices(parts, k=pick.randrange(40))) for _ in range(3000)] + ["a" * 3000, " " * 500]
     for text, ids in zip(texts, own.encode(texts), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == known.encode(text, add_special_tokens=False).ids, repr(text)
+        assert token_ids(default_vocabulary()).encode(text) == ids, repr(text)
+
+
+def test_token_ids_of_very_long_white_space():
+    ids = token_ids(default_vocabulary()).encode("a" + " " * 1_000_000 + "b")
+    assert ids == byte_pairs(default_vocabulary()).encode(["a" + " " * 1_000_000 + "b"])[0]
+    assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_file(default_vocabulary()).encode("a" + " " * 1_000_000 + "b", add_special_tokens=False).ids
 
 
 def test_packing(docs, nothing, texts):
