@@ -8,14 +8,13 @@ schema (``wh_customer``, ``wh_product``, ``wh_retailer``, ``wh_address``,
 
 Jobs about a load batch first run one audited batch of the whole landing
 export into a copy of the existing warehouse, written under the session's
-shared folder (``spark.checkpoint.dir``). That run is made once per folder
-and session and shared by the jobs that report on it.
+shared folder (``spark.checkpoint.dir``). That run is made once per session, as
+long as the folder's tables stay the same, and shared by the jobs that report on it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 import threading
 from functools import reduce
 
@@ -48,7 +47,11 @@ _shared: dict[tuple, object] = {}
 
 
 def _key(spark: SparkSession, folder: str, *extra) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(folder), *extra)
+    """Names a shared result by session, folder and the state of the folder's tables."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    listed = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    tables = sorted((t.getPath().getName(), t.getLen(), t.getModificationTime()) for t in listed)
+    return (spark.sparkContext.applicationId, path.toString(), *tables, *extra)
 
 
 def _once(key: tuple, build):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the warehouse jobs are written for: adaptive execution (runtime
 # coalescing, skew splitting, broadcast of sides measured small) and UTC.
@@ -64,16 +64,11 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/strata/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows to as many partitions as ``strata.input.partitions`` says, if it is set.
 
-def spread(df):
-    """Give per-row work at least one partition per core of the session.
-
-    A landing export written as one large row group reads as a single
-    partition, which would parse every document on one core. Inputs that
-    already have enough splits (any large input) are returned unchanged, so
-    this costs a shuffle only when the input is small.
+    A landing export written as one large row group is read, and parsed, by a
+    single core. Set the option for such inputs; others need no shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    partitions = df.sparkSession.conf.get("strata.input.partitions", None)
+    return df.repartition(int(partitions)) if partitions else df

@@ -1,16 +1,18 @@
 """Shared pieces of the streaming jobs: file sources and epoch-versioned tables.
 
-Streaming state that outlives a micro-batch is kept as tables written per
-epoch: epoch ``k`` reads the newest committed version before ``k`` and writes
-version ``k``, then records ``k`` as committed. Re-running an epoch after a
-failure (``foreachBatch`` may deliver an epoch again) recomputes the same
-version from the same input, so each epoch takes effect exactly once.
+Streaming state that outlives a micro-batch is kept as tables that grow per
+epoch: epoch ``k`` reads what the epochs before it wrote, adds its own rows, then
+records ``k`` as committed. Re-running an epoch after a failure (``foreachBatch``
+may deliver an epoch again) replaces its rows by the same ones, so each epoch takes
+effect exactly once.
 Progress through the source is kept in the query's checkpoint folder, so a
 restart neither skips nor repeats input.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from strata import schemas
 
+# Every so many epochs a table is written whole.
+WHOLE_EVERY = 100
+
 _COMMITS = StructType([StructField("epoch", LongType())])
 
 
@@ -43,7 +48,11 @@ def run_available(stream_writer) -> None:
 
 
 class EpochTables:
-    """Versioned state tables under ``root``, one version per committed epoch."""
+    """State tables under ``root`` to which each committed epoch adds rows.
+
+    Every ``WHOLE_EVERY`` epochs the table is folded and written whole, so that a
+    reader never needs more folders than that.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -64,14 +73,19 @@ class EpochTables:
         return commits.agg(F.max("epoch")).first()[0]
 
     def read(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
-        epoch = self.last_committed(before)
-        if epoch is None:
+        """The rows of all committed epochs since the table was last written whole."""
+        last = self.last_committed(before)
+        if last is None:
             return schemas.empty(self.spark, schema)
         # a committed epoch has all its tables: a missing one must fail, not read as empty
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/epoch={epoch}")
-
-    def write(self, name: str, epoch: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{name}/epoch={epoch}")
+        epochs = range(last - last % WHOLE_EVERY, last + 1)
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{name}/epoch={e}" for e in epochs))
+
+    def add(self, name: str, epoch: int, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> None:
+        """Write an epoch's rows. ``fold`` reduces a table's rows to those that still matter."""
+        if epoch % WHOLE_EVERY == 0:
+            rows = fold(self.read(name, rows.schema, before=epoch).unionByName(rows))
+        rows.write.mode("overwrite").parquet(f"{self.root}/{name}/epoch={epoch}")
 
     def commit(self, epoch: int) -> None:
         schemas.literal_rows(self.spark, [(epoch,)], _COMMITS).write.mode("append").parquet(

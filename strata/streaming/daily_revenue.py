@@ -2,11 +2,11 @@
 
 Documents can land up to months after the sale. Each order id counts once,
 with its accepted document of the largest ``doc_seq``; a later document
-replaces an earlier one's contribution, also on another day. Per epoch the
-job keeps two versioned tables: the contributing document per order and the
-daily totals. A micro-batch's winners are compared with the stored ones, and
-only changed orders move the totals: their old contribution is subtracted
-and the new one added. Totals are exact decimals.
+replaces an earlier one's contribution, also on another day. The job keeps two
+tables: the contributing documents and the changes of daily totals. A
+micro-batch's winners are compared with the stored ones of the same orders, and
+only changed orders add rows: their old contribution is subtracted and the new
+one added. Totals are exact decimals.
 """
 
 from __future__ import annotations
@@ -49,35 +49,38 @@ def contributions(classified: DataFrame) -> DataFrame:
         (F.col("quantity") * F.col("price")).cast(schemas.TOTAL).alias("gross"),
         (F.col("quantity") * F.col("price") - F.col("discount") + F.col("tax")).cast(schemas.TOTAL).alias("net"),
     )
+    return newest(shaped)
+
+
+def newest(orders: DataFrame) -> DataFrame:
+    """The row with the largest ``doc_seq`` per order id."""
     cols = [c for c in ORDER_STATE.fieldNames() if c != "order_id"]
-    return shaped.groupBy("order_id").agg(F.max_by(F.struct(*cols), F.col("doc_seq")).alias("w")).select(
+    return orders.groupBy("order_id").agg(F.max_by(F.struct(*cols), F.col("doc_seq")).alias("w")).select(
         "order_id", "w.*")
 
 
+def summed(changes: DataFrame) -> DataFrame:
+    """Changes of daily totals, added up per day and retailer."""
+    sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in DAILY.fields[2:]]
+    return changes.groupBy("sale_date", "retailer_id").agg(*sums)
+
+
 def apply_epoch(tables: EpochTables, batch: DataFrame, epoch: int) -> None:
-    """Fold one micro-batch into the order and daily tables as version ``epoch``."""
-    state = tables.read("orders", ORDER_STATE, before=epoch)
-    daily = tables.read("daily", DAILY, before=epoch)
+    """Add one micro-batch to the order and daily tables."""
     classified = classify_orders(document_rows(spread(batch), "stream", 0)).cache()
     new = contributions(classified)
-    old = state.select(*[F.col(c).alias(f"old_{c}") for c in ORDER_STATE.fieldNames()])
+    stored = tables.read("orders", ORDER_STATE, before=epoch).join(new.select("order_id"), "order_id", "left_semi")
+    old = newest(stored).select(*[F.col(c).alias(f"old_{c}") for c in ORDER_STATE.fieldNames()])
     joined = new.join(old, new.order_id == old.old_order_id, "left")
     changed = joined.where(F.col("old_doc_seq").isNull() | (F.col("doc_seq") > F.col("old_doc_seq"))).cache()
     try:
-        added = changed.select("sale_date", "retailer_id", F.lit(1).cast("long").alias("orders"),
-                               "units", "gross", "net")
+        amounts = ("units", "gross", "net")
+        added = changed.select("sale_date", "retailer_id", F.lit(1).alias("orders"), *amounts)
         removed = changed.where(F.col("old_doc_seq").isNotNull()).select(
             F.col("old_sale_date").alias("sale_date"), F.col("old_retailer_id").alias("retailer_id"),
-            F.lit(-1).cast("long").alias("orders"), (-F.col("old_units")).alias("units"),
-            (-F.col("old_gross")).cast(schemas.TOTAL).alias("gross"),
-            (-F.col("old_net")).cast(schemas.TOTAL).alias("net"))
-        totals = daily.unionByName(added).unionByName(removed).groupBy("sale_date", "retailer_id").agg(
-            F.sum("orders").cast("long").alias("orders"), F.sum("units").cast("long").alias("units"),
-            F.sum("gross").cast(schemas.TOTAL).alias("gross"), F.sum("net").cast(schemas.TOTAL).alias("net"),
-        ).where(F.col("orders") != 0)
-        kept = state.join(changed.select("order_id"), "order_id", "left_anti")
-        tables.write("orders", epoch, kept.unionByName(changed.select(*ORDER_STATE.fieldNames())))
-        tables.write("daily", epoch, totals)
+            F.lit(-1).alias("orders"), *[(-F.col(f"old_{c}")).alias(c) for c in amounts])
+        tables.add("orders", epoch, changed.select(*ORDER_STATE.fieldNames()), newest)
+        tables.add("daily", epoch, summed(added.unionByName(removed)), summed)
         tables.commit(epoch)
     finally:
         changed.unpersist()
@@ -86,7 +89,7 @@ def apply_epoch(tables: EpochTables, batch: DataFrame, epoch: int) -> None:
 
 def maintain_daily_revenue(spark: SparkSession, docs_path: str, work_dir: str,
                            files_per_trigger: int | None = None) -> EpochTables:
-    """Stream documents into the daily totals; returns the versioned tables."""
+    """Stream documents into the daily totals; returns the state tables."""
     tables = EpochTables(spark, f"{work_dir}/state")
     stream = read_stream(spark, docs_path, schemas.ORDER_DOCS, files_per_trigger)
     run_available(stream.writeStream.foreachBatch(lambda b, e: apply_epoch(tables, b, e))
@@ -95,4 +98,5 @@ def maintain_daily_revenue(spark: SparkSession, docs_path: str, work_dir: str,
 
 
 def daily_revenue(tables: EpochTables) -> DataFrame:
-    return tables.read("daily", DAILY)
+    """Orders, units and amounts per day and retailer, without days whose orders all moved away."""
+    return summed(tables.read("daily", DAILY)).where(F.col("orders") != 0)

@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 from strata import jobs, schemas
 from strata.plans.store import GoldVersion, WarehouseStore
 from strata.sources.landing import landing_upsert
+from strata.streaming import common
 from strata.streaming.daily_revenue import daily_revenue, maintain_daily_revenue
 from strata.streaming.landing_changes import current_landing, log_changes
 
@@ -19,7 +20,9 @@ def _split_by_landing(docs, target, parts):
     return f"{target}/p*"
 
 
-def test_daily_revenue_does_not_depend_on_micro_batches(spark, data_dir, tmp_path):
+def test_daily_revenue_does_not_depend_on_micro_batches(spark, data_dir, tmp_path, monkeypatch):
+    # epochs 0 and 2 write whole tables, 1 and 3 only what changed
+    monkeypatch.setattr(common, "WHOLE_EVERY", 2)
     folder = os.path.join(data_dir, "sf0.01")
     whole = sorted(tuple(r) for r in jobs.stream_daily_revenue(spark, folder).collect())
     pattern = _split_by_landing(jobs.order_docs(spark, folder), str(tmp_path / "docs"), 4)
