@@ -41,10 +41,16 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """Keep one row of each group of near duplicates, the one with the largest id.
+
+    Shared lines stay in the document with the largest id too, so the copy that
+    still has them is the one that is kept. Rows that repeat an id count one by one.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    kept = groups.groupBy("component_id").agg(F.max("doc_id").alias("key")).select("key")
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_earlier_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
