@@ -2,7 +2,7 @@
 
 A page's DOM tree is aligned with that of another page of its host by simple tree
 matching. Matched nodes with equal text are the host's template; text that varies,
-or has no match, fills its slots. The smallest element that holds nearly all of the
+or has no match, fills its slots. The smallest element that holds all of the
 varying prose is the page's content. Elements whose names say that they are
 something else, such as menus and adverts, never count.
 """
@@ -37,8 +37,6 @@ ASIDE_NAMES = re.compile(
     r"|comments?|respond|replies|disqus|cookies?|consent|notice|newsletter|subscribe|signup|login|popup|modal|share|sharing|social|related|widget)(?:$|[\s_-])",
     re.I,
 )
-#: An element is passed over for a child that holds this share of its varying text.
-MOST = 0.9
 
 
 class Element:
@@ -152,7 +150,7 @@ def match_trees(a: Region, b: Region) -> tuple[int, list[tuple[Region, Region]]]
 
 
 def content_element(page: Region, other: Region | None) -> Element:
-    """The smallest element that holds nearly all of the text that isn't template."""
+    """The smallest element that holds all of the text that isn't template."""
     constant = {id(x) for x, y in match_trees(page, other)[1] if x.text == y.text} if other else set()
 
     def varying(region: Region) -> int:
@@ -160,7 +158,7 @@ def content_element(page: Region, other: Region | None) -> Element:
 
     at = page
     while total := varying(at):
-        inner = [x for x in at.children if x.element and varying(x) >= MOST * total]
+        inner = [x for x in at.children if x.element and varying(x) == total]
         if not inner:
             break
         at = inner[0]

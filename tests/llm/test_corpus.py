@@ -246,6 +246,14 @@ def test_page_text(spark):
     assert main_text("<div>" * 300 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("length", [1, 400])
+def test_page_text_is_whole_at_any_length(length):
+    inner = "<ul>" + "<li>item {0}" * length + "</ul>"
+    items = ["item b"] * length
+    for form in ("<article><h1>{0}</h1><p>intro {0}</p>" + inner + "</article>", "<h1>{0}</h1><p>intro {0}</p><section>" + inner + "</section>"):
+        assert main_text(form.format("b"), form.format("a")).split("\n\n") == ["b", "intro b", *items]
+
+
 def test_suffix_automaton_accepts_just_the_parts():
     data = b"abcabxabcd"
     edges = suffix_automaton(data)
