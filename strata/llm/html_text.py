@@ -31,22 +31,29 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Elements that stand in a line of text; all others begin a block of their own.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never are part of the main text.
-ASIDE = frozenset("head nav footer aside form button select menu dialog object canvas audio video".split())
+ASIDE = frozenset("head nav footer aside button select menu dialog object canvas audio video".split())
+#: Names of elements that are not part of it either; "no-sidebar" and the like tell of the page, not of the element.
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|nav|navigation|navbar|menu|breadcrumbs?|footer|sidebar|complementary|contentinfo|search"
+    r"(?:^|\s|(?<!\bno)(?<!\bhas)(?<!\bwith)[_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|nav|navigation|navbar|menu|breadcrumbs?|footer|sidebar|complementary|contentinfo|search"
     r"|comments?|respond|replies|disqus|cookies?|consent|notice|newsletter|subscribe|signup|login|popup|modal|share|sharing|social|related|widget)(?:$|[\s_-])",
     re.I,
 )
+#: Elements that are the main text or hold it, whatever their names.
+MAIN = frozenset("html body main article".split())
+#: An element with this share of a page's text is no aside. If the page's heading is in it, half the text is enough.
+MOST = 0.9
 
 
 class Element:
     """An element with its children: elements and texts, in page order."""
 
-    __slots__ = ("children", "label", "tag")
+    __slots__ = ("aside", "children", "label", "tag")
 
     def __init__(self, tag: str, names: str = ""):
         self.tag = tag
-        self.label = f"{tag} {names}"
+        self.label = tag if tag in MAIN else f"{tag} {names}"
+        #: Whether it is left out if it holds little of the page's text.
+        self.aside = tag not in MAIN and (tag == "form" or bool(names and ASIDE_NAMES.search(names)))
         self.children: list[Element | str] = []
 
 
@@ -92,7 +99,7 @@ def _open(open_elements: list[Element], tag: str, told: str) -> None:
     names = " ".join(x.strip("\"'") for x in NAMES.findall(told)) if told else ""
     element = Element(tag, names)
     inside_article = any(x.tag == "article" for x in open_elements)
-    if open_elements[-1].label == "" or tag in ASIDE or (tag == "header" and not inside_article) or (names and ASIDE_NAMES.search(names)) or (told and HIDDEN.search(told)):
+    if open_elements[-1].label == "" or tag in ASIDE or (tag == "header" and not inside_article) or (told and HIDDEN.search(told)):
         # its texts are left out, and so are the elements in it
         element.label = ""
     else:
@@ -101,6 +108,51 @@ def _open(open_elements: list[Element], tag: str, told: str) -> None:
         open_elements.append(element)
 
 
+def own_texts(element: Element) -> Iterator[str]:
+    """The texts in an element, each with single spaces."""
+    for child in element.children:
+        if isinstance(child, str):
+            yield " ".join(child.split())
+        else:
+            yield from own_texts(child)
+
+
+def drop_asides(page: Element, known: frozenset[str] = frozenset()) -> Element:
+    """Take named asides and forms out of a page, except those that hold its main element or most of its text.
+
+    Texts in ``known``, those of other pages, don't count, unless the page has no others.
+    """
+    sizes: dict[int, tuple[int, bool, bool]] = {}
+
+    def measure(node: Element) -> tuple[int, bool, bool]:
+        size, main, heading = 0, node.tag == "main", node.tag == "h1"
+        for child in node.children:
+            if isinstance(child, str):
+                text = " ".join(child.split())
+                size += 0 if text in known else len(text)
+            else:
+                inner = measure(child)
+                size, main, heading = size + inner[0], main or inner[1], heading or inner[2]
+        sizes[id(node)] = size, main, heading
+        return sizes[id(node)]
+
+    def stays(node: Element) -> bool:
+        size, main, heading = sizes[id(node)]
+        return not node.aside or main or size > (0.5 if heading else MOST) * total
+
+    def prune(node: Element) -> None:
+        node.children = [x for x in node.children if isinstance(x, str) or stays(x)]
+        for child in node.children:
+            if isinstance(child, Element):
+                prune(child)
+
+    total = measure(page)[0]
+    if known and not total:
+        return drop_asides(page)
+    prune(page)
+    return page
+
+
 def words_of(node: Element | str) -> str:
     return " ".join((node if isinstance(node, str) else " ".join(map(words_of, node.children))).split())
 
@@ -193,14 +245,16 @@ def blocks(element: Element) -> list[str]:
 
 
 @lru_cache(maxsize=64)
-def _template(html: str) -> Region:
-    return regions(parse(html))
+def _template(html: str) -> tuple[Region, frozenset[str]]:
+    page = parse(html)
+    texts = frozenset(own_texts(page))
+    return regions(drop_asides(page)), texts
 
 
 def main_text(html: str, other: str | None = None) -> str:
     """A page's main text, given another page of its host. Blocks are two line feeds apart."""
-    page = parse(html)
-    return "\n\n".join(blocks(content_element(regions(page), _template(other) if other else None)))
+    template, known = _template(other) if other else (None, frozenset())
+    return "\n\n".join(blocks(content_element(regions(drop_asides(parse(html), known)), template)))
 
 
 def with_host_page(pages: DataFrame, copies: int = 16) -> DataFrame:

@@ -254,6 +254,15 @@ def test_page_text_is_whole_at_any_length(length):
         assert main_text(form.format("b"), form.format("a")).split("\n\n") == ["b", "intro b", *items]
 
 
+@pytest.mark.parametrize("around", [
+    '<body class="single right-sidebar">{}</body>', '<div id="content" class="no-sidebar">{}</div>', '<body class="comments-open">{}</body>',
+    "<form action=/>{}</form>", '<article class="social widget">{}</article>', '<div class="search"><main>{}</main></div>',
+])
+def test_page_text_in_elements_named_like_asides(around):
+    page = around.format('<h1>{0}</h1><p>Text of {0}.</p><div class="sidebar">Old {0}</div><form>Mail</form>')
+    assert main_text(page.format("b"), page.format("a")) == main_text(page.format("b")) == "b\n\nText of b."
+
+
 def test_suffix_automaton_accepts_just_the_parts():
     data = b"abcabxabcd"
     edges = suffix_automaton(data)
