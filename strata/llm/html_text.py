@@ -1,10 +1,10 @@
 """Extract the main text of web pages by inducing wrappers from pages of the same host.
 
-A page's DOM tree is aligned with that of another page of its host by simple tree
-matching. Matched nodes with equal text are the host's template; text that varies,
-or has no match, fills its slots. The smallest element that holds all of the
-varying prose is the page's content. Elements whose names say that they are
-something else, such as menus and adverts, never count.
+A page's DOM tree is aligned with those of other pages of its host by simple tree
+matching. Matched nodes with equal text in all of them are the host's template; text
+that varies, or has no match, fills its slots and is the page's content. Elements
+whose names say that they are something else, such as menus and adverts, don't
+count, unless most of the page's own text is in them.
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ ASIDE_NAMES = re.compile(
 )
 #: Elements that are the main text or hold it, whatever their names.
 MAIN = frozenset("html body main article".split())
+#: An article of which less than this share varies is a copy of another page's, not template.
+COPIED = 0.1
 #: An element with this share of a page's text is no aside. If the page's heading is in it, half the text is enough.
 MOST = 0.9
 
@@ -160,10 +162,10 @@ def words_of(node: Element | str) -> str:
 class Region:
     """A node for alignment: neighbours of one kind without elements in them are one region."""
 
-    __slots__ = ("children", "element", "label", "text")
+    __slots__ = ("children", "label", "nodes", "text")
 
-    def __init__(self, label: str, text: str, element: Element | None, children: list[Region]):
-        self.label, self.text, self.element, self.children = label, text, element, children
+    def __init__(self, label: str, text: str, nodes: list[Element | str], children: list[Region]):
+        self.label, self.text, self.nodes, self.children = label, text, nodes, children
 
 
 def regions(element: Element) -> Region:
@@ -173,10 +175,10 @@ def regions(element: Element) -> Region:
         alike = list(alike)
         if not label or not any(isinstance(y, Element) and y.tag not in INLINE for x in alike for y in x.children):
             if text := " ".join(filter(None, map(words_of, alike))):
-                children.append(Region(label, text, None, []))
+                children.append(Region(label, text, alike, []))
         else:
             children += map(regions, alike)
-    return Region(element.label, "", element, children)
+    return Region(element.label, "", [], children)
 
 
 def match_trees(a: Region, b: Region) -> tuple[int, list[tuple[Region, Region]]]:
@@ -201,37 +203,43 @@ def match_trees(a: Region, b: Region) -> tuple[int, list[tuple[Region, Region]]]
     return best[-1][-1][0] + 1, pairs if a.children or b.children else [(a, b)]
 
 
-def content_element(page: Region, other: Region | None) -> Element:
-    """The smallest element that holds all of the text that isn't template."""
-    constant = {id(x) for x, y in match_trees(page, other)[1] if x.text == y.text} if other else set()
+def leaves(region: Region, inside: bool = False) -> Iterator[tuple[Region, bool]]:
+    """The regions with texts, in page order, and whether each is in a main or article element."""
+    inside = inside or region.label in ("main", "article")
+    if region.text:
+        yield region, inside
+    for child in region.children:
+        yield from leaves(child, inside)
 
-    def varying(region: Region) -> int:
-        return 0 if id(region) in constant else len(region.text) + sum(map(varying, region.children))
 
-    at = page
-    while total := varying(at):
-        inner = [x for x in at.children if x.element and varying(x) == total]
-        if not inner:
-            break
-        at = inner[0]
-    return at.element
+def content(page: Region, others: list[Region]) -> list[Region]:
+    """The regions of a page that aren't template, which is what all other pages have too.
+
+    An article that is a copy of another page's is no template and stays whole.
+    """
+    found = list(leaves(page))
+    constant = set.intersection(*({id(x) for x, y in match_trees(page, other)[1] if x.text == y.text} for other in others)) if others else set()
+    article = [x for x, inside in found if inside] or [x for x, _ in found]
+    if sum(len(x.text) for x in article if id(x) not in constant) < COPIED * sum(len(x.text) for x in article):
+        constant -= set(map(id, article))
+    return [x for x, _ in found if id(x) not in constant]
 
 
-def blocks(element: Element) -> list[str]:
-    """The texts of an element's blocks, each with single spaces."""
+def blocks(nodes: list[Element | str]) -> list[str]:
+    """The texts of the blocks in neighbouring nodes, each with single spaces."""
     out, line = [], []
 
-    def walk(node: Element) -> None:
-        for child in node.children:
+    def walk(nodes: list[Element | str]) -> None:
+        for child in nodes:
             if isinstance(child, str):
                 line.append(child)
             elif child.tag in INLINE:
                 if child.tag == "br":
                     line.append(" ")
-                walk(child)
+                walk(child.children)
             else:
                 cut()
-                walk(child)
+                walk(child.children)
                 cut()
 
     def cut() -> None:
@@ -239,7 +247,7 @@ def blocks(element: Element) -> list[str]:
             out.append(text)
         line.clear()
 
-    walk(element)
+    walk(nodes)
     cut()
     return out
 
@@ -251,14 +259,16 @@ def _template(html: str) -> tuple[Region, frozenset[str]]:
     return regions(drop_asides(page)), texts
 
 
-def main_text(html: str, other: str | None = None) -> str:
-    """A page's main text, given another page of its host. Blocks are two line feeds apart."""
-    template, known = _template(other) if other else (None, frozenset())
-    return "\n\n".join(blocks(content_element(regions(drop_asides(parse(html), known)), template)))
+def main_text(html: str, *others: str | None) -> str:
+    """A page's main text, given other pages of its host. Blocks are two line feeds apart."""
+    templates = [_template(other) for other in others if other]
+    known = frozenset.intersection(*(texts for _, texts in templates)) if templates else frozenset()
+    page = regions(drop_asides(parse(html), known))
+    return "\n\n".join(text for region in content(page, [x for x, _ in templates]) for text in blocks(region.nodes))
 
 
 def with_host_page(pages: DataFrame, copies: int = 16) -> DataFrame:
-    """``row``, ``html`` and ``other``: for each page the first page of its host, or the last one for the first.
+    """``row``, ``html``, ``first`` and ``last``: for each page the first and last page of its host, null for itself.
 
     Each host's two pages are copied to ``copies`` groups, so that the pages of a
     large host are spread over as many tasks.
@@ -269,11 +279,12 @@ def with_host_page(pages: DataFrame, copies: int = 16) -> DataFrame:
     page = F.struct("page_id", "html")
     samples = rows.where("host <> '' and page_id is not null").groupBy("host").agg(F.min(page).alias("first"), F.max(page).alias("last"))
     samples = samples.where("first.page_id < last.page_id").select(
-        "host", F.col("first.page_id").alias("first"), F.col("first.html").alias("first_html"), F.col("last.html").alias("last_html"),
+        "host", F.col("first.page_id").alias("first"), F.col("first.html").alias("first_html"), F.col("last.page_id").alias("last"), F.col("last.html").alias("last_html"),
         F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"),
     )
     joined = rows.withColumn("copy", F.pmod(F.xxhash64("page_id"), F.lit(copies)).cast("int")).join(samples, ["host", "copy"], "left")
-    return joined.select("row", "html", F.when(F.col("page_id") == F.col("first"), F.col("last_html")).otherwise(F.col("first_html")).alias("other"))
+    ends = (F.when(F.col("page_id") != F.col(end), F.col(f"{end}_html")).alias(end) for end in ("first", "last"))
+    return joined.select("row", "html", *ends)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -290,7 +301,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(html or "", other) for html, other in zip(batch.column("html").to_pylist(), batch.column("other").to_pylist(), strict=True)]
+            texts = [main_text(html or "", *ends) for html, *ends in zip(*(batch.column(x).to_pylist() for x in ("html", "first", "last")), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
     rows = with_host_page(pages)

@@ -263,6 +263,16 @@ def test_page_text_in_elements_named_like_asides(around):
     assert main_text(page.format("b"), page.format("a")) == main_text(page.format("b")) == "b\n\nText of b."
 
 
+def test_page_text_without_template():
+    page = "<body><h1>{0}</h1><p>Text of {0}.</p><div>Call us today for an offer</div></body>"
+    a, b, c = map(page.format, "abc")
+    assert main_text(b, a) == main_text(b, a, c) == "b\n\nText of b."
+    # an article that another page has too is no template
+    assert main_text(b, b, c) == "b\n\nText of b."
+    copied = "<div>Seen {} times</div><main><h1>b</h1><p>Text of b.</p></main>"
+    assert main_text(copied.format(5), copied.format(7)) == "Seen 5 times\n\nb\n\nText of b."
+
+
 def test_suffix_automaton_accepts_just_the_parts():
     data = b"abcabxabcd"
     edges = suffix_automaton(data)
