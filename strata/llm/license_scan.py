@@ -7,8 +7,10 @@ a banded alignment of words settles each one.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
@@ -31,10 +33,14 @@ TEMPLATES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
 }
+#: Phrases without which a passage is no notice of a template; "|" stands between equivalent ones.
+REQUIRED: dict[str, tuple[str, ...]] = {}
 #: Words in a fingerprinted run, and runs of which the lowest hash is kept. Any shared passage of RUN + KEEP_ONE_OF - 1 words shares a fingerprint.
 RUN, KEEP_ONE_OF = 3, 2
 #: Words by which an alignment may shift against the place that its fingerprint suggests.
 BAND = 12
+#: Words after a passage that may belong to a phrase which its template requires.
+AFTER = 2
 
 
 class Match(NamedTuple):
@@ -82,11 +88,24 @@ def align(template: np.ndarray, text: np.ndarray, shift: int) -> tuple[int, int,
     return best[0], best[2], at + 1
 
 
+def _words(text: str) -> np.ndarray:
+    return find_words(pa.array([text]), FOLDED).hash
+
+
+def _holds(data: bytes, part: bytes) -> bool:
+    """Whether 64-bit words hold others in a row."""
+    at = data.find(part)
+    while at % 8 and at > 0:
+        at = data.find(part, at + 1)
+    return at >= 0
+
+
 class TemplateIndex:
     """Templates by their winnowed fingerprints."""
 
-    def __init__(self, templates: dict[str, str]):
-        self.words = {name: find_words(pa.array([text]), FOLDED).hash for name, text in templates.items()}
+    def __init__(self, templates: dict[str, str], required: dict[str, tuple[str, ...]]):
+        self.words = {name: _words(text) for name, text in templates.items()}
+        self.required = {name: [[_words(x).tobytes() for x in phrase.split("|")] for phrase in required.get(name, ())] for name in templates}
         self.places: dict[int, list[tuple[str, int]]] = defaultdict(list)
         for name, words in self.words.items():
             runs = run_hashes(words, RUN)
@@ -95,28 +114,69 @@ class TemplateIndex:
                 self.places[run].append((name, at))
         self.known = np.array(sorted(self.places), np.uint64)
 
+    def tells(self, name: str, words: np.ndarray) -> bool:
+        """Whether words hold all phrases that a template requires."""
+        data = words.tobytes()
+        return all(any(_holds(data, x) for x in phrase) for phrase in self.required[name])
+
+    def match(self, name: str, words: np.ndarray, shift: int, least: float) -> Match | None:
+        """The passage that holds at least a share of a template near a place, if there is one."""
+        template = self.words[name]
+        low, high = max(0, shift - BAND), min(len(words), shift + len(template) + BAND)
+        if high - low < least * len(template) or not self.tells(name, words[low : high + AFTER]):
+            return None
+        if shift >= 0 and np.array_equal(words[shift : shift + len(template)], template):
+            matched, start, end = len(template), shift, shift + len(template)
+        else:
+            # no alignment has more words than have an equal one within the band
+            near = np.zeros(len(template), bool)
+            for by in range(shift - BAND, shift + BAND + 1):
+                a, b = max(0, -by), min(len(template), len(words) - by)
+                if a < b:
+                    near[a:b] |= template[a:b] == words[a + by : b + by]
+            if near.sum() < least * len(template):
+                return None
+            matched, start, end = align(template, words, shift)
+        return Match(name, start, end, matched) if matched >= least * len(template) and self.tells(name, words[start : end + AFTER]) else None
+
     def matches(self, words: np.ndarray, found: np.ndarray, least: float) -> list[Match]:
-        """Passages of a text that hold at least a share of a template, given its places of known fingerprints."""
-        runs, shifts = run_hashes(words, RUN), defaultdict(list)
+        """Passages of a text that hold at least a share of a template, given its places of known fingerprints.
+
+        The passage with the most words of a template comes first. What is left
+        of the text on both sides of it is aligned anew, so equal notices in a row
+        are all found, and no two passages overlap.
+        """
+        runs, hits = run_hashes(words, RUN), defaultdict(list)
         for at in found.tolist():
             for name, place in self.places[int(runs[at])]:
-                shifts[name].append(at - place)
-        out = []
-        for name, found_shifts in shifts.items():
-            template, last = self.words[name], None
-            for shift in sorted(found_shifts):
-                if last is not None and shift <= last + BAND // 2:
-                    continue
-                last = shift
-                matched, start, end = align(template, words, shift)
-                if matched >= least * len(template):
-                    out.append(Match(name, start, end, matched))
-        # of templates that cover each other, the one with the most words of the text stays
-        kept: list[Match] = []
-        for match in sorted(set(out), key=lambda m: (-m.matched, m.start - m.end, m.start, -m.matched / len(self.words[m.template]), m.template)):
-            if all(match.end <= x.start or match.start >= x.end for x in kept):
-                kept.append(match)
-        return sorted(kept, key=lambda m: m.start)
+                hits[name, at - place].append(at)
+        # an entry without a match yet stands where its best possible one would
+        ahead = [((-len(self.words[name]), 0, -len(places), shift, 0.0, name), shift, places, None) for (name, shift), places in hits.items()]
+        heapify(ahead)
+        # passages found so far, by place, between two empty ones at the text's ends
+        starts, ends, out = [len(words)], [0], []
+        while ahead:
+            (*_, name), shift, places, match = heappop(ahead)
+            free = defaultdict(list)
+            for at in places:
+                i = bisect_right(ends, at) - 1
+                if at + RUN <= starts[i]:
+                    free[ends[i], starts[i]].append(at)
+            if match and (match.start >= ends[i := bisect_right(ends, match.start) - 1] and match.end <= starts[i]):
+                out.append(match)
+                # the free stretch around the passage becomes two
+                starts.insert(i, match.start)
+                ends.insert(i + 1, match.end)
+                continue
+            for (a, b), inside in free.items():
+                new = self.match(name, words[a:b], shift - a, least)
+                if new:
+                    new = new._replace(start=new.start + a, end=new.end + a)
+                    # nothing can beat an unbroken copy, so what else starts in it need not be aligned
+                    unbroken = new.end - new.start == new.matched == len(self.words[name])
+                    rank = (-new.matched, -1 if unbroken else 1, new.start - new.end, new.start, -new.matched / len(self.words[name]), name)
+                    heappush(ahead, (rank, shift, inside, new))
+        return sorted(out, key=lambda m: m.start)
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, least: float = 0.8) -> DataFrame:
@@ -130,10 +190,10 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, leas
     are scanned one by one. An empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text")
-    shared = docs.sparkSession.sparkContext.broadcast(templates or TEMPLATES)
+    shared = docs.sparkSession.sparkContext.broadcast((templates, {}) if templates else (TEMPLATES, REQUIRED))
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = TemplateIndex(shared.value)
+        index = TemplateIndex(*shared.value)
         for batch in batches:
             for part in portions(batch, "text"):
                 words = find_words(part.column("text"), FOLDED)

@@ -5,6 +5,7 @@ from collections import defaultdict
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,13 +16,14 @@ from strata.llm.bpe import byte_pairs, default_vocabulary, encode_texts
 from strata.llm.components import connected_components
 from strata.llm.html_text import extract_text, main_text
 from strata.llm.language_id import identify_languages, language_samples, suffix_automaton
-from strata.llm.license_scan import TEMPLATES, scan_licenses
+from strata.llm.license_scan import REQUIRED, TEMPLATES, TemplateIndex, scan_licenses, winnow
 from strata.llm.line_dedup import drop_shared_lines
 from strata.llm.packing import pack_documents, packing_plan
 from strata.llm.simhash import BkTree, near_duplicates
 from strata.llm.spot_signatures import compare_with_edits
 from strata.llm.substring_dedup import drop_repeated_passages
 from strata.llm.token_ids import token_ids
+from strata.llm.words import FOLDED, find_words
 from strata.session import shared_dir
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -231,6 +233,16 @@ def test_license_notices(spark, nothing):
     assert scan_licenses(nothing).count() == 0
 
 
+def found_licenses(text):
+    index, words = TemplateIndex(TEMPLATES, REQUIRED), find_words(pa.array([text]), FOLDED).hash
+    return [m.template for m in index.matches(words, winnow(words), 0.8)]
+
+
+@pytest.mark.parametrize("name", ["MIT", "Apache-2.0", "CC-BY-4.0"])
+def test_equal_notices_in_a_row(name):
+    assert found_licenses("\n".join([TEMPLATES[name]] * 7)) == [name] * 7
+
+
 PAGE = """<!doctype html><html><head><title>T</title><style>p{{}}</style></head><body><header>Site</header><nav><a href=/>Home</a></nav>
 <div class="x1">Call us today for an offer</div><div class="cookie-notice">We use cookies</div><form><p>Mail</p></form>
 <div id=main><h1>{0} &amp; more</h1><p>First <b>bold</b>
