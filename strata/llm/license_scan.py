@@ -18,23 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.license_texts import REQUIRED, TEMPLATES
 from strata.llm.words import FOLDED, find_words, portions, run_hashes
 
-#: The wording of common notices.
-TEMPLATES = {
-    "MIT": "Released under the MIT License.",
-    "MIT-text": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:""",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-text": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-}
-#: Phrases without which a passage is no notice of a template; "|" stands between equivalent ones.
-REQUIRED: dict[str, tuple[str, ...]] = {}
 #: Words in a fingerprinted run, and runs of which the lowest hash is kept. Any shared passage of RUN + KEEP_ONE_OF - 1 words shares a fingerprint.
 RUN, KEEP_ONE_OF = 3, 2
 #: Words by which an alignment may shift against the place that its fingerprint suggests.

@@ -16,7 +16,8 @@ from strata.llm.bpe import byte_pairs, default_vocabulary, encode_texts
 from strata.llm.components import connected_components
 from strata.llm.html_text import extract_text, main_text
 from strata.llm.language_id import identify_languages, language_samples, suffix_automaton
-from strata.llm.license_scan import REQUIRED, TEMPLATES, TemplateIndex, scan_licenses, winnow
+from strata.llm.license_scan import TemplateIndex, scan_licenses, winnow
+from strata.llm.license_texts import REQUIRED, TEMPLATES
 from strata.llm.line_dedup import drop_shared_lines
 from strata.llm.packing import pack_documents, packing_plan
 from strata.llm.simhash import BkTree, near_duplicates
@@ -238,6 +239,20 @@ def found_licenses(text):
     return [m.template for m in index.matches(words, winnow(words), 0.8)]
 
 
+def test_related_licenses_are_told_apart():
+    gpl = TEMPLATES["GPL-text"]
+    for told, name in {"Affero": "AGPL-3.0-text", "Lesser": "LGPL-3.0-text"}.items():
+        assert found_licenses(gpl.replace("GNU General", f"GNU {told} General")) == [name]
+    assert found_licenses(gpl.replace("version 3", "version 2")) == ["GPL-2.0-text"]
+    assert found_licenses("Licensed under CC BY 3.0.") == ["CC-BY-3.0"]
+    assert found_licenses("Licensed under CC BY-ND 4.0.") == ["CC-BY-ND-4.0"]
+    assert found_licenses("Licensed under CC BY 9.0.") == []
+
+
+def test_every_license_template_finds_itself():
+    assert {name: found_licenses(f"Some words. {text} More words.") for name, text in TEMPLATES.items()} == {name: [name] for name in TEMPLATES}
+
+
 @pytest.mark.parametrize("name", ["MIT", "Apache-2.0", "CC-BY-4.0"])
 def test_equal_notices_in_a_row(name):
     assert found_licenses("\n".join([TEMPLATES[name]] * 7)) == [name] * 7
