@@ -2,9 +2,8 @@
 
 Each common word of a text anchors a signature: the word and the chain of content
 words after it. Text around the prose, such as menus and tables, has few common
-words and leaves few traces. A fingerprint holds the signatures with the lowest
-hashes and the number of all, so it stays small for long texts; up to ``KEPT``
-signatures, comparisons are exact.
+words and leaves few traces. A fingerprint holds all signatures of a text, so
+comparisons are exact at any length.
 """
 
 from __future__ import annotations
@@ -29,14 +28,13 @@ con de del el en es esta la las lo los no para pero por que se su un una y
 #: Where texts have other words than these, one in so many words serves as an anchor too, chosen by its hash.
 RARE_ANCHORS = 8
 CHAIN = 2
-KEPT = 256
 NOTHING = np.zeros(0, np.uint32)
 
 ANCHORS = np.unique(find_words(pa.array([COMMON_WORDS]), FOLDED).hash)
 
 
-def signatures(texts: pa.Array) -> list[tuple[int, np.ndarray]]:
-    """For each text the number of its signatures, and the lowest of their hashes in order.
+def signatures(texts: pa.Array) -> list[np.ndarray]:
+    """For each text the hashes of its signatures, in order.
 
     A text with words but no chain has one signature, made of all its words; a
     text without words has none.
@@ -61,32 +59,19 @@ def signatures(texts: pa.Array) -> list[tuple[int, np.ndarray]]:
         found = np.unique(made[a:b])
         if not len(found) and first < last:
             found = (mix(np.bitwise_xor.reduce(words.hash[first:last]) + np.arange(1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
-        out.append((len(found), found[:KEPT]))
+        out.append(found)
     return out
 
 
-def written(signature: tuple[int, np.ndarray]) -> str:
-    """A fingerprint as text: the number of signatures, then each kept one in hexadecimal digits."""
-    return f"{signature[0]}:{signature[1].astype('>u4').tobytes().hex()}"
+def written(signature: np.ndarray) -> str:
+    """A fingerprint as text: the number of signatures, then each in hexadecimal digits."""
+    return f"{len(signature)}:{signature.astype('>u4').tobytes().hex()}"
 
 
-def likeness(one: tuple[int, np.ndarray], other: tuple[int, np.ndarray], least: float = 0.05) -> float:
-    """The Jaccard similarity of two sets of signatures; 0 where it can't reach ``least``.
-
-    Sets belong to classes of length, each ``1 / least`` times as long as the last.
-    Only sets of the same or neighbouring classes can be similar enough, and of
-    those only sets whose lengths alone allow it. Two empty sets are alike.
-    """
-    (short, a), (long, b) = sorted((one, other), key=lambda x: x[0])
-    if not long:
-        return 1.0
-    if not short or int(np.log(long) / -np.log(least)) - int(np.log(short) / -np.log(least)) > 1 or short < least * long:
-        return 0.0
-    # what lies above the last kept signature of a longer set isn't known
-    known = min([x[-1] for n, x in (one, other) if n > KEPT], default=np.uint32(0xFFFFFFFF))
-    a, b = a[: np.searchsorted(a, known, "right")], b[: np.searchsorted(b, known, "right")]
-    shared = len(np.intersect1d(a, b, assume_unique=True))
-    return shared / max(1, len(a) + len(b) - shared)
+def likeness(one: np.ndarray, other: np.ndarray) -> float:
+    """The Jaccard similarity of two sets of signatures. Two empty sets are alike."""
+    shared = len(np.intersect1d(one, other, assume_unique=True))
+    return shared / (len(one) + len(other) - shared) if len(one) or len(other) else 1.0
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:

@@ -210,6 +210,21 @@ def test_fingerprints_and_edits(docs, nothing, texts):
     assert compare_with_edits(nothing).count() == 0
 
 
+def test_fingerprints_of_long_texts_are_whole(spark):
+    pick = random.Random(9)
+    first, second = (" the ".join(pick.choices(WORDS, k=5000)) for _ in range(2))
+    rows = [(1, first), (2, first + " the " + second), (3, "the w1 w2 " + second)]
+    found = compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    sets = []
+    for r in found:
+        count, digits = r.fingerprint.split(":")
+        sets.append({digits[i : i + 8] for i in range(0, len(digits), 8)})
+        assert len(sets[-1]) == int(count) > 1000
+    for r, one, other in zip(found, sets, sets[1:] + sets[:1], strict=True):
+        assert r.near_next == len(one & other) / len(one | other) > 0
+    assert 0 < found[2].near_next < 0.05
+
+
 def test_nearest_codes(spark):
     rows = np.random.default_rng(4).normal(size=(300, 32)).round(3)
     rows[50:70] = rows[49]
