@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.binary_search import nearest_codes, sign_codes
 from strata.llm.bpe import default_vocabulary, encode_texts
+from strata.llm.centroids import cluster_vectors
 from strata.llm.html_text import extract_text
 from strata.llm.language_id import identify_languages, language_samples
 from strata.llm.license_scan import scan_licenses
@@ -15,6 +16,7 @@ from strata.llm.packing import pack_documents
 from strata.llm.simhash import near_duplicates
 from strata.llm.spot_signatures import compare_with_edits
 from strata.llm.substring_dedup import drop_repeated_passages
+from strata.llm.vector_codes import compress_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -87,3 +89,16 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without lines that three or more documents share."""
     out = drop_shared_lines(_table(spark, folder, "documents", "doc_id", "text"))
     return out.select("row.doc_id", "n_lines", "n_dropped", _sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte codes of all embeddings, and how far they are from what they stand for."""
+    out = compress_vectors(_table(spark, folder, "embeddings", "vec_id", "embedding", "label"))
+    return out.select("row.vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings in eight clusters around centroids."""
+    out = cluster_vectors(_table(spark, folder, "embeddings", "vec_id", "embedding"))
+    centroid = F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",")
+    return out.select("row.vec_id", "cluster", "distance", "cluster_inertia", "inertia", _sha256(centroid).alias("centroid_sha256"))
