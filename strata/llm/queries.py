@@ -13,6 +13,7 @@ from strata.llm.language_id import identify_languages, language_samples
 from strata.llm.license_scan import scan_licenses
 from strata.llm.line_dedup import drop_shared_lines
 from strata.llm.packing import pack_documents
+from strata.llm.personal_data import KINDS, find_personal_data, fit_tagger, labelled_windows
 from strata.llm.simhash import near_duplicates
 from strata.llm.spot_signatures import compare_with_edits
 from strata.llm.substring_dedup import drop_repeated_passages
@@ -102,3 +103,13 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     out = cluster_vectors(_table(spark, folder, "embeddings", "vec_id", "embedding"))
     centroid = F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",")
     return out.select("row.vec_id", "cluster", "distance", "cluster_inertia", "inertia", _sha256(centroid).alias("centroid_sha256"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts of what the patterns find, and all spans."""
+    docs = _table(spark, folder, "documents", "doc_id", "text")
+    out = find_personal_data(docs, fit_tagger(labelled_windows(docs)))
+    sure = F.filter("spans", lambda s: s.by_pattern)
+    count = lambda kind: F.size(F.filter(sure, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    return out.select("row.doc_id", *map(count, KINDS), _sha256(written(sure)).alias("base_sha256"), written(F.col("spans")).alias("spans"))
