@@ -4,8 +4,8 @@ A batch's accepted Silver rows are reduced to one row per member before any
 join: the latest attributes by load order (``max_by`` over a struct, so a
 later NULL replaces an earlier value) and the member's first position. The
 reduction is a partial aggregate, so a hot member such as a walk-in customer
-is combined before the shuffle. The reduced batch is then merged with the
-stored dimension by its natural key.
+is combined before the shuffle. The reduced batch is then joined with the
+stored dimension by its natural key, and only new and changed members result.
 
 New members get ``key_base + 1 + (first_seq - seq_floor)``: unique, above
 every stored key, and increasing with the position of the member's first
@@ -72,67 +72,38 @@ def max_keys(tables: dict[str, DataFrame]) -> dict[str, int]:
 
 
 def batch_members(rows: DataFrame, spec: DimensionSpec, seq_col: str = "first_doc_seq") -> DataFrame:
-    """One row per member in a batch: its first position and its latest attributes."""
+    """One row per member in a batch: its first position, its latest attributes and the id of their row."""
     aggs = [F.min(seq_col).alias("first_seq")]
     if spec.attributes:
-        latest = F.struct(*[F.col(src).alias(dst) for dst, src in spec.attributes.items()])
+        latest = F.struct(*[F.col(src).alias(dst) for dst, src in spec.attributes.items()], F.col("silver_id").alias(schemas.POSITION))
         aggs.append(F.max_by(latest, F.col(seq_col)).alias("latest"))
     return rows.groupBy(*spec.natural).agg(*aggs)
 
 
-def merge_dimension(stored: DataFrame, rows: DataFrame, spec: DimensionSpec, key_base: int,
-                    seq_floor: int, seq_col: str = "first_doc_seq", broadcast_batch: bool = False) -> DataFrame:
-    """Merge a batch into a stored dimension; adds an ``is_new`` flag column.
+def changed_members(stored: DataFrame, rows: DataFrame, spec: DimensionSpec, key_base: int, seq_floor: int,
+                    seq_col: str = "first_doc_seq", broadcast_batch: bool = False) -> DataFrame:
+    """A dimension's members that a batch adds or changes; adds an ``is_new`` flag column.
 
-    Type-1 dimensions take every attribute of a batch member from its latest
-    row, NULLs included; members absent from the batch keep their values.
-    Insert-only dimensions add unseen members and change nothing else. Stored
-    members keep their keys and no member is deleted.
+    Type-1 dimensions take every attribute of a batch member from its latest row,
+    NULLs included, unless a row with a higher id was loaded before. Insert-only
+    dimensions add unseen members and change nothing else. Stored members keep their keys.
 
-    With ``broadcast_batch`` (for a batch whose size the caller has checked)
-    the reduced batch is broadcast: the stored dimension is read once and
-    joined map-side, with no shuffle of the stored rows. Otherwise both sides
-    are shuffled on the natural key.
+    With ``broadcast_batch`` (for a batch whose size the caller has checked) the
+    reduced batch is broadcast: the stored dimension is only scanned. Otherwise both
+    sides are shuffled on the natural key.
     """
-    members = batch_members(rows, spec, seq_col)
-    natural = list(spec.natural)
+    members, natural = batch_members(rows, spec, seq_col), list(spec.natural)
+    attributes = [*spec.attributes, schemas.POSITION] if spec.attributes else []
+    known = stored.join((F.broadcast(members) if broadcast_batch else members), natural)
     new_key = F.lit(key_base + 1 - seq_floor).cast("long") + F.col("first_seq")
-    schema = schemas.GOLD_TABLES[spec.table]
-    stored_cols = [c.name for c in schema.fields]
-    if broadcast_batch:
-        members = F.broadcast(members)
-        matched = stored.join(members, natural, "left")
-        found = matched.where(F.col("first_seq").isNotNull()).select(*natural)
-        new = members.join(found, natural, "left_anti")
-        if spec.attributes:
-            in_batch = F.col("first_seq").isNotNull()
-            kept = matched.select(
-                F.col(spec.key), *natural,
-                *[F.when(in_batch, F.col(f"latest.{dst}")).otherwise(F.col(dst)).alias(dst) for dst in spec.attributes],
-                F.lit(False).alias("is_new"))
-            added = new.select(new_key.alias(spec.key), *natural,
-                               *[F.col(f"latest.{dst}").alias(dst) for dst in spec.attributes],
-                               F.lit(True).alias("is_new"))
-        else:
-            kept = stored.select(*stored_cols, F.lit(False).alias("is_new"))
-            added = new.select(new_key.alias(spec.key), *natural, F.lit(True).alias("is_new"))
-        typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-        return kept.unionByName(added).select(*typed, "is_new")
-    if not spec.attributes:
-        new = members.join(stored.select(*natural), natural, "left_anti")
-        added = new.select(new_key.alias(spec.key), *natural, F.lit(True).alias("is_new"))
-        kept = stored.select(*stored_cols, F.lit(False).alias("is_new"))
-        return kept.unionByName(added)
-    merged = stored.withColumn("_stored", F.lit(True)).join(members, natural, "full_outer")
-    in_batch = F.col("first_seq").isNotNull()
-    is_new = F.col("_stored").isNull()
-    cols = [F.when(is_new, new_key).otherwise(F.col(spec.key)).alias(spec.key)]
-    cols += [F.col(c) for c in spec.natural]
-    for dst in spec.attributes:
-        cols.append(F.when(in_batch, F.col(f"latest.{dst}")).otherwise(F.col(dst)).alias(dst))
-    cols.append(is_new.alias("is_new"))
-    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    return merged.select(*cols).select(*typed, "is_new")
+    latest = [F.col(f"latest.{c}").alias(c) for c in attributes]
+    changed = members.join(known.select(*natural), natural, "left_anti").select(
+        new_key.alias(spec.key), *natural, *latest, F.lit(True).alias("is_new"))
+    if attributes:
+        in_order = F.coalesce(F.col(schemas.POSITION) <= F.col(f"latest.{schemas.POSITION}"), F.lit(True))
+        changed = changed.unionByName(known.where(in_order).select(spec.key, *natural, *latest, F.lit(False).alias("is_new")))
+    schema = schemas.STORED_TABLES[spec.table]
+    return changed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], "is_new")
 
 
 def date_rows(rows: DataFrame, sold_at: str = "sold_at") -> DataFrame:
@@ -160,11 +131,13 @@ def dates_from_keys(keys: DataFrame, key_col: str = "date_key") -> DataFrame:
     )
 
 
-def merge_dates(stored: DataFrame, rows: DataFrame, sold_at: str = "sold_at") -> DataFrame:
-    """Stored dates plus every sale date the batch observes; gaps stay unfilled."""
-    new = date_rows(rows, sold_at).join(stored.select("date_key"), "date_key", "left_anti")
-    kept = schemas.conform(stored, schemas.DIM_DATE).withColumn("is_new", F.lit(False))
-    return kept.unionByName(new.withColumn("is_new", F.lit(True)))
+def new_dates(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Date-dimension rows for sale dates that a batch observes first; gaps stay unfilled.
+
+    Rows that carry a ``date_key`` are dated by it instead of by ``sold_at``.
+    """
+    dates = dates_from_keys(rows) if "date_key" in rows.columns else date_rows(rows)
+    return dates.join(stored.select("date_key"), "date_key", "left_anti")
 
 
 def surrogate_keys(merged: dict[str, DataFrame]) -> DataFrame:

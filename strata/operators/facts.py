@@ -69,6 +69,12 @@ def fact_rows(keyed: DataFrame, batch_id: str | F.Column | None, load_time: dt.d
     )
 
 
+def without_older(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Incoming facts whose order isn't stored yet from a row with a higher ``silver_id``."""
+    newer = stored.select("order_id", F.col("silver_id").alias("stored_id"))
+    return incoming.join(newer, (incoming.order_id == newer.order_id) & (F.col("stored_id") > F.col("silver_id")), "left_anti")
+
+
 def fact_upsert(stored: DataFrame, incoming: DataFrame, broadcast_incoming: bool = False) -> DataFrame:
     """Replace stored facts by order id with incoming ones and add new orders.
 

@@ -26,10 +26,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from strata import schemas
 from strata.operators import quality
 from strata.operators.bronze import bronze_ingest
-from strata.operators.dimensions import DIMENSIONS, dates_from_keys, max_keys, merge_dates, merge_dimension
-from strata.operators.facts import fact_rows, fact_upsert, fact_upsert_with_lineage, order_winners, resolve_keys
+from strata.operators.dimensions import DIMENSIONS, changed_members, max_keys, new_dates
+from strata.operators.facts import fact_rows, fact_upsert, fact_upsert_with_lineage, order_winners, resolve_keys, without_older
 from strata.operators.silver import classify_orders, clean_rows, rejected_rows
-from strata.plans.store import BRONZE, CHECK_RESULTS, SILVER_CLEAN, SILVER_REJECTED, WarehouseStore
+from strata.plans.store import BRONZE, CHECK_RESULTS, SILVER_CLEAN, SILVER_REJECTED, GoldDraft, WarehouseStore
 
 PIPELINE_NAME = "orders"
 SOURCE_DATABASE = "landing"
@@ -55,7 +55,6 @@ class GoldLoad:
     facts_inserted: int
     facts_updated: int
     new_members: dict[str, int]
-    version: int
 
     def as_row(self) -> dict:
         row = {
@@ -98,62 +97,60 @@ _PLURAL = {"customer": "customers", "product": "products", "retailer": "retailer
            "address": "addresses", "payment": "payments"}
 
 
-def merge_gold(stored: dict[str, DataFrame], silver: DataFrame, write: Callable[[str, DataFrame], DataFrame],
-               batch_id: str | Column | None, load_time: dt.datetime,
-               keep_stored_lineage: bool = False, keep_newer: bool = False,
-               facts_to_replace: Callable[[DataFrame], DataFrame] | None = None) -> tuple[dict[str, DataFrame], dict[str, int], DataFrame]:
-    """Merge accepted Silver rows into a star schema, writing each table via ``write``.
+@dataclass
+class Merge:
+    """What a merge wrote: all tables, new members per dimension, and the fact rows it brought in."""
+
+    tables: dict[str, DataFrame]
+    new_members: dict[str, int]
+    incoming: DataFrame
+
+
+def merge_gold(draft: GoldDraft, silver: DataFrame, batch_id: str | Column | None, load_time: dt.datetime,
+               keep_stored_lineage: bool = False) -> Merge:
+    """Merge accepted Silver rows into the star schema that a draft builds on.
 
     Dimensions are written first and read back, so the fact's key lookups
-    read finished tables rather than recomputing the merges. Returns the
-    written tables, the number of new members per dimension and the incoming
-    fact rows (one per order id).
+    read finished tables rather than recomputing the merges.
 
+    Rows count in the order of their ``silver_id``: a member or fact that a row
+    with a higher id wrote stays, so loads give the same result in any order.
     Rows that carry a ``date_key`` are dated by it instead of by ``sold_at``.
     With ``keep_stored_lineage`` updated facts keep their stored ``batch_id``
-    and ``silver_id`` and new facts get none (the direct load). With
-    ``keep_newer`` a stored fact with a higher ``silver_id`` stays.
-    ``facts_to_replace`` gives the part of the stored fact that may hold the
-    given rows' orders; by default it is the whole fact.
+    and ``silver_id`` and new facts get none (the direct load).
     """
-    bounds = silver.agg(F.min("first_doc_seq"), F.sum(row_bytes())).first()
+    stored = draft.stored
+    bounds = silver.agg(F.min("first_doc_seq"), F.sum(row_bytes()), F.min("silver_id")).first()
     seq_floor = bounds[0] or 0
     small = (bounds[1] or 0) <= broadcast_bytes(silver.sparkSession)
     bases = max_keys(stored)
 
     def merge_one(spec) -> DataFrame:
-        merged = merge_dimension(stored[spec.table], silver, spec, bases[spec.table], seq_floor,
-                                 broadcast_batch=small)
-        return write(spec.table, merged.drop("is_new"))
-
-    if "date_key" in silver.columns:
-        batch_dates = dates_from_keys(silver).join(stored["dim_date"].select("date_key"), "date_key", "left_anti")
-        dates = stored["dim_date"].withColumn("is_new", F.lit(False)).unionByName(
-            batch_dates.withColumn("is_new", F.lit(True)))
-    else:
-        dates = merge_dates(stored["dim_date"], silver)
+        changed = changed_members(stored[spec.table], silver, spec, bases[spec.table], seq_floor, broadcast_batch=small)
+        return draft.write_members(spec.table, changed)
+
     # The six dimension merges are independent: submit them as concurrent
     # Spark jobs so that small merges share the cluster instead of queueing.
     with ThreadPoolExecutor(max_workers=len(DIMENSIONS) + 1) as pool:
         futures = {spec.table: pool.submit(merge_one, spec) for spec in DIMENSIONS}
-        futures["dim_date"] = pool.submit(write, "dim_date", dates.drop("is_new"))
+        futures["dim_date"] = pool.submit(lambda: draft.write_members("dim_date", new_dates(stored["dim_date"], silver)))
         written: dict[str, DataFrame] = {name: f.result() for name, f in futures.items()}
     keyed = resolve_keys(order_winners(silver), written)
-    old_facts = facts_to_replace(silver) if facts_to_replace else stored["fact_sales"]
+    old_facts = draft.facts_to_replace(silver)
     incoming = fact_rows(keyed, batch_id, load_time, silver_id_col=None if keep_stored_lineage else "silver_id")
-    if keep_newer:
-        newer = old_facts.select("order_id", F.col("silver_id").alias("_stored_id"))
-        incoming = incoming.join(newer, (incoming.order_id == newer.order_id) & (F.col("_stored_id") > F.col("silver_id")),
-                                 "left_anti")
-    merged = (fact_upsert_with_lineage(old_facts, incoming) if keep_stored_lineage
-              else fact_upsert(old_facts, incoming, broadcast_incoming=small))
-    written["fact_sales"] = write("fact_sales", merged)
+    if keep_stored_lineage:
+        merged = fact_upsert_with_lineage(old_facts, incoming)
+    else:
+        if (bounds[2] or 0) <= draft.base.row_id_high:  # rows that come later may be loaded already
+            incoming = without_older(old_facts, incoming)
+        merged = fact_upsert(old_facts, incoming, broadcast_incoming=small)
+    written["fact_sales"] = draft.write_facts(merged)
     measures = [written[spec.table].agg(F.count_if(F.col(spec.key) > bases[spec.table]).alias(_PLURAL[spec.name]))
                 for spec in DIMENSIONS]
     measures.append(written["dim_date"].join(stored["dim_date"].select("date_key"), "date_key", "left_anti")
                     .agg(F.count("*").alias("dates")))
     new_members = {k: int(v) for k, v in quality.collect_measures(measures).items()}
-    return written, new_members, incoming
+    return Merge(written, new_members, incoming)
 
 
 def write_silver(store: WarehouseStore, batch_id: str, cleaned_at: dt.datetime) -> None:
@@ -170,21 +167,23 @@ def gold_load(store: WarehouseStore, batch_id: str, load_time: dt.datetime,
               before_publish: Callable[[], None] | None = None) -> GoldLoad:
     """Load one Silver batch into the six dimensions and the fact, all or nothing."""
     silver = store.read_batch(SILVER_CLEAN, batch_id)
-    draft = store.draft_gold()
-    written, new_members, incoming = merge_gold(draft.stored, silver, draft.write, batch_id, load_time,
-                                                facts_to_replace=draft.facts_to_replace)
-    new_rows = written["fact_sales"].where(F.col("batch_id") == batch_id) if batch_id else incoming
-    counts = quality.collect_measures([
-        silver.agg(F.count("*").alias("processed")),
-        new_rows.join(draft.old_facts.select("order_id"), "order_id", "left_semi")
-        .agg(F.count("*").alias("updated")),
-        new_rows.agg(F.count("*").alias("incoming")),
-    ])
-    updated, processed = int(counts["updated"]), int(counts["processed"])
-    if before_publish:
-        before_publish()
-    version = draft.publish(batch_id, load_time)
-    return GoldLoad(processed, int(counts["incoming"]) - updated, updated, new_members, version)
+
+    def load(draft: GoldDraft) -> GoldLoad:
+        merge = merge_gold(draft, silver, batch_id, load_time)
+        new_rows = merge.tables["fact_sales"].where(F.col("batch_id") == batch_id)
+        counts = quality.collect_measures([
+            silver.agg(F.count("*").alias("processed")),
+            new_rows.join(draft.old_facts.select("order_id"), "order_id", "left_semi")
+            .agg(F.count("*").alias("updated")),
+            new_rows.agg(F.count("*").alias("incoming")),
+        ])
+        updated = int(counts["updated"])
+        if before_publish:
+            before_publish()
+        return GoldLoad(int(counts["processed"]), int(counts["incoming"]) - updated, updated, merge.new_members)
+
+    last_id = silver.agg(F.max("silver_id")).first()[0] or 0
+    return store.update_gold(load, batch_id, load_time, last_id)[1]
 
 
 def batch_check_rows(store: WarehouseStore, batch_id: str) -> list[dict]:
@@ -221,7 +220,7 @@ def new_record(batch_id: str, started_at: dt.datetime) -> dict:
         "bronze_completed_at": None, "silver_completed_at": None, "gold_completed_at": None,
         "finished_at": None, "status": "running", "error_message": None,
         "extracted_count": 0, "silver_accepted_count": 0, "silver_rejected_count": 0,
-        "gold_loaded_count": 0, "row_id_high": None,
+        "gold_loaded_count": 0,
     }
 
 
@@ -234,9 +233,14 @@ def _later(clock: Clock, floor: dt.datetime) -> dt.datetime:
 def run_batch(store: WarehouseStore, docs: DataFrame, batch_id: str,
               start_time: dt.datetime | None = None, clock: Clock = utc_now,
               seq_col: str = "doc_seq", stage_hook: Callable[[str], None] | None = None,
-              raise_on_error: bool = True) -> dict:
+              raise_on_error: bool = True, row_id_base: int | None = None) -> dict:
     """Run one audited batch and return its final run record.
 
+    Batches may run at the same time. A row's id is its load position above
+    ``row_id_base``, by default above all ids that were given before. Of an order or
+    a member, the row with the highest id counts, so batches that were given their
+    ranges in advance end alike in any order.
+
     ``stage_hook(stage)`` is called as each stage starts and once more with
     ``"gold:publish"`` just before Gold is published; an exception raised
     from it fails that stage like any other error.
@@ -249,12 +253,10 @@ def run_batch(store: WarehouseStore, docs: DataFrame, batch_id: str,
     try:
         hook("bronze")
         extracted, last_seq = docs.agg(F.count("*"), F.max(seq_col)).first()
-        base = store.next_row_id_base()
+        base = store.reserve_row_ids(max(last_seq or 0, 0)) if row_id_base is None else row_id_base
         bronze = bronze_ingest(docs, batch_id, extracted, base, _later(clock, record["started_at"]), seq_col)
         store.write_batch(bronze, BRONZE, batch_id)
-        # Every id of the batch is base + a load position, so base + the last
-        # position bounds them all.
-        record.update(extracted_count=extracted, row_id_high=base + max(last_seq or 0, 0),
+        record.update(extracted_count=extracted,
                       bronze_completed_at=_later(clock, record["started_at"]))
         store.append_run_state(record)
 

@@ -77,10 +77,9 @@ def run_direct_load(store: WarehouseStore, docs: DataFrame, job_name: str,
             errors_written = store.write_rows_frame(ERROR_RECORDS, errors, schemas.ERROR_RECORDS,
                                                     f"job_id={job_id}")
             error_count = errors_written.where(F.col("job_id") == job_id).count()
-            draft = store.draft_gold()
-            merge_gold(draft.stored, loadable_rows(repaired), draft.write, None, load_time,
-                       keep_stored_lineage=True, facts_to_replace=draft.facts_to_replace)
-            draft.publish(None, load_time)
+            # the documents count as newer than all that was loaded before
+            rows = loadable_rows(repaired).withColumn("silver_id", F.lit(store.reserve_row_ids(1) + 1))
+            store.update_gold(lambda draft: merge_gold(draft, rows, None, load_time, keep_stored_lineage=True), None, load_time)
         finally:
             repaired.unpersist()
     except Exception:

@@ -34,9 +34,8 @@ def rebuild_warehouse(store: WarehouseStore, batch_ids: list[str], when: dt.date
     # later batches come after all positions of earlier ones
     width = (silver.agg(F.max("first_doc_seq")).first()[0] or 0) + 1
     ordered = silver.withColumn("first_doc_seq", turn * F.lit(width) + F.col("first_doc_seq"))
-    draft = store.draft_gold(from_scratch=True)
-    merge_gold(draft.stored, ordered, draft.write, F.col("batch_id"), when)
-    return draft.publish(None, when)
+    last_id = silver.agg(F.max("silver_id")).first()[0] or 0
+    return store.update_gold(lambda draft: merge_gold(draft, ordered, F.col("batch_id"), when), None, when, last_id, from_scratch=True)[0]
 
 
 def load_preview(store: WarehouseStore, docs: DataFrame) -> DataFrame:

@@ -7,17 +7,23 @@
     <root>/silver/orders_rejected/batch_id=<id>/
     <root>/dq/check_results/batch_id=<id>/
     <root>/gold/<version folder>/<table>/           what a load wrote of the star schema
-    <root>/gold/_log/                               one row per publication or rollback
+    <root>/gold/_log/                               one file per publication or rollback
     <root>/etl/batch_run/                           append-only run-record states
 
 Layers are partitioned by ``batch_id`` so that a batch's rows are found by
-partition pruning and a rerun replaces exactly its own partition. Gold has no
-in-place merge on plain Parquet, so each load writes the merged dimensions and
-the touched buckets of the fact to a new version folder and publishes it by
-appending a log row after all seven tables are written: readers see the old
-star schema or the new one, never a mix. Other buckets are shared with the
-version before. The run record is a log of states; the current record of a batch is its
-newest state.
+partition pruning and a rerun replaces exactly its own partition. Plain Parquet
+can't be merged in place, so a load writes a new version of the star schema and
+publishes it by adding a log entry after all seven tables are written: readers see
+the old star schema or the new one, never a mix.
+
+A version shares with the one before it what the load didn't touch. The fact is
+split into buckets by bits of a hash of the order id. Only the buckets that hold a
+load's orders are written, and one that grows too large is split by further bits. A
+dimension is a whole table and a small one of members that changed since. When the
+small one has grown too large to be sent to every task, the dimension is written whole.
+
+Several loads may run at the same time. One whose base version is no longer current
+when it wants to publish merges its rows again, with what the other load published.
 """
 
 from __future__ import annotations
@@ -25,15 +31,16 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from strata import schemas
+from strata.plans.commit_log import CommitLog
 
 BRONZE = "bronze/orders_raw"
 SILVER_CLEAN = "silver/orders_clean"
@@ -47,94 +54,170 @@ LAYER_SCHEMAS = {
     CHECK_RESULTS: schemas.CHECK_RESULTS,
 }
 
-# What happened to Gold versions: publish, restore (a rollback) and remove.
+# What happened to Gold versions: publish, restore (a rollback) and remove; and
+# ranges of row ids that loads reserved. ``row_id_high`` is the highest id of either.
 GOLD_LOG = StructType([
     StructField("seq", LongType()), StructField("event", StringType()), StructField("version", LongType()),
-    StructField("parent", LongType()), StructField("path", StringType()),
-    StructField("fact_parts", ArrayType(StringType())), StructField("batch_id", StringType()),
-    StructField("at", TimestampType()),
+    StructField("parent", LongType()), StructField("path", StringType()), StructField("batch_id", StringType()),
+    StructField("at_us", LongType()), StructField("row_id_high", LongType()),
+    StructField("dimensions", ArrayType(StructType([
+        StructField("name", StringType()), StructField("whole", StringType()), StructField("changes", StringType())]))),
+    StructField("buckets", ArrayType(StructType([
+        StructField("depth", IntegerType()), StructField("bits", LongType()), StructField("rows", LongType()),
+        StructField("path", StringType())]))),
 ])
 
 DAY_US = 86_400_000_000
 
-# Run-record states: the declared record plus the state order and the
-# highest row id the batch assigned.
-RUN_STATES = StructType(
-    schemas.BATCH_RUN.fields
-    + [StructField("state_seq", LongType()), StructField("row_id_high", LongType())]
-)
+RUN_STATES = StructType(schemas.BATCH_RUN.fields + [StructField("state_seq", LongType())])
+
+# Most changed members that a dimension keeps apart. They are sent to every task that
+# reads the dimension, by key only.
+MOST_CHANGED = 1_000_000
+
+
+@dataclass(frozen=True)
+class StoredDimension:
+    """Where a dimension lies: its whole table, and members that changed since it was written."""
+
+    whole: str
+    changes: str | None = None
+
+
+@dataclass(frozen=True)
+class FactBucket:
+    """Facts whose order id has a hash that ends in ``depth`` given bits. No path means no facts."""
+
+    depth: int = 0
+    bits: int = 0
+    rows: int = 0
+    path: str | None = None
 
 
 @dataclass(frozen=True)
 class GoldVersion:
-    """A star schema version: its folder, and where each bucket of its fact lies."""
+    """A star schema version and where its tables lie."""
 
     version: int
     parent: int | None = None
     path: str | None = None
-    fact_parts: tuple[str, ...] = ()
+    dimensions: dict[str, StoredDimension] = field(default_factory=dict)
+    buckets: tuple[FactBucket, ...] = ()
     batch_id: str | None = None
     at_us: int | None = None
+    row_id_high: int = 0
     removed: bool = False
 
     def data_paths(self) -> list[str]:
-        dimensions = [f"{self.path}/{name}" for name in schemas.GOLD_TABLES if name != "fact_sales"]
-        return dimensions + [p for p in self.fact_parts if p]
+        paths = [p for d in self.dimensions.values() for p in (d.whole, d.changes)] + [b.path for b in self.buckets]
+        return [p for p in paths if p]
+
+
+def bucket_of_order(buckets: Sequence[FactBucket]) -> Column:
+    """The place in ``buckets`` of the one that holds an order id."""
+    depth = max(b.depth for b in buckets)
+    places = [0] * (1 << depth)
+    for place, b in enumerate(buckets):
+        places[b.bits :: 1 << b.depth] = [place] * (1 << depth - b.depth)
+    # parsed once, however many buckets there are
+    return F.get(F.from_json(F.lit(str(places)), "array<int>"), F.hash("order_id").bitwiseAND(F.lit((1 << depth) - 1)))
 
 
-def fact_bucket(buckets: int) -> Column:
-    """The bucket of the fact that holds an order id."""
-    return F.pmod(F.hash("order_id"), F.lit(buckets))
+def split_bucket(bucket: FactBucket, rows: int, most_rows: int) -> list[FactBucket]:
+    """The buckets that replace one which is to hold ``rows`` facts."""
+    extra = (max(1, -(-rows // most_rows)) - 1).bit_length()
+    return [FactBucket(bucket.depth + extra, bucket.bits | i << bucket.depth) for i in range(1 << extra)]
 
 
 class GoldDraft:
-    """A version being written. Readers see nothing of it before ``publish``."""
-
-    def __init__(self, store: WarehouseStore, folder: str, base: GoldVersion, stored: dict[str, DataFrame]):
-        self.store = store
-        self.folder = folder
-        self.base = base
-        self.stored = stored
-        self.buckets = len(base.fact_parts) or store.fact_buckets
+    """A version being written. Readers see nothing of it before ``publish``.
+
+    ``stored`` holds the tables of the version it builds on. Customers, products and
+    retailers have a further column, ``schemas.POSITION``.
+    """
+
+    def __init__(self, store: WarehouseStore, folder: str, base: GoldVersion, from_scratch: bool = False):
+        self.store, self.folder, self.base = store, folder, base
+        self.shared = GoldVersion(base.version) if from_scratch else base
+        self.stored = store.empty_tables() if from_scratch else store.stored_tables(base)
         self.old_facts = self.stored["fact_sales"]
-        self._replaced = set(range(self.buckets))
-        self._parts: tuple[str, ...] = ()
-
-    def facts_to_replace(self, order_ids: DataFrame) -> DataFrame:
-        """Stored facts of the buckets that hold the orders; only these are rewritten."""
-        if self.base.fact_parts:
-            rows = order_ids.select(fact_bucket(self.buckets).alias("b")).distinct().collect()
-            self._replaced = {r["b"] for r in rows}
-            self.old_facts = self.store.read_facts(self.base.fact_parts[b] for b in sorted(self._replaced))
+        self._dimensions: dict[str, StoredDimension] = {}
+        self._buckets: list[FactBucket] = []
+
+    def facts_to_replace(self, orders: DataFrame) -> DataFrame:
+        """Stored facts of the buckets that hold the given rows' orders; only these are rewritten."""
+        stored = self.shared.buckets
+        old = stored or (FactBucket(rows=self.old_facts.count()),)
+        added = {r["b"]: r["count"] for r in orders.groupBy(bucket_of_order(old).alias("b")).count().collect()}
+        touched = {i: b for i, b in enumerate(old) if i in added or not stored}
+        self._buckets = [b for i, b in enumerate(old) if i not in touched]
+        for i, b in touched.items():
+            self._buckets += split_bucket(b, b.rows + added.get(i, 0), self.store.bucket_rows)
+        if stored:
+            self.old_facts = self.store.read_facts(touched.values())
         return self.old_facts
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write one table and read it back."""
-        schema = schemas.GOLD_TABLES[name]
-        out, path = schemas.conform(df, schema), f"{self.folder}/{name}"
-        if name != "fact_sales":
-            out.write.mode("overwrite").parquet(path)
-            return self.store.spark.read.schema(schema).parquet(path)
+    def write_facts(self, facts: DataFrame) -> DataFrame:
+        """Write the facts of the buckets to be replaced; read all facts back."""
+        path = f"{self.folder}/fact_sales"
         # Files sorted by lineage batch let row-group statistics skip
         # everything but one batch's facts in the per-batch checks.
-        out = out.withColumn("bucket", fact_bucket(self.buckets)).hint("rebalance", "bucket")
+        out = schemas.conform(facts, schemas.FACT_SALES).withColumn("bucket", bucket_of_order(self._buckets)).hint("rebalance", "bucket")
         out.sortWithinPartitions("bucket", "batch_id", "order_id").write.partitionBy("bucket").parquet(path)
-        layout = StructType(schema.fields + [StructField("bucket", IntegerType())])
-        filled = {r["bucket"] for r in
-                  self.store.spark.read.schema(layout).parquet(path).select("bucket").distinct().collect()}
-        self._parts = tuple(
-            (f"{path}/bucket={b}" if b in filled else "") if b in self._replaced else self.base.fact_parts[b]
-            for b in range(self.buckets))
-        return self.store.read_facts(self._parts)
-
-    def publish(self, batch_id: str | None, when: dt.datetime, version: int | None = None) -> int:
-        """Make the fully written version the current star schema."""
-        parent = self.base.version if version is None else None
-        if version is None:
-            version = self.store.gold_versions()[-1].version + 1
-        self.store._append_log(event="publish", version=version, parent=parent, path=self.folder,
-                               fact_parts=list(self._parts), batch_id=batch_id, at=when)
-        return version
+        layout = StructType([*schemas.FACT_SALES.fields, StructField("bucket", IntegerType())])
+        written = self.store.spark.read.schema(layout).parquet(path).groupBy("bucket").count().collect()
+        for r in written:
+            self._buckets[r["bucket"]] = replace(self._buckets[r["bucket"]], rows=r["count"], path=f"{path}/bucket={r['bucket']}")
+        return self.store.read_facts(self._buckets)
+
+    def write_members(self, name: str, changed: DataFrame) -> DataFrame:
+        """Write a dimension's new and changed members; read the whole dimension back."""
+        schema, path, spark = schemas.STORED_TABLES[name], f"{self.folder}/{name}-changes", self.store.spark
+        key, before = schema.fieldNames()[0], self.shared.dimensions.get(name)
+        schemas.conform(changed, schema).write.parquet(path)
+        now = spark.read.schema(schema).parquet(path)
+        if before and before.changes:
+            earlier = spark.read.schema(schema).parquet(before.changes)
+            earlier.join(now.select(key), key, "left_anti").select(*schema.fieldNames()).write.mode("append").parquet(path)
+            now = spark.read.schema(schema).parquet(path)
+        if before and now.count() <= self.store.most_changed:
+            self._dimensions[name] = StoredDimension(before.whole, path)
+        else:
+            kept = self.stored[name].join(now.select(key), key, "left_anti")
+            self._dimensions[name] = self._write_whole(name, kept.select(*schema.fieldNames()).unionByName(now))
+        return self.store.read_dimension(name, self._dimensions[name])
+
+    def _write_whole(self, name: str, rows: DataFrame) -> StoredDimension:
+        rows.write.parquet(f"{self.folder}/{name}")
+        return StoredDimension(f"{self.folder}/{name}")
+
+    def write_stored(self) -> None:
+        """Write the tables of the version it builds on, unchanged."""
+        for name in schemas.DIMENSION_TABLES:
+            self._dimensions[name] = self._write_whole(name, self.stored[name])
+        self.write_facts(self.facts_to_replace(self.old_facts.limit(0)))
+
+    def publish(self, batch_id: str | None, when: dt.datetime, row_id_high: int = 0, version: int | None = None) -> int | None:
+        """Make the fully written version the current star schema.
+
+        Nothing happens if the version it builds on is no longer current; the result is then null.
+        """
+        while True:
+            log = self.store.log.entries()
+            if self.store.current_version(log) != self.base:
+                return None
+            number = self.store.gold_versions(log)[-1].version + 1 if version is None else version
+            if self.store.log.add(
+                    log, event="publish", version=number, parent=self.base.version if version is None else None,
+                    path=self.folder, batch_id=batch_id, at_us=micros(when), row_id_high=max(row_id_high, self.base.row_id_high),
+                    dimensions=[{"name": name, **asdict(d)} for name, d in self._dimensions.items()],
+                    buckets=[asdict(b) for b in self._buckets]):
+                return number
+
+
+def micros(when: dt.datetime) -> int:
+    """Microseconds since 1970. A time without a zone is local, as in Spark."""
+    return round(when.timestamp() * 1_000_000)
 
 
 class WarehouseStore:
@@ -142,17 +225,20 @@ class WarehouseStore:
 
     ``seed`` gives the star schema that the first load merges into (for
     example the tables of an existing warehouse); without it the first load
-    starts from empty tables. ``fact_buckets`` splits the sales fact by order id;
-    a load rewrites only the buckets it touches. The first load fixes the number:
-    choose it so that a bucket holds a few GB.
+    starts from empty tables. A bucket of the fact with more than ``bucket_rows``
+    sales is split, and a dimension with more than ``most_changed`` members changed
+    since it was last written whole is written whole again.
     """
 
     def __init__(self, spark: SparkSession, root: str,
-                 seed: Callable[[], dict[str, DataFrame]] | None = None, fact_buckets: int = 16):
+                 seed: Callable[[], dict[str, DataFrame]] | None = None, bucket_rows: int = 20_000_000,
+                 most_changed: int = MOST_CHANGED):
         self.spark = spark
         self.root = root.rstrip("/")
         self._seed = seed
-        self.fact_buckets = fact_buckets
+        self.bucket_rows = bucket_rows
+        self.most_changed = most_changed
+        self.log = CommitLog(spark, f"{self.root}/gold/_log", GOLD_LOG)
         self._made: set[str] = set()
 
     # ----- batch-partitioned layers -------------------------------------
@@ -193,31 +279,23 @@ class WarehouseStore:
 
     # ----- versioned star schema ----------------------------------------
 
-    def _log(self) -> list[Row]:
-        log = self.read_path(f"{self.root}/gold/_log", GOLD_LOG)
-        return log.withColumn("at_us", F.unix_micros("at")).orderBy("seq").collect()
-
-    def _append_log(self, **event) -> None:
-        log = self._log()
-        event["seq"] = log[-1]["seq"] + 1 if log else 1
-        schemas.literal_rows(self.spark, [event], GOLD_LOG).write.mode("append").parquet(f"{self.root}/gold/_log")
-
-    def gold_versions(self) -> list[GoldVersion]:
+    def gold_versions(self, log: list[Row] | None = None) -> list[GoldVersion]:
         """Every version by number. Version 0 is the seed, unless it was published as tables."""
-        log = self._log()
+        log = self.log.entries() if log is None else log
         removed = {r["version"] for r in log if r["event"] == "remove"}
         found = {0: GoldVersion(0)}
         for r in log:
             if r["event"] == "publish":
-                found[r["version"]] = GoldVersion(r["version"], r["parent"], r["path"], tuple(r["fact_parts"]),
-                                                  r["batch_id"], r["at_us"], r["version"] in removed)
+                found[r["version"]] = GoldVersion(
+                    r["version"], r["parent"], r["path"], {d["name"]: StoredDimension(d["whole"], d["changes"]) for d in r["dimensions"]},
+                    tuple(FactBucket(**b.asDict()) for b in r["buckets"]), r["batch_id"], r["at_us"], r["row_id_high"], r["version"] in removed)
         return [found[v] for v in sorted(found)]
 
-    def current_version(self) -> GoldVersion:
+    def current_version(self, log: list[Row] | None = None) -> GoldVersion:
         """The version that the newest publication or rollback made current."""
-        log = [r for r in self._log() if r["event"] in ("publish", "restore")]
-        number = log[-1]["version"] if log else 0
-        return next(v for v in self.gold_versions() if v.version == number)
+        log = self.log.entries() if log is None else log
+        number = next((r["version"] for r in reversed(log) if r["event"] in ("publish", "restore")), 0)
+        return next(v for v in self.gold_versions(log) if v.version == number)
 
     def current_gold(self) -> dict[str, DataFrame]:
         """The published star schema: seven tables by name."""
@@ -225,22 +303,32 @@ class WarehouseStore:
 
     def gold_tables(self, version: GoldVersion) -> dict[str, DataFrame]:
         """A version's seven tables by name."""
+        return {name: df.select(*schemas.GOLD_TABLES[name].fieldNames()) for name, df in self.stored_tables(version).items()}
+
+    def empty_tables(self) -> dict[str, DataFrame]:
+        return {name: schemas.empty(self.spark, schema) for name, schema in schemas.STORED_TABLES.items()}
+
+    def stored_tables(self, version: GoldVersion) -> dict[str, DataFrame]:
+        """A version's tables, dimensions with their load positions."""
         if version.path is None:
             seed = self._seed() if self._seed else {}
-            return {
-                name: schemas.conform(seed[name], schema) if name in seed
-                else schemas.empty(self.spark, schema)
-                for name, schema in schemas.GOLD_TABLES.items()
-            }
+            return self.empty_tables() | {name: schemas.conform(df, schemas.STORED_TABLES[name]) for name, df in seed.items()}
+        tables = {name: self.read_dimension(name, version.dimensions[name]) for name in schemas.DIMENSION_TABLES}
+        return tables | {"fact_sales": self.read_facts(version.buckets)}
+
+    def read_dimension(self, name: str, where: StoredDimension) -> DataFrame:
+        """A dimension with its load positions, changed members taking the place of older ones."""
         # a published version has all its tables: a missing one must fail, not read as empty
-        tables = {name: self.spark.read.schema(schema).parquet(f"{version.path}/{name}")
-                  for name, schema in schemas.GOLD_TABLES.items() if name != "fact_sales"}
-        tables["fact_sales"] = self.read_facts(version.fact_parts)
-        return tables
-
-    def read_facts(self, parts: Iterable[str]) -> DataFrame:
-        """The facts of some buckets; a bucket without facts has an empty path."""
-        paths = [p for p in parts if p]
+        reader = self.spark.read.schema(schemas.STORED_TABLES[name])
+        whole = reader.parquet(where.whole)
+        if not where.changes:
+            return whole
+        changes, key = reader.parquet(where.changes), whole.columns[0]
+        return whole.join(F.broadcast(changes.select(key)), key, "left_anti").select(*whole.columns).unionByName(changes)
+
+    def read_facts(self, buckets: Iterable[FactBucket]) -> DataFrame:
+        """The facts of some buckets."""
+        paths = [b.path for b in buckets if b.path]
         if not paths:
             return schemas.empty(self.spark, schemas.FACT_SALES)
         return self.spark.read.schema(schemas.FACT_SALES).parquet(*paths)
@@ -250,59 +338,82 @@ class WarehouseStore:
         folder = f"{self.root}/gold/v-{uuid.uuid4().hex}"
         self._made.add(folder)
         base = self.current_version()
-        stored = ({name: schemas.empty(self.spark, schema) for name, schema in schemas.GOLD_TABLES.items()}
-                  if from_scratch else self.gold_tables(base))
-        return GoldDraft(self, folder, base, stored)
+        return GoldDraft(self, folder, base, from_scratch)
+
+    def update_gold(self, build: Callable[[GoldDraft], object], batch_id: str | None, when: dt.datetime, row_id_high: int = 0,
+                    from_scratch: bool = False) -> tuple[int, object]:
+        """Publish what ``build`` writes to a draft; returns the version and its result.
+
+        If another load publishes first, ``build`` is called again with a draft on top of it.
+        """
+        while True:
+            draft = self.draft_gold(from_scratch)
+            result = build(draft)
+            version = draft.publish(batch_id, when, row_id_high)
+            if version is not None:
+                return version, result
 
     def publish_seed(self, when: dt.datetime) -> None:
         """Store the seed itself as version 0, before any load."""
-        if self._log():
-            raise ValueError("the warehouse already has published versions")
         draft = self.draft_gold()
-        for name, df in draft.stored.items():
-            draft.write(name, df)
-        draft.publish(None, when, version=0)
+        draft.write_stored()
+        if draft.base.path is not None or draft.publish(None, when, version=0) is None:
+            raise ValueError("the warehouse already has published versions")
+
+    def reserve_row_ids(self, count: int) -> int:
+        """Reserve ``count`` row ids for one load; returns the id before the first.
+
+        They are above all ids that were ever reserved or loaded.
+        """
+        while True:
+            log = self.log.entries()
+            highest = max((r["row_id_high"] or 0 for r in log), default=None)
+            if highest is None:
+                highest = int(self.current_gold()["fact_sales"].agg(F.max("silver_id")).first()[0] or 0)
+            if self.log.add(log, event="reserve", row_id_high=highest + count):
+                return highest
 
     def rollback(self, batch_id: str, when: dt.datetime) -> GoldVersion:
         """Make the version current that a batch's first load built on.
 
         Later loads are undone with it. All seven tables return together, since
-        only one log row is written. Bronze, Silver and audit rows stay. A batch
+        only one log entry is written. Bronze, Silver and audit rows stay. A batch
         that has no part in the current version changes nothing.
         """
-        versions = {v.version: v for v in self.gold_versions()}
-        current = step = self.current_version()
-        target = None
-        while step is not None:
-            if step.batch_id == batch_id:
-                target = versions[step.parent]
-            step = versions.get(step.parent)
-        if target is None:
-            return current
-        if target.removed:
-            raise ValueError(f"version {target.version} has been removed")
-        self._append_log(event="restore", version=target.version, at=when)
-        return target
+        while True:
+            log = self.log.entries()
+            versions = {v.version: v for v in self.gold_versions(log)}
+            current = step = self.current_version(log)
+            target = None
+            while step is not None:
+                if step.batch_id == batch_id:
+                    target = versions[step.parent]
+                step = versions.get(step.parent)
+            if target is None:
+                return current
+            if target.removed:
+                raise ValueError(f"version {target.version} has been removed")
+            if self.log.add(log, event="restore", version=target.version, at_us=micros(when)):
+                return target
 
     def clean_up_gold(self, now: dt.datetime, keep_days: int = 7) -> list[GoldVersion]:
         """Remove versions aged more than ``keep_days`` whole days; return all versions.
 
-        The current version always stays, as do buckets that a kept version shares.
+        The current version always stays, as does data that a kept version shares.
         Only data that this object wrote is deleted; versions of other runs stay.
         """
-        current = self.current_version().version
-        oldest_us = int(now.timestamp() * 1_000_000) - (keep_days + 1) * DAY_US
-        versions = self.gold_versions()
-        gone = [v for v in versions if v.path in self._made and not v.removed
-                and v.version != current and v.at_us <= oldest_us]
-        kept = [v for v in versions if v not in gone and not v.removed and v.path]
-        used = {part for v in kept for part in v.data_paths()}
-        for version in gone:
+        oldest_us = micros(now) - (keep_days + 1) * DAY_US
+        while True:
+            log = self.log.entries()
+            current, versions = self.current_version(log).version, self.gold_versions(log)
+            old = [v for v in versions if v.path in self._made and not v.removed and v.version != current and v.at_us <= oldest_us]
+            if not old:
+                return versions
             # logged first, so that no reader starts on a version that is being deleted
-            self._append_log(event="remove", version=version.version, at=now)
-            for path in set(version.data_paths()) - used:
-                self._delete(path)
-        return self.gold_versions()
+            if self.log.add(log, event="remove", version=old[0].version, at_us=micros(now)):
+                used = {part for v in versions if v.version != old[0].version and not v.removed for part in v.data_paths()}
+                for path in set(old[0].data_paths()) - used:
+                    self._delete(path)
 
     def _delete(self, path: str) -> None:
         if not any(path.startswith(f"{folder}/") for folder in self._made):
@@ -350,10 +461,3 @@ class WarehouseStore:
     def run_record(self, batch_id: str) -> dict | None:
         row = self.run_records().where(F.col("batch_id") == batch_id).first()
         return row.asDict() if row else None
-
-    def next_row_id_base(self) -> int:
-        """High-water mark of row ids: above every id assigned so far."""
-        high = self.run_states().agg(F.max("row_id_high")).first()[0]
-        if high is None:
-            high = self.current_gold()["fact_sales"].agg(F.max("silver_id")).first()[0]
-        return int(high or 0)

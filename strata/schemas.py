@@ -120,6 +120,16 @@ GOLD_TABLES = {
     "fact_sales": FACT_SALES,
 }
 
+DIMENSION_TABLES = tuple(name for name in GOLD_TABLES if name != "fact_sales")
+# Id of the row whose attributes a stored customer, product or retailer has. Rows with
+# a lower id came earlier, whenever they are loaded, and don't change it.
+POSITION = "loaded_row_id"
+STORED_TABLES = {
+    name: StructType([*schema.fields, StructField(POSITION, L, True)])
+    if name in ("dim_customer", "dim_product", "dim_retailer") else schema
+    for name, schema in GOLD_TABLES.items()
+}
+
 
 def conform(df, schema: StructType):
     """Select the schema's columns in order, cast to their declared types.

@@ -41,7 +41,7 @@ def _row_id_base(store: WarehouseStore, path: str) -> int:
     schema = StructType([StructField("base", LongType())])
     kept = store.read_path(path, schema).first()
     if kept is None:
-        schemas.literal_rows(store.spark, [(store.next_row_id_base(),)], schema).write.mode("overwrite").parquet(path)
+        schemas.literal_rows(store.spark, [(store.reserve_row_ids(0),)], schema).write.mode("overwrite").parquet(path)
         kept = store.read_path(path, schema).first()
     return kept["base"]
 
@@ -50,9 +50,10 @@ def stream_merge(spark: SparkSession, docs_path: str, store: WarehouseStore, wor
                  files_per_trigger: int | None = None) -> None:
     """Merge streamed documents into ``store``; quarantine rejected ones.
 
-    Of one order's documents the one with the highest ``doc_seq`` wins, in
-    whatever micro-batches they arrive: row ids are a base, fixed when the
-    stream first starts, plus ``doc_seq``, and a higher id is never replaced.
+    Of the documents of an order, customer, product or retailer the one with the
+    highest ``doc_seq`` wins, in whatever micro-batches they arrive: row ids are a
+    base, fixed when the stream first starts, plus ``doc_seq``, and what a higher id
+    wrote is never replaced.
     """
     stream = read_stream(spark, docs_path, schemas.ORDER_DOCS, files_per_trigger)
     base = _row_id_base(store, f"{work_dir}/row_id_base")
@@ -64,10 +65,8 @@ def stream_merge(spark: SparkSession, docs_path: str, store: WarehouseStore, wor
         try:
             rejected_rows(classified, now).write.mode("overwrite").parquet(f"{work_dir}/quarantine/epoch={epoch}")
             clean = clean_rows(classified, now)
-            draft = store.draft_gold()
-            merge_gold(draft.stored, clean, draft.write, batch_id, now, keep_newer=True,
-                       facts_to_replace=draft.facts_to_replace)
-            draft.publish(batch_id, now)
+            last_id = clean.agg(F.max("silver_id")).first()[0] or 0
+            store.update_gold(lambda draft: merge_gold(draft, clean, batch_id, now), batch_id, now, last_id)
         finally:
             classified.unpersist()
 

@@ -129,18 +129,17 @@ def test_daily_revenue_stream_matches_batch(spark, folder):
 
 
 def test_broadcast_and_shuffle_merges_agree(spark, folder):
-    from strata.operators.dimensions import DIMENSIONS, max_keys, merge_dimension
+    from strata.operators.dimensions import DIMENSIONS, changed_members, max_keys
     from strata.operators.facts import fact_upsert
     from strata.plans.store import SILVER_CLEAN
-    from strata.sources.warehouse import read_star_schema
 
     store = jobs.loaded_store(spark, folder)
     silver = store.read_batch(SILVER_CLEAN, jobs.BATCH_ID)
-    stored = read_star_schema(spark, folder)
+    stored = jobs.new_store(spark, folder, "merges").draft_gold().stored
     bases = max_keys(stored)
     floor = silver.agg({"first_doc_seq": "min"}).first()[0]
     for spec in DIMENSIONS:
-        runs = [sorted(tuple(r) for r in merge_dimension(stored[spec.table], silver, spec, bases[spec.table],
+        runs = [sorted(tuple(r) for r in changed_members(stored[spec.table], silver, spec, bases[spec.table],
                                                          floor, broadcast_batch=flag).collect())
                 for flag in (True, False)]
         assert runs[0] == runs[1], spec.name
@@ -157,7 +156,6 @@ def test_shuffled_merges_equal_broadcast_merges(spark, data_dir, scale):
 
     from strata.plans.batch_run import merge_gold
     from strata.plans.store import SILVER_CLEAN
-    from strata.sources.warehouse import read_star_schema
 
     source = os.path.join(data_dir, scale)
     silver = jobs.loaded_store(spark, source).read_batch(SILVER_CLEAN, jobs.BATCH_ID)
@@ -166,9 +164,8 @@ def test_shuffled_merges_equal_broadcast_merges(spark, data_dir, scale):
     def tables(limit):
         spark.conf.set("strata.broadcast.bytes", str(limit))
         try:
-            written, new_members, _ = merge_gold(read_star_schema(spark, source), silver,
-                                                 lambda name, df: df, "b", when)
-            return {name: sorted(map(tuple, df.collect())) for name, df in written.items()}, new_members
+            merge = merge_gold(jobs.new_store(spark, source, "merges").draft_gold(), silver, "b", when)
+            return {name: sorted(map(tuple, df.collect())) for name, df in merge.tables.items()}, merge.new_members
         finally:
             spark.conf.unset("strata.broadcast.bytes")
 

@@ -81,13 +81,13 @@ def test_old_versions_go_and_kept_ones_stay_complete(spark, folder, store):
 
 
 def test_one_order_rewrites_one_bucket_and_can_be_undone(spark, tmp_path):
-    store = WarehouseStore(spark, str(tmp_path), fact_buckets=4)
+    store = WarehouseStore(spark, str(tmp_path), bucket_rows=1)
     at = [dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc) for day in (1, 2, 20)]
     run_batch(store, docs_frame(spark, SEED_ORDERS), "a", clock=lambda: at[0])
     first = store.current_version()
     run_batch(store, docs_frame(spark, [dict(SEED_ORDERS[0], quantity=9)]), "b", clock=lambda: at[1])
     second = store.current_version()
-    assert sum(x != y for x, y in zip(first.fact_parts, second.fact_parts)) == 1
+    assert len(set(first.buckets) - set(second.buckets)) == 1 and len(first.buckets) > 1
     assert store.current_gold()["fact_sales"].count() == 3
     assert store.rollback("never loaded", at[1]) == second
     assert store.rollback("b", at[1]) == first

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from strata import jobs, schemas
-from strata.plans.store import GoldVersion, WarehouseStore
+from strata.plans.store import FactBucket, WarehouseStore
 from strata.sources.landing import landing_upsert
 from strata.streaming import common
 from strata.streaming.daily_revenue import daily_revenue, maintain_daily_revenue
@@ -51,7 +51,8 @@ def test_changes_apply_whatever_the_order_of_files(spark, data_dir, tmp_path):
 def test_a_missing_published_table_raises(spark, tmp_path):
     store = WarehouseStore(spark, str(tmp_path))
     with pytest.raises(AnalysisException):
-        store.gold_tables(GoldVersion(1, path=f"{tmp_path}/gold/v-lost"))["fact_sales"].count()
+        lost = FactBucket(path=f"{tmp_path}/gold/v-lost/fact_sales/bucket=0")
+        store.read_facts([lost]).count()
 
 
 def test_stored_lineage_survives_mixed_layouts(spark, tmp_path):
