@@ -29,7 +29,7 @@ from strata.operators.direct import order_repair as _order_repair
 from strata.operators.direct import repair_orders
 from strata.operators.facts import resolve_keys as _resolve_keys
 from strata.operators.quality import check_view
-from strata.plans import batch_run, direct_job, recovery
+from strata.plans import batch_run, direct_job, incremental, recovery
 from strata.plans.store import BRONZE, CHECK_RESULTS, SILVER_CLEAN, SILVER_REJECTED, WarehouseStore
 from strata.session import new_work_dir, spread
 from strata.sources import generator, landing, warehouse
@@ -354,6 +354,25 @@ def _named_facts(gold, *columns):
     return out.select(*columns)
 
 
+def incremental_batch_run(spark, folder):
+    """Facts after a first batch, the change feed applied to landing, and a load of what changed."""
+    store = new_store(spark, folder, "incremental")
+    batch_run.run_batch(store, order_docs(spark, folder), BATCH_ID)
+    incremental.run_incremental_batch(store, changed_export(spark, folder), SECOND_BATCH_ID)
+    return _named_facts(store.current_gold(), "order_id", "batch_id", "quantity", "price", "discount", "tax", "customer_name")
+
+
+def parallel_backfill(spark, folder):
+    """Facts after loading each year of landing documents as a batch of its own, all at the same time."""
+    store = new_store(spark, folder, "backfill")
+    docs = order_docs(spark, folder)
+    year = F.date_format("landed_at", "yyyy")
+    years = sorted(r[0] for r in docs.select(year).distinct().collect() if r[0])
+    incremental.backfill(store, docs, year, years)
+    return _named_facts(store.current_gold(), "order_id", "batch_id", "quantity", "price", "discount", "tax",
+                        "date_key", "customer_id", "customer_name")
+
+
 def batch_rollback(spark, folder):
     """Facts after two loads of which the second was undone."""
     store = _load_twice(spark, folder, "rollback")

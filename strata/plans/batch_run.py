@@ -37,6 +37,8 @@ SOURCE_COLLECTION = "orders_raw"
 ERROR_TEXT_LIMIT = 2000
 
 Clock = Callable[[], dt.datetime]
+# A table's name and accepted rows, to those of the rows that count for the table.
+RowsFor = Callable[[str, DataFrame], DataFrame]
 
 
 def utc_now() -> dt.datetime:
@@ -107,7 +109,7 @@ class Merge:
 
 
 def merge_gold(draft: GoldDraft, silver: DataFrame, batch_id: str | Column | None, load_time: dt.datetime,
-               keep_stored_lineage: bool = False) -> Merge:
+               keep_stored_lineage: bool = False, rows_for: RowsFor | None = None) -> Merge:
     """Merge accepted Silver rows into the star schema that a draft builds on.
 
     Dimensions are written first and read back, so the fact's key lookups
@@ -117,8 +119,10 @@ def merge_gold(draft: GoldDraft, silver: DataFrame, batch_id: str | Column | Non
     with a higher id wrote stays, so loads give the same result in any order.
     Rows that carry a ``date_key`` are dated by it instead of by ``sold_at``.
     With ``keep_stored_lineage`` updated facts keep their stored ``batch_id``
-    and ``silver_id`` and new facts get none (the direct load).
+    and ``silver_id`` and new facts get none (the direct load). ``rows_for`` tells
+    which of the rows count for a table, by default all.
     """
+    rows_for = rows_for or (lambda table, rows: rows)
     stored = draft.stored
     bounds = silver.agg(F.min("first_doc_seq"), F.sum(row_bytes()), F.min("silver_id")).first()
     seq_floor = bounds[0] or 0
@@ -126,7 +130,7 @@ def merge_gold(draft: GoldDraft, silver: DataFrame, batch_id: str | Column | Non
     bases = max_keys(stored)
 
     def merge_one(spec) -> DataFrame:
-        changed = changed_members(stored[spec.table], silver, spec, bases[spec.table], seq_floor, broadcast_batch=small)
+        changed = changed_members(stored[spec.table], rows_for(spec.table, silver), spec, bases[spec.table], seq_floor, broadcast_batch=small)
         return draft.write_members(spec.table, changed)
 
     # The six dimension merges are independent: submit them as concurrent
@@ -135,8 +139,9 @@ def merge_gold(draft: GoldDraft, silver: DataFrame, batch_id: str | Column | Non
         futures = {spec.table: pool.submit(merge_one, spec) for spec in DIMENSIONS}
         futures["dim_date"] = pool.submit(lambda: draft.write_members("dim_date", new_dates(stored["dim_date"], silver)))
         written: dict[str, DataFrame] = {name: f.result() for name, f in futures.items()}
-    keyed = resolve_keys(order_winners(silver), written)
-    old_facts = draft.facts_to_replace(silver)
+    sales = rows_for("fact_sales", silver)
+    keyed = resolve_keys(order_winners(sales), written)
+    old_facts = draft.facts_to_replace(sales)
     incoming = fact_rows(keyed, batch_id, load_time, silver_id_col=None if keep_stored_lineage else "silver_id")
     if keep_stored_lineage:
         merged = fact_upsert_with_lineage(old_facts, incoming)
@@ -164,12 +169,12 @@ def write_silver(store: WarehouseStore, batch_id: str, cleaned_at: dt.datetime)
 
 
 def gold_load(store: WarehouseStore, batch_id: str, load_time: dt.datetime,
-              before_publish: Callable[[], None] | None = None) -> GoldLoad:
+              before_publish: Callable[[], None] | None = None, rows_for: RowsFor | None = None) -> GoldLoad:
     """Load one Silver batch into the six dimensions and the fact, all or nothing."""
     silver = store.read_batch(SILVER_CLEAN, batch_id)
 
     def load(draft: GoldDraft) -> GoldLoad:
-        merge = merge_gold(draft, silver, batch_id, load_time)
+        merge = merge_gold(draft, silver, batch_id, load_time, rows_for=rows_for)
         new_rows = merge.tables["fact_sales"].where(F.col("batch_id") == batch_id)
         counts = quality.collect_measures([
             silver.agg(F.count("*").alias("processed")),
@@ -233,13 +238,14 @@ def _later(clock: Clock, floor: dt.datetime) -> dt.datetime:
 def run_batch(store: WarehouseStore, docs: DataFrame, batch_id: str,
               start_time: dt.datetime | None = None, clock: Clock = utc_now,
               seq_col: str = "doc_seq", stage_hook: Callable[[str], None] | None = None,
-              raise_on_error: bool = True, row_id_base: int | None = None) -> dict:
+              raise_on_error: bool = True, row_id_base: int | None = None,
+              rows_for: RowsFor | None = None) -> dict:
     """Run one audited batch and return its final run record.
 
     Batches may run at the same time. A row's id is its load position above
     ``row_id_base``, by default above all ids that were given before. Of an order or
     a member, the row with the highest id counts, so batches that were given their
-    ranges in advance end alike in any order.
+    ranges in advance end alike in any order. ``rows_for`` is that of ``merge_gold``.
 
     ``stage_hook(stage)`` is called as each stage starts and once more with
     ``"gold:publish"`` just before Gold is published; an exception raised
@@ -278,7 +284,7 @@ def run_batch(store: WarehouseStore, docs: DataFrame, batch_id: str,
         stage = "gold"
         hook("gold")
         load = gold_load(store, batch_id, _later(clock, record["silver_completed_at"]),
-                         before_publish=lambda: hook("gold:publish"))
+                         before_publish=lambda: hook("gold:publish"), rows_for=rows_for)
         store.write_rows(GOLD_LOADS, [{**load.as_row(), "batch_id": batch_id}], GOLD_LOAD_SCHEMA,
                          f"batch_id={batch_id}")
         record.update(gold_loaded_count=load.rows_processed,
