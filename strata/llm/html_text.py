@@ -2,14 +2,16 @@
 
 A page's DOM tree is aligned with those of other pages of its host by simple tree
 matching. Matched nodes with equal text in all of them are the host's template; text
-that varies, or has no match, fills its slots and is the page's content. Elements
-whose names say that they are something else, such as menus and adverts, don't
-count, unless most of the page's own text is in them.
+that varies, or has no match, fills its slots and is the page's content. What stands
+in an article or main element is content in any case. Elements whose names say that
+they are something else, such as menus and adverts, are left out at any size, unless
+the page has its main element, article or heading only in them.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -30,6 +32,8 @@ HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?tru
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that stand in a line of text; all others begin a block of their own.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Open elements that a new one closes; other blocks close a paragraph.
+CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 #: Elements that never are part of the main text.
 ASIDE = frozenset("head nav footer aside button select menu dialog object canvas audio video".split())
 #: Names of elements that are not part of it either; "no-sidebar" and the like tell of the page, not of the element.
@@ -40,10 +44,11 @@ ASIDE_NAMES = re.compile(
 )
 #: Elements that are the main text or hold it, whatever their names.
 MAIN = frozenset("html body main article".split())
-#: An article of which less than this share varies is a copy of another page's, not template.
-COPIED = 0.1
-#: An element with this share of a page's text is no aside. If the page's heading is in it, half the text is enough.
-MOST = 0.9
+#: What shows where a page's main text is, the surest first.
+ANCHORS = ("main", "article", "h1", "h2", "")
+HEADINGS = frozenset(f"h{i}" for i in range(1, 7))
+#: Elements at a greater depth only begin and end blocks in the one at this depth.
+DEEPEST = 256
 
 
 class Element:
@@ -66,50 +71,54 @@ def parse(html: str) -> Element:
     open paragraph, and a list item or table cell the one before it.
     """
     root = Element("html")
-    open_elements, skipped = [root], 0
+    open_elements, open_tags = [root], Counter()
+
+    def close_from(i: int) -> None:
+        for element in open_elements[i:]:
+            open_tags[element.tag] -= 1
+        if len(open_elements) > DEEPEST:
+            open_elements[DEEPEST - 1].children.append(Element("div"))
+        del open_elements[i:]
+
+    def close(tags: tuple[str, ...], scope: tuple[str, ...] = (), most: int = DEEPEST) -> None:
+        if any(open_tags[tag] > 0 for tag in tags):
+            for i in range(len(open_elements) - 1, max(0, len(open_elements) - 1 - most), -1):
+                if open_elements[i].tag in tags:
+                    return close_from(i)
+                if open_elements[i].tag in scope:
+                    return None
+
     for match in TOKENS.finditer(html):
         _, end, tag, told, text = match.groups()
         if text is not None:
-            if not skipped:
+            if open_elements[-1].label:
                 open_elements[-1].children.append(text)
             continue
         if tag is None:
             continue
         tag = tag.lower()
         if end:
-            for i in range(len(open_elements) - 1, 0, -1):
-                if open_elements[i].tag == tag:
-                    del open_elements[i:]
-                    break
-        elif tag not in INLINE or tag in VOID:
-            if tag not in VOID and tag not in INLINE:
-                closes = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}.get(tag, ("p",))
-                scope = ("ul", "ol", "dl") if tag in ("li", "dt", "dd") else ("table",)
-                for i in range(len(open_elements) - 1, 0, -1):
-                    if open_elements[i].tag in closes:
-                        del open_elements[i:]
-                        break
-                    if open_elements[i].tag in scope:
-                        break
-        if not end:
-            _open(open_elements, tag, told)
-        skipped = open_elements[-1].label == ""
+            close((tag,), most=len(open_elements))
+            continue
+        if tag not in INLINE and tag not in VOID:
+            close(CLOSES.get(tag, ("p",)), ("ul", "ol", "dl") if tag in ("li", "dt", "dd") else ("table",))
+        names = " ".join(x.strip("\"'") for x in NAMES.findall(told)) if told else ""
+        element, parent = Element(tag, names), open_elements[-1]
+        if not parent.label or tag in ASIDE or (tag == "header" and not open_tags["article"] > 0) or (told and HIDDEN.search(told)):
+            # its texts are left out, and so are the elements in it
+            element.label = ""
+        elif len(open_elements) < DEEPEST:
+            parent.children.append(element)
+        else:
+            if tag not in INLINE or tag == "br":
+                parent.children.append(Element(tag))
+            element.children = parent.children
+        if tag not in VOID and not told.endswith("/"):
+            open_elements.append(element)
+            open_tags[tag] += 1
     return root
 
 
-def _open(open_elements: list[Element], tag: str, told: str) -> None:
-    names = " ".join(x.strip("\"'") for x in NAMES.findall(told)) if told else ""
-    element = Element(tag, names)
-    inside_article = any(x.tag == "article" for x in open_elements)
-    if open_elements[-1].label == "" or tag in ASIDE or (tag == "header" and not inside_article) or (told and HIDDEN.search(told)):
-        # its texts are left out, and so are the elements in it
-        element.label = ""
-    else:
-        open_elements[-1].children.append(element)
-    if tag not in VOID and not told.endswith("/"):
-        open_elements.append(element)
-
-
 def own_texts(element: Element) -> Iterator[str]:
     """The texts in an element, each with single spaces."""
     for child in element.children:
@@ -119,53 +128,51 @@ def own_texts(element: Element) -> Iterator[str]:
             yield from own_texts(child)
 
 
-def drop_asides(page: Element, known: frozenset[str] = frozenset()) -> Element:
-    """Take named asides and forms out of a page, except those that hold its main element or most of its text.
+def drop_asides(page: Element) -> Element:
+    """Take named asides and forms out of a page.
 
-    Texts in ``known``, those of other pages, don't count, unless the page has no others.
+    Those around the surest sign of its main text stay. Of several such signs, those
+    with the fewest asides around them count.
     """
-    sizes: dict[int, tuple[int, bool, bool]] = {}
+    signs: dict[str, list[tuple[Element, ...]]] = {name: [] for name in ANCHORS}
 
-    def measure(node: Element) -> tuple[int, bool, bool]:
-        size, main, heading = 0, node.tag == "main", node.tag == "h1"
+    def find(node: Element, around: tuple[Element, ...]) -> None:
+        around = (*around, node) if node.aside else around
+        if node.tag in signs:
+            signs[node.tag].append(around)
         for child in node.children:
-            if isinstance(child, str):
-                text = " ".join(child.split())
-                size += 0 if text in known else len(text)
-            else:
-                inner = measure(child)
-                size, main, heading = size + inner[0], main or inner[1], heading or inner[2]
-        sizes[id(node)] = size, main, heading
-        return sizes[id(node)]
-
-    def stays(node: Element) -> bool:
-        size, main, heading = sizes[id(node)]
-        return not node.aside or main or size > (0.5 if heading else MOST) * total
+            if isinstance(child, Element):
+                find(child, around)
+            elif child.strip():
+                signs[""].append(around)
 
     def prune(node: Element) -> None:
-        node.children = [x for x in node.children if isinstance(x, str) or stays(x)]
+        node.children = [x for x in node.children if isinstance(x, str) or not x.aside or id(x) in stay]
         for child in node.children:
             if isinstance(child, Element):
                 prune(child)
 
-    total = measure(page)[0]
-    if known and not total:
-        return drop_asides(page)
+    find(page, ())
+    surest = next((signs[name] for name in ANCHORS if signs[name]), [])
+    fewest = min(map(len, surest), default=0)
+    stay = {id(x) for around in surest if len(around) == fewest for x in around}
     prune(page)
     return page
 
 
 def words_of(node: Element | str) -> str:
-    return " ".join((node if isinstance(node, str) else " ".join(map(words_of, node.children))).split())
+    return " ".join((node if isinstance(node, str) else " ".join(own_texts(node))).split())
 
 
 class Region:
     """A node for alignment: neighbours of one kind without elements in them are one region."""
 
-    __slots__ = ("children", "label", "nodes", "text")
+    __slots__ = ("children", "key", "label", "nodes", "text")
 
     def __init__(self, label: str, text: str, nodes: list[Element | str], children: list[Region]):
         self.label, self.text, self.nodes, self.children = label, text, nodes, children
+        #: Equal for equal trees.
+        self.key = hash((label, text, *(x.key for x in children)))
 
 
 def regions(element: Element) -> Region:
@@ -181,26 +188,50 @@ def regions(element: Element) -> Region:
     return Region(element.label, "", [], children)
 
 
+def only(region: Region, texts: set[str]) -> Region | None:
+    """The tree without leaves whose text isn't among the given ones; null if none is left."""
+    if region.text:
+        return region if region.text in texts else None
+    children = [x for child in region.children if (x := only(child, texts))]
+    return Region(region.label, "", region.nodes, children) if children else None
+
+
 def match_trees(a: Region, b: Region) -> tuple[int, list[tuple[Region, Region]]]:
-    """Simple tree matching: the most nodes that two trees share in order and depth, and the matched leaves."""
-    if a.label != b.label:
+    """Simple tree matching: the most nodes that two trees share in order and depth, and the matched leaves.
+
+    Equal children at either end match each other, so only what lies between is searched.
+    """
+    if a.label != b.label or (a.text or b.text) and a.text != b.text:
         return 0, []
-    best = [[(0, None)] * (len(b.children) + 1) for _ in range(len(a.children) + 1)]
-    for i, x in enumerate(a.children, 1):
-        for j, y in enumerate(b.children, 1):
-            size, pairs = match_trees(x, y)
-            best[i][j] = max((best[i - 1][j - 1][0] + size, pairs), (best[i - 1][j][0], None), (best[i][j - 1][0], None), key=lambda x: x[0])
-    pairs, i, j = [], len(a.children), len(b.children)
+    if a.text:
+        return 1, [(a, b)]
+    left, right = a.children, b.children
+    start = 0
+    while start < min(len(left), len(right)) and left[start].key == right[start].key:
+        start += 1
+    end = 0
+    while end < min(len(left), len(right)) - start and left[-1 - end].key == right[-1 - end].key:
+        end += 1
+    sides = [*zip(left[:start], right[:start], strict=True), *zip(left[len(left) - end :], right[len(right) - end :], strict=True)]
+    found = [match_trees(x, y) for x, y in sides]
+    size, pairs = sum(n for n, _ in found) + 1, [pair for _, matched in found for pair in matched]
+    left, right = left[start : len(left) - end], right[start : len(right) - end]
+    best = [[(0, None)] * (len(right) + 1) for _ in range(len(left) + 1)]
+    for i, x in enumerate(left, 1):
+        for j, y in enumerate(right, 1):
+            inner, matched = match_trees(x, y)
+            best[i][j] = max((best[i - 1][j - 1][0] + inner, matched), (best[i - 1][j][0], None), (best[i][j - 1][0], None), key=lambda x: x[0])
+    i, j = len(left), len(right)
     while i and j:
-        size, matched = best[i][j]
+        inner, matched = best[i][j]
         if matched is not None:
             pairs += matched
             i, j = i - 1, j - 1
-        elif size == best[i - 1][j][0]:
+        elif inner == best[i - 1][j][0]:
             i -= 1
         else:
             j -= 1
-    return best[-1][-1][0] + 1, pairs if a.children or b.children else [(a, b)]
+    return size + best[-1][-1][0], pairs
 
 
 def leaves(region: Region, inside: bool = False) -> Iterator[tuple[Region, bool]]:
@@ -212,17 +243,26 @@ def leaves(region: Region, inside: bool = False) -> Iterator[tuple[Region, bool]
         yield from leaves(child, inside)
 
 
+def template_leaves(page: Region, other: Region) -> set[int]:
+    """Ids of the page's leaves that another page has in the same place."""
+    shared = {x.text for x, inside in leaves(page) if not inside} & {x.text for x, _ in leaves(other)}
+    a, b = only(page, shared), only(other, shared)
+    return {id(x) for x, _ in match_trees(a, b)[1]} if a and b else set()
+
+
 def content(page: Region, others: list[Region]) -> list[Region]:
     """The regions of a page that aren't template, which is what all other pages have too.
 
-    An article that is a copy of another page's is no template and stays whole.
+    No part of an article or main element is template. Elsewhere, headings between
+    texts of the page's own stay, and so does all of a page without such texts.
     """
     found = list(leaves(page))
-    constant = set.intersection(*({id(x) for x, y in match_trees(page, other)[1] if x.text == y.text} for other in others)) if others else set()
-    article = [x for x, inside in found if inside] or [x for x, _ in found]
-    if sum(len(x.text) for x in article if id(x) not in constant) < COPIED * sum(len(x.text) for x in article):
-        constant -= set(map(id, article))
-    return [x for x, _ in found if id(x) not in constant]
+    constant = set.intersection(*(template_leaves(page, other) for other in others)) if others else set()
+    own = [i for i, (x, inside) in enumerate(found) if inside or id(x) not in constant]
+    if not own:
+        return [x for x, _ in found]
+    kept = set(own)
+    return [x for i, (x, _) in enumerate(found) if i in kept or own[0] < i < own[-1] and x.label.split(" ")[0] in HEADINGS]
 
 
 def blocks(nodes: list[Element | str]) -> list[str]:
@@ -253,37 +293,38 @@ def blocks(nodes: list[Element | str]) -> list[str]:
 
 
 @lru_cache(maxsize=64)
-def _template(html: str) -> tuple[Region, frozenset[str]]:
-    page = parse(html)
-    texts = frozenset(own_texts(page))
-    return regions(drop_asides(page)), texts
+def _template(html: str) -> Region:
+    return regions(drop_asides(parse(html)))
 
 
 def main_text(html: str, *others: str | None) -> str:
     """A page's main text, given other pages of its host. Blocks are two line feeds apart."""
-    templates = [_template(other) for other in others if other]
-    known = frozenset.intersection(*(texts for _, texts in templates)) if templates else frozenset()
-    page = regions(drop_asides(parse(html), known))
-    return "\n\n".join(text for region in content(page, [x for x, _ in templates]) for text in blocks(region.nodes))
+    found = content(regions(drop_asides(parse(html))), [_template(other) for other in others if other])
+    return "\n\n".join(text for region in found for text in blocks(region.nodes))
 
 
-def with_host_page(pages: DataFrame, copies: int = 16) -> DataFrame:
+def with_host_page(pages: DataFrame, pages_per_copy: int = 1000) -> DataFrame:
     """``row``, ``html``, ``first`` and ``last``: for each page the first and last page of its host, null for itself.
 
-    Each host's two pages are copied to ``copies`` groups, so that the pages of a
-    large host are spread over as many tasks.
+    A host's two pages are copied once for about ``pages_per_copy`` of its pages, so that
+    the pages of a large host are spread over many tasks and a small host's stay together.
     """
-    host = F.lower(F.regexp_extract(F.col("url"), r"^(?:[^/?#]*:)?//([^/?#]*)", 1))
-    rows = pages.select(F.struct(*(c for c in pages.columns if c != "html")).alias("row"), "html", "page_id", host.alias("host"))
+    host = F.coalesce(F.lower(F.regexp_extract(F.col("url"), r"^(?:[^/?#]*:)?//([^/?#]*)", 1)), F.lit(""))
+    others = [F.col(f"`{c}`") for c in pages.columns if c != "html"]
+    # at most 10,000 hosts have more than a ten-thousandth of all pages
+    portion = max(pages_per_copy, pages.count() // 10_000)
+    large = pages.groupBy(host.alias("host")).count().where(F.col("count") > portion).select("host", F.ceil(F.col("count") / portion).cast("int").alias("copies"))
+    copies = F.coalesce("copies", F.lit(1))
+    rows = pages.select(F.struct(*others).alias("row"), "html", "page_id", host.alias("host")).join(F.broadcast(large), "host", "left")
     # each task first finds its own ends of each host, so few pages move; of repeated page ids the least or greatest text counts
     page = F.struct("page_id", "html")
-    samples = rows.where("host <> '' and page_id is not null").groupBy("host").agg(F.min(page).alias("first"), F.max(page).alias("last"))
+    samples = rows.where("host <> '' and page_id is not null").groupBy("host").agg(F.min(page).alias("first"), F.max(page).alias("last"), F.first(copies).alias("copies"))
     samples = samples.where("first.page_id < last.page_id").select(
         "host", F.col("first.page_id").alias("first"), F.col("first.html").alias("first_html"), F.col("last.page_id").alias("last"), F.col("last.html").alias("last_html"),
-        F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"),
+        F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"),
     )
-    joined = rows.withColumn("copy", F.pmod(F.xxhash64("page_id"), F.lit(copies)).cast("int")).join(samples, ["host", "copy"], "left")
-    ends = (F.when(F.col("page_id") != F.col(end), F.col(f"{end}_html")).alias(end) for end in ("first", "last"))
+    joined = rows.withColumn("copy", F.pmod(F.xxhash64("row"), copies).cast("int")).join(samples, ["host", "copy"], "left")
+    ends = (F.when(~F.col("page_id").eqNullSafe(F.col(end)), F.col(f"{end}_html")).alias(end) for end in ("first", "last"))
     return joined.select("row", "html", *ends)
 
 
