@@ -21,19 +21,36 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from strata.llm.words import portions
 
 #: Unicode's white space; Python's own class has four control characters more.
 SPACE = r"\t-\r \x85\xa0  -     　"
+
+
+def _class(name: str) -> str:
+    """A class of characters as the tokenizers library has it, for a pattern of the regex package.
+
+    The package knows a later version of Unicode, so its class has characters too many.
+    """
+    found = "".join(regex.findall(rf"\p{{{name}}}", "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))))
+    later = Split(Regex(rf"\p{{{name}}}+"), "removed").pre_tokenize_str(found)
+    return rf"[\p{{{name}}}--[{''.join(x for x, _ in later)}]]" if later else rf"\p{{{name}}}"
+
+
+LETTERS, NUMBERS = _class("L"), _class("N")
 #: The split pattern that belongs to this kind of vocabulary, with white space spelt out.
-PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+PIECES = regex.compile(rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{LETTERS}+| ?{NUMBERS}+| ?[^{SPACE}{LETTERS}{NUMBERS}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Pieces never span the end of such a chunk.
 CHUNKS = regex.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 ADJACENT = re.compile(rf"[{SPACE}][{SPACE}]")
 NONE = np.iinfo(np.int64).max
 #: No four bytes of ids in a row look like this, wherever they begin.
 END = b"\xff" * 4
+#: Longer words are merged one by one, all places of the lowest rank at a time.
+LONG = 1 << 10
 #: Words whose ids are remembered in each Python worker, about 110 MB.
 REMEMBERED = 700_000
 
@@ -137,11 +154,53 @@ class BytePairs:
         flat = ids[left].astype("<u4").tobytes()
         return [flat[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
 
+    def _merge_long(self, word: bytes) -> bytes:
+        """The ids of one long word.
+
+        A merge makes a token that only later merges use. So the root keeps its rank
+        until all pairs of that rank are merged, and one step down the tree finds them.
+        """
+        n = len(word)
+        bits = max(1, (n - 1).bit_length())
+        leaves = 1 << bits
+        ids = np.concatenate((self.of_byte[np.frombuffer(word, np.uint8)], [-1]))
+        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        after[n] = n
+        tree = np.full(2 * leaves, NONE)
+        at = np.arange(n)
+        tree[leaves : leaves + n] = self._leaves(ids[at], ids[at + 1], at, bits)
+        for level in range(bits - 1, -1, -1):
+            tree[1 << level : 2 << level] = tree[2 << level : 4 << level].reshape(-1, 2).min(axis=1)
+        while tree[1] != NONE:
+            rank = tree[1] >> bits
+            nodes = np.array([1])
+            for _ in range(bits):
+                nodes = np.stack((2 * nodes, 2 * nodes + 1), axis=1).ravel()
+                nodes = nodes[(tree[nodes] != NONE) & (tree[nodes] >> bits == rank)]
+            at = nodes - leaves
+            # of pairs that share a token, the first merges, then the third and so on
+            first = np.concatenate(([True], after[at[:-1]] != at[1:]))
+            run = np.maximum.accumulate(np.where(first, np.arange(len(at)), 0))
+            at = at[(np.arange(len(at)) - run) % 2 == 0]
+            gone = after[at]
+            ids[at], ids[gone] = self.made[rank], -1
+            after[at] = after[gone]
+            before[after[at]] = at
+            changed = np.unique(np.concatenate((at, before[at][before[at] >= 0])))
+            tree[gone + leaves] = NONE
+            tree[changed + leaves] = self._leaves(ids[changed], ids[after[changed]], changed, bits)
+            places = np.unique(np.concatenate((gone, changed)) + leaves >> 1)
+            while places[0]:
+                tree[places] = np.minimum(tree[2 * places], tree[2 * places + 1])
+                places = np.unique(places >> 1)
+        return ids[ids >= 0].astype("<u4").tobytes()
+
     def merged(self, words: list[str]) -> dict[str, bytes]:
         """The ids of each word, words of like lengths together."""
+        out = {word: self._merge_long(word.encode()) for word in words if len(word) > LONG}
+        words = [word for word in words if word not in out]
         data = [word.encode() for word in words]
         bits = np.frompyfunc(int.bit_length, 1, 1)(np.fromiter(map(len, data), np.int64, len(data)) - 1).astype(np.int64)
-        out = {}
         for alike in np.unique(bits):
             chosen = np.flatnonzero(bits == alike).tolist()
             step = max(1, (1 << 18) >> int(alike))
@@ -227,9 +286,10 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     ``ids`` holds the ids of the whole ``text`` as little-endian unsigned 32-bit
     integers, ``decoded`` the text made from them. A null text is empty and has no
-    ids. ``vocabulary`` is a path that every executor can open.
+    ids. Every row has its own result, repeated ones too, and an empty table gives an
+    empty result. ``vocabulary`` is a path that every executor can open.
     """
-    rows = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"), "text")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"), "text")
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = byte_pairs(vocabulary)
