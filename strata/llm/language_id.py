@@ -11,7 +11,6 @@ through it side by side, so the work per byte is an array lookup.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,9 +22,10 @@ from pyspark.sql import functions as F
 from strata.llm.words import portions
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 #: Texts are walked in pieces of so many bytes, all at once.
 PIECE = 512
+#: Texts of one language are searched for samples in so many groups.
+GROUPS = 64
 
 
 def _letters(text: str) -> np.ndarray:
@@ -131,10 +131,11 @@ def language_samples(labelled: DataFrame, passages: int = 200, passage_chars: in
     number of languages bound what reaches the driver.
     """
     texts = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("text_key"))
-    chosen = (
-        texts.select("lang", "text_key").distinct()
-        .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("text_key"))).where(F.col("n") <= passages)
-    )
+    chosen = texts.select("lang", "text_key").distinct()
+    # within groups first, so that no task gets all texts of a language
+    for groups in (GROUPS, 1):
+        lowest = Window.partitionBy("lang", F.pmod("text_key", F.lit(groups))).orderBy("text_key")
+        chosen = chosen.withColumn("n", F.row_number().over(lowest)).where(F.col("n") <= passages)
     middle = F.substring(F.col("text"), F.greatest(F.lit(1), F.floor((F.char_length("text") - passage_chars) / 2).cast("int") + 1), F.lit(passage_chars))
     # a bounded set of hashes; copies of a text meet in one row again
     found = texts.join(F.broadcast(chosen.select("lang", "text_key")), ["lang", "text_key"]).select("lang", "text_key", middle.alias("passage"))
@@ -148,9 +149,10 @@ def identify_languages(docs: DataFrame, samples: tuple[tuple[str, str], ...]) ->
     The whole ``text`` is read. ``score`` says by how much the best language beats
     the next, from 0 (a tie, which the first name wins) to 1. A text that is null
     or has no letter is ``und`` with score 0, and so is every text if there are no
-    samples. Other columns are carried, never used.
+    samples. Other columns are carried, never used. Repeated rows get equal results,
+    and an empty table gives an empty one.
     """
-    rows = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"), "text")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"), "text")
     shared = docs.sparkSession.sparkContext.broadcast(samples)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +160,7 @@ def identify_languages(docs: DataFrame, samples: tuple[tuple[str, str], ...]) ->
             for part in portions(batch, "text", 1 << 21):
                 texts = part.column("text").to_pylist()
                 best, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
-                known = [i for i, text in enumerate(texts) if text and LETTER.search(text)] if shared.value else []
+                known = [i for i, text in enumerate(texts) if text and any(map(str.isalpha, text))] if shared.value else []
                 if known:
                     parser = _parser(shared.value)
                     rates = parser.rates([texts[i] for i in known])
