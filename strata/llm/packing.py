@@ -189,17 +189,19 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = 1024, end_id: i
     """
     shared_dir(docs.sparkSession)
     pieces = token_pieces(docs, vocabulary, size, end_id).withColumn("rank_group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(GROUPS)).cast("int")).checkpoint()
-    told = pieces.groupBy("length", "rank_group").count().toPandas()
+    # full pieces fill a sequence each, so they need no rank
+    full = F.col("length") == size
+    told = pieces.where(~full).groupBy("length", "rank_group").count().toPandas()
     counts = np.zeros((size + 1, GROUPS), np.int64)
     counts[told["length"], told["rank_group"]] = told["count"]
     #: The rank of each group's first piece among all pieces of its length.
     first = np.cumsum(counts, axis=1) - counts
-    runs, _ = packing_plan(counts.sum(axis=1), size)
+    runs, sequences = packing_plan(counts.sum(axis=1), size)
     length, count, sequence, offset = np.array(sorted(runs), np.int64).reshape(-1, 4).T
     before = np.cumsum(count) - count
     start_of = np.concatenate(([0], np.cumsum(counts.sum(axis=1))))
 
-    ranked = pieces.withColumn("rank", F.row_number().over(Window.partitionBy("length", "rank_group").orderBy("doc_id", "piece", "ids_crc32")))
+    ranked = pieces.where(~full).withColumn("rank", F.row_number().over(Window.partitionBy("length", "rank_group").orderBy("doc_id", "piece", "ids_crc32")))
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,4 +213,5 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = 1024, end_id: i
             yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in kept), pa.array(sequence[run] + at - before[run]), pa.array(offset[run])], [*kept, "sequence_id", "offset"])
 
     schema = pieces.drop("rank_group").withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
-    return ranked.mapInArrow(placed, schema)
+    alone = pieces.where(full).drop("rank_group").withColumns({"sequence_id": F.monotonically_increasing_id() + sequences, "offset": F.lit(0).cast("long")})
+    return ranked.mapInArrow(placed, schema).unionByName(alone)
