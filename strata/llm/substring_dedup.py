@@ -13,6 +13,7 @@ with millions of copies reaches the next task once for each earlier task.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterator
 from itertools import compress
 
@@ -93,9 +94,14 @@ def _names(places: Places) -> np.ndarray:
     return mix(places["doc"].view(np.uint64) ^ mix((places["text"].astype(np.uint64) << np.uint64(32)) | places["at"].astype(np.uint64)))
 
 
+def _part(doc, parts, mod=operator.mod):
+    """The part that a document goes to. Ids with a common factor are spread too (by a Lehmer generator)."""
+    return mod(mod(mod(doc, 2**31 - 1) * 1_103_515_245, 2**31 - 1), parts)
+
+
 def _to_docs(places: Places, parts: int) -> np.ndarray:
-    """The parts of the places' documents, as ``pmod(doc, parts)`` has them."""
-    return (places["doc"] % parts).astype(np.int32)
+    """The parts of the places' documents."""
+    return _part(places["doc"], parts).astype(np.int32)
 
 
 def _passed_on(found: Iterator[Places], test: Test, parts: int) -> Iterator[pa.RecordBatch]:
@@ -192,7 +198,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     order = doc.alias("doc"), F.xxhash64("text").alias("text_key")
     # both comparisons with texts read this table, so Spark shuffles the texts once
-    texts = docs.select(F.struct("*").alias("row"), *order, F.pmod(doc, F.lit(parts)).cast("int").alias("part"))
+    texts = docs.select(F.struct("*").alias("row"), *order, _part(doc, parts, lambda a, b: F.pmod(a, F.lit(b))).cast("int").alias("part"))
 
     def half_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found() -> Iterator[Places]:
