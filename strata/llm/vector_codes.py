@@ -28,8 +28,10 @@ BROADCAST_LABELS = 100_000
 class CellMemo:
     """Finds the nearest entry of a codebook, remembering which ones a cell leaves open."""
 
-    def __init__(self, book: np.ndarray, width: int = 64, most_cells: int = 1 << 14):
-        self.book, self.width, self.most_cells = book, width, most_cells
+    def __init__(self, book: np.ndarray, width: int | None = None, most_cells: int = 1 << 14):
+        """By default a cell is a quarter as wide as the entries are spread."""
+        self.book, self.most_cells = book, most_cells
+        self.width = width or max(1, int(book.std() / 4)) if book.size else 1
         self.open: dict[bytes, np.ndarray] = {}
 
     def open_entries(self, cells: np.ndarray) -> list[np.ndarray]:
