@@ -67,5 +67,12 @@ for _kind in ("BY", "BY-NC", "BY-SA", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
         _add(f"CC-{_kind}-{_version}", f"Licensed under CC {_kind} {_version}.", f"CC {_kind} {_version}")
         _add(f"CC-{_kind}-{_version}-text", f"This work is licensed under a Creative Commons {_title} {_version} {_where} License.", f"Commons {_title} {_version}")
 
+# the identifiers that source files carry in one line, and headings
+for _name in [x for x in NOTICES if x != "BSD" and not x.endswith("-text")]:
+    for _id in (_name, f"{_name}-only", f"{_name}-or-later") if "GPL" in _name else (_name,):
+        _add(f"{_id}-spdx", f"SPDX-License-Identifier: {_id}", f"Identifier {_id}")
+_add("MIT-title", "The MIT License (MIT)", "MIT License MIT")
+_add("MIT-heading", "MIT License Copyright (c)", "MIT License Copyright")
+
 #: Templates by name: "-full" marks the full text of a licence.
 TEMPLATES = NOTICES | {f"{path.stem}-full": path.read_text("utf-8") for path in sorted((Path(__file__).parent / "licenses").glob("*.txt"))}

@@ -1,6 +1,7 @@
 """Corpus operators against plain versions of what they compute, on small tables with odd rows."""
 
 import random
+import time
 from collections import defaultdict
 from zlib import crc32
 
@@ -14,7 +15,7 @@ from xxhash import xxh64_intdigest
 from strata.llm.binary_search import nearest_codes, sign_codes
 from strata.llm.bpe import byte_pairs, default_vocabulary, encode_texts
 from strata.llm.components import connected_components
-from strata.llm.html_text import extract_text, main_text
+from strata.llm.html_text import Region, extract_text, main_text, match_trees, with_host_page
 from strata.llm.language_id import identify_languages, language_samples, suffix_automaton
 from strata.llm.license_scan import TemplateIndex, scan_licenses, winnow
 from strata.llm.license_texts import REQUIRED, TEMPLATES
@@ -22,9 +23,9 @@ from strata.llm.line_dedup import drop_shared_lines
 from strata.llm.packing import pack_documents, packing_plan
 from strata.llm.simhash import BkTree, near_duplicates
 from strata.llm.spot_signatures import compare_with_edits
-from strata.llm.substring_dedup import drop_repeated_passages
+from strata.llm.substring_dedup import _part, drop_repeated_passages
 from strata.llm.token_ids import token_ids
-from strata.llm.words import FOLDED, find_words
+from strata.llm.words import FOLDED, find_words, run_hashes
 from strata.session import shared_dir
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -315,6 +316,67 @@ def test_page_text_without_template():
     assert main_text(copied.format(5), copied.format(7)) == "Seen 5 times\n\nb\n\nText of b."
 
 
+def test_asides_are_left_out_at_any_size():
+    # invented pages with far more comments or menu entries than text
+    comments = "<article><h1>T</h1><p>short {0}</p></article><section id=comments>" + "<article class=comment><p>comment {0}</p></article>" * 60 + "</section>"
+    menu = "<h1>T</h1><p>short {0}</p><div class=menu>" + "<a>entry {0}</a>" * 60 + "</div>"
+    assert main_text(comments.format(1), comments.format(2)) == main_text(comments.format(1)) == "T\n\nshort 1"
+    assert main_text(menu.format(1)) == "T\n\nshort 1"
+
+
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_shared_headings_of_a_text_stay(tag):
+    page = f"<{tag}><h1>T {{0}}</h1><p>a {{0}}</p><h2>Summary</h2><p>b {{0}}</p></{tag}>"
+    assert main_text(page.format(1), page.format(2)) == "T 1\n\na 1\n\nSummary\n\nb 1"
+
+
+def test_deep_and_long_pages():
+    for inner in ("<div>", "<b>", "<li>", "<ul><li>"):
+        assert main_text("<p>x" + inner * 100_000 + "deep").split() in (["x", "deep"], ["xdeep"])
+    assert main_text("<div>" * 50_000 + "a<p>b</p>c" + "</div>" * 50_000 + "d") == "a\n\nb\n\nc\n\nd"
+    page = "".join(f"<section><h2>Summary</h2><p>text {{0}} {i}</p></section>" for i in range(8000))
+    start = time.process_time()
+    assert main_text(page.format("a"), page.format("b")).count("Summary") == 7999
+    assert time.process_time() - start < 20
+
+
+def test_matching_equals_a_plain_search():
+    pick = random.Random(8)
+
+    def tree(depth):
+        if not depth or pick.random() < 0.4:
+            return Region(pick.choice("pq"), pick.choice("xyz"), [], [])
+        return Region(pick.choice("dd"), "", [], [tree(depth - 1) for _ in range(pick.randint(1, 4))])
+
+    def plain(a, b):
+        if a.label != b.label or a.text != b.text:
+            return 0
+        best = [[0] * (len(b.children) + 1) for _ in range(len(a.children) + 1)]
+        for i, x in enumerate(a.children, 1):
+            for j, y in enumerate(b.children, 1):
+                best[i][j] = max(best[i - 1][j - 1] + plain(x, y), best[i - 1][j], best[i][j - 1])
+        return best[-1][-1] + 1
+
+    for _ in range(300):
+        a, b = tree(3), tree(3)
+        size, pairs = match_trees(a, b)
+        assert size == plain(a, b) and all(x.text == y.text for x, y in pairs)
+
+
+def test_pages_of_hosts_of_any_size(spark):
+    # one host with most pages, many with two, pages without a host, repeated rows and clashing names
+    page = "<h1>{0}</h1><p>Text of {0}.</p><div>Call us</div>"
+    rows = [(i, f"http://big.example/{i}", page.format(i), "r") for i in range(300)]
+    rows += [(1000 + i, f"http://h{i // 2}.example/", page.format(i), "r") for i in range(100)]
+    rows += [(2000, None, page.format("n"), "r"), (None, "http://big.example/", page.format("n"), "r"), rows[5], rows[5]]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, `row.text` string")
+    joined = with_host_page(table, pages_per_copy=50)
+    assert joined.count() == len(rows) and joined.where("first is null and last is null").count() == 1
+    texts = [r.text for r in extract_text(table).collect()]
+    assert len(texts) == len(rows) and sum("Call us" in t for t in texts) == 1
+    assert extract_text(table.where("false")).count() == 0
+
+
 def test_suffix_automaton_accepts_just_the_parts():
     data = b"abcabxabcd"
     edges = suffix_automaton(data)
@@ -342,3 +404,65 @@ def test_languages_held_out(spark, data_dir):
     assert [r.lang_pred for r in identify_languages(odd, samples).collect()][:3] == ["und"] * 3
     assert identify_languages(odd, ()).where("lang_pred <> 'und'").count() == 0
     assert language_samples(docs.where("false")) == ()
+
+
+def test_every_character_is_split_as_by_the_library():
+    library, ours = Tokenizer.from_file(default_vocabulary()), byte_pairs(default_vocabulary())
+    library.no_truncation()
+    library.no_padding()
+    # each character stands between letters, digits and signs once
+    letters = [chr(c) for c in (*range(0xD800), *range(0xE000, 0x32000))]
+    texts = ["".join(f"a{c}1{c}. {c}" for c in letters[at : at + 2000]) for at in range(0, len(letters), 2000)]
+    wrong = [i for i, (text, ids) in enumerate(zip(texts, ours.encode(texts), strict=True))
+             if np.frombuffer(ids, "<u4").tolist() != library.encode(text, add_special_tokens=False).ids]
+    assert not wrong
+
+
+def test_long_words_have_the_ids_of_the_library():
+    pick = random.Random(9)
+    library, ours = Tokenizer.from_file(default_vocabulary()), byte_pairs(default_vocabulary())
+    library.no_truncation()
+    library.no_padding()
+    words = ["a" * n for n in (1025, 1026, 3001)] + ["".join(pick.choices("aaabcdehinorst", k=n)) for n in (1100, 5000, 40_000)] + ["é" * 1500]
+    for word, ids in zip(words, ours.encode(words), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(word, add_special_tokens=False).ids
+    start = time.process_time()
+    ours.encode(["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=1_000_000))])
+    assert time.process_time() - start < 60
+
+
+def test_number_signs_are_no_language(spark):
+    docs = spark.createDataFrame([("½ ² ①",), ("die",)], "text string").withColumn("a.b", F.lit(1))
+    assert sorted(r.lang_pred for r in identify_languages(docs, (("de", "der die das"), ("en", "the and of"))).collect()) == ["de", "und"]
+
+
+def test_full_pieces_get_sequences_of_their_own(spark):
+    docs = spark.createDataFrame([(i, "word " * n) for i, n in enumerate((7, 15, 15, 40, 3, 16))], "doc_id long, text string")
+    rows = pack_documents(docs, default_vocabulary(), size=16).collect()
+    filled = defaultdict(list)
+    for r in rows:
+        filled[r.sequence_id].append((r.offset, r.length))
+    for places in filled.values():
+        ends = [0]
+        for offset, length in sorted(places):
+            assert offset == ends[-1]
+            ends.append(offset + length)
+        assert ends[-1] <= 16
+    assert [r.length for r in rows].count(16) > 2
+
+
+def test_ids_with_a_common_factor_spread():
+    parts = np.bincount(_part(np.arange(0, 640_000, 64), 64), minlength=64)
+    assert parts.min() > 100 and (_part(np.array([-(1 << 63), -5]), 64) >= 0).all()
+
+
+@pytest.mark.parametrize("text, want", [
+    ("// SPDX-License-Identifier: MIT", ["MIT-spdx"]), ("SPDX-License-Identifier: GPL-2.0-only WITH x", ["GPL-2.0-only-spdx"]),
+    ("SPDX-License-Identifier: GPL-2.0", ["GPL-2.0-spdx"]), ("# MIT License\n\nCopyright (c) 2020 Ann", ["MIT-heading"]),
+    ("SPDX-License-Identifier: Apache-2.0\nSPDX-License-Identifier: MIT", ["Apache-2.0-spdx", "MIT-spdx"]), ("a license identifier", []),
+])
+def test_short_notices(text, want):
+    index, words = TemplateIndex(TEMPLATES, REQUIRED), find_words(pa.array([text]), FOLDED)
+    places = winnow(words.hash)
+    places = places[np.isin(run_hashes(words.hash, 3)[places], index.known)]
+    assert [m.template for m in index.matches(words.hash, places, 0.8)] == want
