@@ -22,14 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import schemas
-from strata.operators import history, profiling, quality, reports
+from strata.operators import forecasts, history, profiling, quality, reports
 from strata.operators.constraints import constraint_violations as _constraint_violations
 from strata.operators.dimensions import DIMENSIONS, surrogate_keys
 from strata.operators.direct import order_repair as _order_repair
 from strata.operators.direct import repair_orders
 from strata.operators.facts import resolve_keys as _resolve_keys
 from strata.operators.quality import check_view
-from strata.plans import batch_run, direct_job, incremental, recovery
+from strata.operators.silver import classify_orders, clean_rows
+from strata.plans import batch_run, deletions, direct_job, incremental, recovery
 from strata.plans.store import BRONZE, CHECK_RESULTS, SILVER_CLEAN, SILVER_REJECTED, WarehouseStore
 from strata.session import new_work_dir, spread
 from strata.sources import generator, landing, warehouse
@@ -373,6 +374,15 @@ def parallel_backfill(spark, folder):
                         "date_key", "customer_id", "customer_name")
 
 
+def deleted_order_sync(spark, folder):
+    """Facts of a first batch, and which of them went because their order was deleted in landing."""
+    store = new_store(spark, folder, "deletions")
+    batch_run.run_batch(store, order_docs(spark, folder), BATCH_ID)
+    facts = deletions.retire_deleted(store, changed_export(spark, folder), order_doc_changes(spark, folder), batch_run.utc_now())
+    net = F.col("quantity") * F.col("price") - F.col("discount") + F.col("tax")
+    return facts.select("order_id", F.col("deleted_at").isNotNull().alias("retired"), "deleted_at", "batch_id", net.cast(schemas.TOTAL).alias("net"))
+
+
 def batch_rollback(spark, folder):
     """Facts after two loads of which the second was undone."""
     store = _load_twice(spark, folder, "rollback")
@@ -557,6 +567,20 @@ def customer_retention(spark, folder):
     return history.customer_retention(_stored(spark, folder, "wh_sales"))
 
 
+def demand_forecast(spark, folder):
+    return forecasts.demand_forecast(_stored(spark, folder, "wh_sales"), _stored(spark, folder, "wh_product"))
+
+
+def restated_revenue(spark, folder):
+    """Each month's revenue when it closed and now, from the landing documents."""
+    docs = order_docs(spark, folder)
+    path = new_work_dir(spark, "restated")
+    # validation must end before its result is filtered, see classify_orders
+    classify_orders(order_merge.document_rows(docs, "restated", 0)).write.parquet(path)
+    accepted = clean_rows(spark.read.parquet(path)).withColumnRenamed("first_doc_seq", "doc_seq")
+    return forecasts.restated_revenue(accepted.join(docs.select("doc_seq", "landed_at"), "doc_seq"))
+
+
 def customer_history(spark, folder):
     """Every past state of each customer, from the stored members and the loaded orders."""
     return history.customer_history(_stored(spark, folder, "wh_customer"),

@@ -191,10 +191,14 @@ class GoldDraft:
         rows.write.parquet(f"{self.folder}/{name}")
         return StoredDimension(f"{self.folder}/{name}")
 
+    def keep_dimensions(self) -> None:
+        """Take over the dimensions of the version it builds on; those of a seed are written."""
+        self._dimensions = dict(self.shared.dimensions) or {
+            name: self._write_whole(name, self.stored[name]) for name in schemas.DIMENSION_TABLES}
+
     def write_stored(self) -> None:
         """Write the tables of the version it builds on, unchanged."""
-        for name in schemas.DIMENSION_TABLES:
-            self._dimensions[name] = self._write_whole(name, self.stored[name])
+        self.keep_dimensions()
         self.write_facts(self.facts_to_replace(self.old_facts.limit(0)))
 
     def publish(self, batch_id: str | None, when: dt.datetime, row_id_high: int = 0, version: int | None = None) -> int | None:

@@ -1,3 +1,4 @@
+import copy
 import os
 
 import pytest
@@ -5,12 +6,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from conftest import SEED_ORDERS, docs_frame
 from strata import jobs, schemas
 from strata.plans.store import FactBucket, WarehouseStore
 from strata.sources.landing import landing_upsert
 from strata.streaming import common
 from strata.streaming.daily_revenue import daily_revenue, maintain_daily_revenue
 from strata.streaming.landing_changes import current_landing, log_changes
+from strata.streaming.order_merge import stream_merge
 
 
 def _split_by_landing(docs, target, parts):
@@ -61,3 +64,29 @@ def test_stored_lineage_survives_mixed_layouts(spark, tmp_path):
     new.drop("batch_id", "silver_id").coalesce(1).write.parquet(f"{tmp_path}/wh_sales.parquet")
     new.coalesce(1).write.mode("append").parquet(f"{tmp_path}/wh_sales.parquet")
     assert {r["batch_id"] for r in jobs.conform_schema(spark, str(tmp_path)).collect()} == {None, "b-1"}
+
+
+def test_streamed_star_schema_does_not_depend_on_micro_batches(spark, tmp_path):
+    # invented corrections of one order, in which customer and shop change their names
+    orders = []
+    for number in range(1, 7):
+        order = copy.deepcopy(SEED_ORDERS[number % 2]) | {"_id": f"d{number:023x}", "quantity": number}
+        order["customer"] |= {"customer_id": "K-1", "customer_name": f"Name {number}"}
+        order["retailer"] |= {"retailer_name": f"Shop {number}"}
+        orders.append(order)
+
+    def streamed(name, parts, stops):
+        store = WarehouseStore(spark, str(tmp_path / name))
+        for i, part in enumerate(parts):
+            docs_frame(spark, orders).where(F.col("doc_seq").isin(part)).coalesce(1).write.parquet(f"{tmp_path}/{name}-docs/{i}")
+            if i in stops:
+                stream_merge(spark, f"{tmp_path}/{name}-docs/*", store, f"{tmp_path}/{name}-work", files_per_trigger=1)
+        gold = store.current_gold()
+        facts = gold["fact_sales"].select("order_id", "quantity", "price", "date_key").collect()
+        members = [gold[t].drop(gold[t].columns[0]).collect() for t in ("dim_customer", "dim_product", "dim_retailer")]
+        return [sorted(map(tuple, rows), key=repr) for rows in (facts, *members)]
+
+    whole = streamed("whole", [[1, 2, 3, 4, 5, 6]], [0])
+    assert whole[1][0][1] == "Name 6"
+    # later documents first, with a restart in between
+    assert streamed("parts", [[5, 6], [1, 4], [2, 3]], [1, 2]) == whole
