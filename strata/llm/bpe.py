@@ -14,7 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +40,13 @@ def _class(name: str) -> str:
     return rf"[\p{{{name}}}--[{''.join(x for x, _ in later)}]]" if later else rf"\p{{{name}}}"
 
 
-LETTERS, NUMBERS = _class("L"), _class("N")
-#: The split pattern that belongs to this kind of vocabulary, with white space spelt out.
-PIECES = regex.compile(rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{LETTERS}+| ?{NUMBERS}+| ?[^{SPACE}{LETTERS}{NUMBERS}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+@cache
+def split_pattern() -> regex.Pattern:
+    """The split pattern that belongs to this kind of vocabulary, with white space spelt out."""
+    letters, numbers = _class("L"), _class("N")
+    return regex.compile(rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{letters}+| ?{numbers}+| ?[^{SPACE}{letters}{numbers}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+
+
 #: Pieces never span the end of such a chunk.
 CHUNKS = regex.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 ADJACENT = re.compile(rf"[{SPACE}][{SPACE}]")
@@ -236,9 +240,9 @@ class BytePairs:
         """Add the ids of new words, given by their texts."""
         # most are searched as one text, in which a carriage return ends each word
         apart = [text for text in words if "\r" in text or text[-1:].isspace() or text[:1].isspace() and text[0] not in " \n" or ADJACENT.search(text)]
-        single = {text: PIECES.findall(text) for text in apart}
+        single = {text: split_pattern().findall(text) for text in apart}
         together = [text for text in words if text not in single]
-        pieces = PIECES.findall("".join([text + "\r" for text in together]))
+        pieces = split_pattern().findall("".join([text + "\r" for text in together]))
         merged, new = {}, []
         for piece in {*pieces, *(x for found in single.values() for x in found)}:
             if piece[0] == " " and piece[1:] in self.spaced:
