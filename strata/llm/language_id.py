@@ -24,8 +24,8 @@ from strata.llm.words import portions
 UNKNOWN = "und"
 #: Texts are walked in pieces of so many bytes, all at once.
 PIECE = 512
-#: Texts of one language are searched for samples in so many groups.
-GROUPS = 64
+#: Texts of one language are searched for samples in groups, of which so many are joined at a time.
+GROUPS = 8
 
 
 def _letters(text: str) -> np.ndarray:
@@ -133,7 +133,7 @@ def language_samples(labelled: DataFrame, passages: int = 200, passage_chars: in
     texts = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("text_key"))
     chosen = texts.select("lang", "text_key").distinct()
     # within groups first, so that no task gets all texts of a language
-    for groups in (GROUPS, 1):
+    for groups in (GROUPS * GROUPS, GROUPS, 1):
         lowest = Window.partitionBy("lang", F.pmod("text_key", F.lit(groups))).orderBy("text_key")
         chosen = chosen.withColumn("n", F.row_number().over(lowest)).where(F.col("n") <= passages)
     middle = F.substring(F.col("text"), F.greatest(F.lit(1), F.floor((F.char_length("text") - passage_chars) / 2).cast("int") + 1), F.lit(passage_chars))
