@@ -22,8 +22,9 @@ def bronze_ingest(docs: DataFrame, batch_id: str, extracted_count: int, id_base:
     within the batch, increasing with load order and above every id of earlier
     batches when ``id_base`` is their high-water mark.
 
-    The reduction by id is a partial (map-side) aggregate, so a hot id, such
-    as the many documents without one, is combined before the shuffle.
+    Positions are unique. First and last ones are found from ids and positions alone, so
+    a hot id, such as the empty one, is combined before the shuffle. Payloads then meet
+    their position through a hash table of positions and are never sorted.
     """
     keyed = docs.select(
         F.coalesce(F.col("mongo_id"), F.lit("")).alias("mongo_id"),
@@ -31,18 +32,16 @@ def bronze_ingest(docs: DataFrame, batch_id: str, extracted_count: int, id_base:
         "payload",
         "source_collection",
     )
-    latest = keyed.groupBy("mongo_id").agg(
-        F.min("seq").alias("first_doc_seq"),
-        F.max_by(F.struct("payload", "source_collection"), F.col("seq")).alias("last"),
-    )
-    text = F.col("last.payload")
+    ends = keyed.groupBy("mongo_id").agg(F.min("seq").alias("first_doc_seq"), F.max("seq").alias("seq"))
+    latest = keyed.join(ends.hint("shuffle_hash"), ["mongo_id", "seq"])
+    text = F.col("payload")
     canonical = canonical_json(text, parse_json_strict(text))
     return latest.select(
         "mongo_id",
         F.lit(batch_id).alias("batch_id"),
         (F.lit(id_base).cast("long") + F.col("first_doc_seq")).alias("bronze_id"),
         "first_doc_seq",
-        F.col("last.source_collection").alias("source_collection"),
+        "source_collection",
         canonical.alias("payload"),
     ).select(
         "*",
