@@ -58,9 +58,10 @@ def landing_reset(docs: DataFrame, prefix: str) -> DataFrame:
     The prefix matches literally (no pattern characters). Documents without a
     string order id are always kept. Repeated rows stay repeated.
     """
-    order_id = payload_order_id(F.col("payload"))
-    removed = F.coalesce(order_id.startswith(F.lit(prefix)), F.lit(False))
-    return docs.where(~removed)
+    parsed = docs.select(F.struct("*").alias("doc"), payload_order_id(F.col("payload")).alias("order_id"))
+    # a filter isn't moved before an explode, so each payload is parsed once, in the projection
+    told = parsed.select("doc", F.explode(F.array("order_id")).alias("order_id"))
+    return told.where(~F.coalesce(F.startswith("order_id", F.lit(prefix)), F.lit(False))).select("doc.*")
 
 
 def _distinct_changes(changes: DataFrame) -> DataFrame:
@@ -116,7 +117,11 @@ def apply_changes(docs: DataFrame, summary: DataFrame) -> DataFrame:
         "doc_seq", "mongo_id", "payload", payload_order_id(F.col("payload")).alias("order_id")
     )
     touched = summary.select("order_id")
-    untouched = with_ids.join(touched, "order_id", "left_anti").select(
+    # documents without an order id match nothing; their positions spread them over all tasks
+    spread_id = F.coalesce("order_id", F.col("doc_seq").cast("string"))
+    changed = touched.select(F.col("order_id").alias("changed_id"))
+    untouched = with_ids.withColumn("spread_id", spread_id).join(
+        changed, (F.col("spread_id") == F.col("changed_id")) & F.col("order_id").isNotNull(), "left_anti").select(
         "doc_seq",
         F.lit(None).cast("long").alias("inserted_by"),
         "mongo_id", "order_id", "payload",
