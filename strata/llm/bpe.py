@@ -30,21 +30,34 @@ from strata.llm.words import portions
 SPACE = r"\t-\r \x85\xa0  -     　"
 
 
-def _class(name: str) -> str:
-    """A class of characters as the tokenizers library has it, for a pattern of the regex package.
+def _pattern(letters: str, numbers: str) -> regex.Pattern:
+    """The split pattern that belongs to this kind of vocabulary, with white space spelt out."""
+    return regex.compile(rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{letters}+| ?{numbers}+| ?[^{SPACE}{letters}{numbers}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
-    The package knows a later version of Unicode, so its class has characters too many.
-    """
-    found = "".join(regex.findall(rf"\p{{{name}}}", "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))))
-    later = Split(Regex(rf"\p{{{name}}}+"), "removed").pre_tokenize_str(found)
-    return rf"[\p{{{name}}}--[{''.join(x for x, _ in later)}]]" if later else rf"\p{{{name}}}"
+
+PIECES = _pattern(r"\p{L}", r"\p{N}")
 
 
 @cache
-def split_pattern() -> regex.Pattern:
-    """The split pattern that belongs to this kind of vocabulary, with white space spelt out."""
-    letters, numbers = _class("L"), _class("N")
-    return regex.compile(rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{letters}+| ?{numbers}+| ?[^{SPACE}{letters}{numbers}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+def _later() -> tuple[frozenset[str], regex.Pattern]:
+    """Letters and numbers that the tokenizers library doesn't know yet, and a pattern that takes them for neither.
+
+    The regex package knows a later version of Unicode.
+    """
+    everything, classes, later = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000)))), [], ""
+    for name in (r"\p{L}", r"\p{N}"):
+        unknown = "".join(x for x, _ in Split(Regex(f"{name}+"), "removed").pre_tokenize_str("".join(regex.findall(name, everything))))
+        classes.append(f"[{name}--[{unknown}]]" if unknown else name)
+        later += unknown
+    return frozenset(later), _pattern(*classes)
+
+
+def split_pattern(text: str) -> regex.Pattern:
+    """The pattern that splits a text as the tokenizers library does; the exact one is slow and seldom needed."""
+    if text.isascii():
+        return PIECES
+    later, exact = _later()
+    return PIECES if later.isdisjoint(text) else exact
 
 
 #: Pieces never span the end of such a chunk.
@@ -240,9 +253,10 @@ class BytePairs:
         """Add the ids of new words, given by their texts."""
         # most are searched as one text, in which a carriage return ends each word
         apart = [text for text in words if "\r" in text or text[-1:].isspace() or text[:1].isspace() and text[0] not in " \n" or ADJACENT.search(text)]
-        single = {text: split_pattern().findall(text) for text in apart}
+        pattern = split_pattern("".join(words))
+        single = {text: pattern.findall(text) for text in apart}
         together = [text for text in words if text not in single]
-        pieces = split_pattern().findall("".join([text + "\r" for text in together]))
+        pieces = pattern.findall("".join([text + "\r" for text in together]))
         merged, new = {}, []
         for piece in {*pieces, *(x for found in single.values() for x in found)}:
             if piece[0] == " " and piece[1:] in self.spaced:
