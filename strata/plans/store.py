@@ -8,7 +8,7 @@
     <root>/dq/check_results/batch_id=<id>/
     <root>/gold/<version folder>/<table>/           what a load wrote of the star schema
     <root>/gold/_log/                               one file per publication or rollback
-    <root>/etl/batch_run/                           append-only run-record states
+    <root>/etl/batch_run/batch_id=<id>/             append-only run-record states
 
 Layers are partitioned by ``batch_id`` so that a batch's rows are found by
 partition pruning and a rerun replaces exactly its own partition. Plain Parquet
@@ -448,11 +448,12 @@ class WarehouseStore:
     def append_run_state(self, record: dict) -> None:
         state = dict(record)
         state["state_seq"] = time.time_ns() // 1000
-        schemas.literal_rows(self.spark, [state], RUN_STATES).write.mode("append").parquet(
-            f"{self.root}/etl/batch_run")
+        # a folder for each batch, since Spark can't append to one folder from two loads at the same time
+        schemas.literal_rows(self.spark, [state], RUN_STATES).drop("batch_id").write.mode("append").parquet(
+            self.partition_path("etl/batch_run", state["batch_id"]))
 
     def run_states(self) -> DataFrame:
-        return self.read_path(f"{self.root}/etl/batch_run", RUN_STATES)
+        return self.read_rows("etl/batch_run", RUN_STATES)
 
     def run_records(self) -> DataFrame:
         """Current record of every batch: its newest state."""
