@@ -9,12 +9,28 @@ JSON type.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # JSON allows only these four characters as insignificant white space.
 _JSON_SPACE = "[ \\t\\n\\r]"
 
+# Variants round integers of more than 38 digits. Those are parsed as text behind this
+# character, which Unicode leaves to private use.
+_MARK = "\uf8e5"
+_WIDE_INTEGER = "-?[0-9]{39,}(?![0-9.eE])"
+_TO_NEXT_WIDE = (r'(?s)\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+"|(?!' + _WIDE_INTEGER + r")-?[0-9][0-9.eE+-]*+)*+)("
+                 + _WIDE_INTEGER + ")")
+
+
+def keep_last_of_repeated_keys(spark: SparkSession) -> None:
+    """Let the session parse objects that repeat a key, with the key's last value.
+
+    Spark refuses such objects by default, although they are JSON.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def strip_json_space(text: Column) -> Column:
     """Remove JSON white space at both ends of the text."""
     return F.regexp_replace(text, f"^{_JSON_SPACE}+|{_JSON_SPACE}+$", "")
@@ -84,12 +100,24 @@ def is_falsy(value: Column) -> Column:
     )
 
 
-def canonical_json(text: Column, parsed: Column) -> Column:
+def canonical_json(text: Column) -> Column:
     """Canonical JSON text: keys sorted at every level, no insignificant space.
 
-    Text that is not exactly one JSON value is returned unchanged.
+    Integers keep all their digits. Text that is not exactly one JSON value is
+    returned unchanged.
     """
-    return F.when(parsed.isNotNull(), F.to_json(parsed)).otherwise(text)
+    has_wide = text.rlike("[0-9]{39}")
+    marked = F.when(has_wide, F.regexp_replace(text, _TO_NEXT_WIDE, f'$1"{_MARK}$2"')).otherwise(text)
+    written = F.to_json(parse_json_strict(marked))
+    exact = F.when(has_wide, F.regexp_replace(written, f'"{_MARK}(-?[0-9]+)"', "$1")).otherwise(written)
+    return F.coalesce(exact, text)
+
+
+def wide_integer_text(text: Column, path: str, value: Column) -> Column:
+    """All digits of an integer that its variant ``value`` had to round; NULL for any other value."""
+    rounded = F.try_variant_get(value, "$", "string").rlike("^-?[0-9.]+E[0-9]{2,}$")
+    digits = F.when(rounded, F.get_json_object(text, path))
+    return F.when(digits.rlike("^-?[0-9]{39,}$"), digits)
 
 
 def payload_hash(text: Column) -> Column:

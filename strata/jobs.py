@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import schemas
-from strata.operators import forecasts, history, profiling, quality, reports
+from strata.operators import affinity, forecasts, history, profiling, quality, reports
 from strata.operators.constraints import constraint_violations as _constraint_violations
 from strata.operators.dimensions import DIMENSIONS, surrogate_keys
 from strata.operators.direct import order_repair as _order_repair
@@ -567,6 +567,10 @@ def customer_retention(spark, folder):
     return history.customer_retention(_stored(spark, folder, "wh_sales"))
 
 
+def bought_together(spark, folder):
+    return affinity.bought_together(*[_stored(spark, folder, n) for n in ("wh_sales", "wh_customer", "wh_product")])
+
+
 def demand_forecast(spark, folder):
     return forecasts.demand_forecast(_stored(spark, folder, "wh_sales"), _stored(spark, folder, "wh_product"))
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.json_values import canonical_json, parse_json_strict, payload_hash
+from strata.functions.json_values import canonical_json, payload_hash
 
 
 def bronze_ingest(docs: DataFrame, batch_id: str, extracted_count: int, id_base: int = 0,
@@ -34,15 +34,13 @@ def bronze_ingest(docs: DataFrame, batch_id: str, extracted_count: int, id_base:
     )
     ends = keyed.groupBy("mongo_id").agg(F.min("seq").alias("first_doc_seq"), F.max("seq").alias("seq"))
     latest = keyed.join(ends.hint("shuffle_hash"), ["mongo_id", "seq"])
-    text = F.col("payload")
-    canonical = canonical_json(text, parse_json_strict(text))
     return latest.select(
         "mongo_id",
         F.lit(batch_id).alias("batch_id"),
         (F.lit(id_base).cast("long") + F.col("first_doc_seq")).alias("bronze_id"),
         "first_doc_seq",
         "source_collection",
-        canonical.alias("payload"),
+        canonical_json(F.col("payload")).alias("payload"),
     ).select(
         "*",
         payload_hash(F.col("payload")).alias("payload_hash"),

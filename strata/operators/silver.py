@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.functions import conversions as conv
-from strata.functions.json_values import field, is_falsy, json_type, parse_json_strict, text_value
+from strata.functions.json_values import field, is_falsy, json_type, parse_json_strict, text_value, wide_integer_text
 from strata.functions.timestamps import parse_sale_time
 
 NESTED = ("customer", "product", "retailer", "address", "payment")
@@ -109,6 +109,7 @@ def _extract(bronze: DataFrame) -> DataFrame:
     cols = [F.col(c) for c in _LINEAGE]
     # A strictly parsed value whose text opens with a brace is an object.
     cols.append((v.isNotNull() & F.col("payload").rlike("^[ \\t\\n\\r]*[{]")).alias("is_object"))
+    cols.append(wide_integer_text(F.col("payload"), "$.order_id", raw["order_id"]).alias("wide_order_id"))
     for name, expr in raw.items():
         cols.append(expr.alias(f"r_{name}"))
     stage = parsed.select(*cols)
@@ -125,7 +126,7 @@ def _t(name: str) -> Column:
 
 def _convert(extracted: DataFrame) -> DataFrame:
     """Typed values of the order fields; NULL where a value does not convert."""
-    order_text = text_value(_r("order_id"))
+    order_text = F.coalesce("wide_order_id", text_value(_r("order_id")))
     sold_text = F.when(_t("sold_at") == "string", F.try_variant_get(_r("sold_at"), "$", "string"))
     amounts = {
         name: F.when(_r(name).isNull(), F.lit(0).cast(conv.WIDE_DECIMAL))

@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from strata import schemas
+from strata.functions.json_values import keep_last_of_repeated_keys
 from strata.plans.commit_log import CommitLog
 
 BRONZE = "bronze/orders_raw"
@@ -237,6 +238,7 @@ class WarehouseStore:
     def __init__(self, spark: SparkSession, root: str,
                  seed: Callable[[], dict[str, DataFrame]] | None = None, bucket_rows: int = 20_000_000,
                  most_changed: int = MOST_CHANGED):
+        keep_last_of_repeated_keys(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self._seed = seed

@@ -12,16 +12,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import schemas
-from strata.functions.json_values import field, json_type, parse_json_strict
+from strata.functions.json_values import field, json_type, keep_last_of_repeated_keys, parse_json_strict
 
 
 def read_order_docs(spark: SparkSession, path: str) -> DataFrame:
-    """Read a landing export with its declared schema, never an inferred one."""
+    """Read a landing export with its declared schema, never an inferred one.
+
+    From then on the session reads objects with repeated keys, see ``keep_last_of_repeated_keys``.
+    """
+    keep_last_of_repeated_keys(spark)
     return spark.read.schema(schemas.ORDER_DOCS).parquet(path)
 
 
 def read_order_doc_changes(spark: SparkSession, path: str) -> DataFrame:
-    """Read a change feed of landing writes with its declared schema."""
+    """Read a change feed of landing writes with its declared schema, as ``read_order_docs`` does."""
+    keep_last_of_repeated_keys(spark)
     return spark.read.schema(schemas.ORDER_DOC_CHANGES).parquet(path)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from strata.functions.json_values import keep_last_of_repeated_keys
 from strata import schemas
 
 # Every so many epochs a table is written whole.
@@ -35,6 +36,7 @@ def table_glob(folder: str, name: str) -> str:
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = None):
+    keep_last_of_repeated_keys(spark)
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)

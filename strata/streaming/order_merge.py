@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from strata import schemas
-from strata.functions.json_values import canonical_json, parse_json_strict, payload_hash
+from strata.functions.json_values import canonical_json, payload_hash
 from strata.operators.silver import classify_orders, clean_rows, rejected_rows
 from strata.plans.batch_run import merge_gold, utc_now
 from strata.plans.store import WarehouseStore
@@ -25,14 +25,13 @@ from strata.streaming.common import read_stream, run_available
 
 def document_rows(docs: DataFrame, batch_id: str, id_base: int) -> DataFrame:
     """One Bronze-shaped row per document, keyed by its position."""
-    parsed = parse_json_strict(F.col("payload"))
     return docs.select(
         F.coalesce("mongo_id", F.lit("")).alias("mongo_id"),
         F.lit(batch_id).alias("batch_id"),
         (F.lit(id_base) + F.col("doc_seq")).alias("bronze_id"),
         F.col("doc_seq").alias("first_doc_seq"),
         "source_collection",
-        canonical_json(F.col("payload"), parsed).alias("payload"),
+        canonical_json(F.col("payload")).alias("payload"),
     ).withColumn("payload_hash", payload_hash(F.col("payload")))
 
 

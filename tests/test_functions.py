@@ -3,7 +3,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from strata.functions import conversions as conv
-from strata.functions.json_values import canonical_json, field, is_falsy, json_type, parse_json_strict
+from strata.functions.json_values import canonical_json, field, is_falsy, json_type, keep_last_of_repeated_keys, parse_json_strict
 from strata.functions.timestamps import canonical_sale_text, date_key, parse_sale_time, utc_date, written_date
 
 
@@ -22,10 +22,20 @@ def test_strict_json_types(spark):
 
 def test_canonical_json_sorts_keys_and_keeps_bad_text(spark):
     texts = ['{"b": 1, "a": {"d": 2, "c": 3}}', "not json"]
-    got = _one_col(spark, texts, lambda c: canonical_json(c, parse_json_strict(c)))
+    got = _one_col(spark, texts, lambda c: canonical_json(c))
     assert got == ['{"a":{"c":3,"d":2},"b":1}', "not json"]
 
 
+def test_long_integers_keep_their_digits_and_repeated_keys_their_last_value(spark):
+    keep_last_of_repeated_keys(spark)
+    wide = "7" * 45
+    texts = [f'{{"b": -{wide}, "a": [ {wide} ,1.5, -2]}}', f'{{"s": "\\": {wide}, "}}', wide, f"{wide} x",
+             '{"k": 1, "o": {"x": 1, "x": [2]}, "k": "last"}', '{"s": "' + '\\u00e9 ' * 30000 + f'", "z": {wide}}}']
+    assert _one_col(spark, texts, canonical_json) == [
+        f'{{"a":[{wide},1.5,-2],"b":-{wide}}}', f'{{"s":"\\": {wide}, "}}', wide, f"{wide} x",
+        '{"k":"last","o":{"x":[2]}}', '{"s":"' + "é " * 30000 + f'","z":{wide}}}']
+
+
 def test_falsy_values(spark):
     doc = '{"n":null,"e":"","z":0,"zf":0.0,"f":false,"a":[],"o":{},"s":"0","sp":" ","t":true,"x":1}'
     df = spark.createDataFrame([(doc,)], "s string").select(parse_json_strict(F.col("s")).alias("v"))

@@ -50,6 +50,7 @@ CASES = [
     (_set(["order_id"], "   "), "missing order_id", None),
     (_set(["order_id"], " ORD-1 "), None, {"order_id": "ORD-1"}),
     (_set(["order_id"], 0), None, {"order_id": "0"}),
+    (_set(["order_id"], 7**60), None, {"order_id": str(7**60)}),
     (_drop(["sold_at"]), "invalid order fields: 'sold_at'", None),
     (_set(["sold_at"], 20260320), "invalid order fields: 'sold_at'", None),
     (_set(["sold_at"], "2026"), "invalid order fields: 'sold_at'", None),
