@@ -100,17 +100,25 @@ def is_falsy(value: Column) -> Column:
     )
 
 
+def mark_wide_integers(text: Column) -> Column:
+    """JSON text whose integers of more than 38 digits are strings, so that a variant can hold them."""
+    return F.when(text.rlike("[0-9]{39}"), F.regexp_replace(text, _TO_NEXT_WIDE, f'$1"{_MARK}$2"')).otherwise(text)
+
+
+def unmark_wide_integers(text: Column) -> Column:
+    """Undo ``mark_wide_integers`` in JSON text."""
+    return F.when(text.contains(_MARK), F.regexp_replace(text, f'"{_MARK}(-?[0-9]+)"', "$1")).otherwise(text)
+
+
 def canonical_json(text: Column) -> Column:
     """Canonical JSON text: keys sorted at every level, no insignificant space.
 
     Integers keep all their digits. Text that is not exactly one JSON value is
     returned unchanged.
     """
+    written = F.to_json(parse_json_strict(mark_wide_integers(text)))
     has_wide = text.rlike("[0-9]{39}")
-    marked = F.when(has_wide, F.regexp_replace(text, _TO_NEXT_WIDE, f'$1"{_MARK}$2"')).otherwise(text)
-    written = F.to_json(parse_json_strict(marked))
-    exact = F.when(has_wide, F.regexp_replace(written, f'"{_MARK}(-?[0-9]+)"', "$1")).otherwise(written)
-    return F.coalesce(exact, text)
+    return F.coalesce(F.when(has_wide, unmark_wide_integers(written)).otherwise(written), text)
 
 
 def wide_integer_text(text: Column, path: str, value: Column) -> Column:

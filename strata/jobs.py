@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import schemas
+from strata.functions.json_values import field, parse_json_strict, text_value
 from strata.operators import affinity, forecasts, history, profiling, quality, reports
 from strata.operators.constraints import constraint_violations as _constraint_violations
 from strata.operators.dimensions import DIMENSIONS, surrogate_keys
@@ -30,7 +31,7 @@ from strata.operators.direct import repair_orders
 from strata.operators.facts import resolve_keys as _resolve_keys
 from strata.operators.quality import check_view
 from strata.operators.silver import classify_orders, clean_rows
-from strata.plans import batch_run, deletions, direct_job, incremental, recovery
+from strata.plans import batch_run, deletions, direct_job, erasure, incremental, recovery
 from strata.plans.store import BRONZE, CHECK_RESULTS, SILVER_CLEAN, SILVER_REJECTED, WarehouseStore
 from strata.session import new_work_dir, spread
 from strata.sources import generator, landing, warehouse
@@ -383,6 +384,21 @@ def deleted_order_sync(spark, folder):
     return facts.select("order_id", F.col("deleted_at").isNotNull().alias("retired"), "deleted_at", "batch_id", net.cast(schemas.TOTAL).alias("net"))
 
 
+def customer_erasure(spark, folder, batch_id: str = BATCH_ID, customer_ids=("CUS-000000000002",)):
+    """Facts after a load and the erasure of some customers, with the customer of the raw document behind each."""
+    store = new_store(spark, folder, "erasure")
+    docs = order_docs(spark, folder)
+    batch_run.run_batch(store, docs, batch_id)
+    erasure.erase_documents(docs, customer_ids).write.parquet(f"{store.root}/landing")
+    erasure.erase_customers(store, customer_ids, batch_run.utc_now())
+    raw_id = text_value(field(parse_json_strict(F.col("payload")), "$.customer.customer_id"))
+    raw = store.read_batch(BRONZE, batch_id).select("batch_id", F.col("bronze_id").alias("silver_id"), raw_id.alias("bronze_customer_id"))
+    gold = store.current_gold()
+    members = gold["dim_customer"].select("customer_key", "customer_id", "customer_name")
+    return gold["fact_sales"].join(members, "customer_key", "left").join(raw, ["batch_id", "silver_id"], "left").select(
+        "order_id", "batch_id", "quantity", "price", "discount", "tax", "customer_id", "customer_name", "bronze_customer_id")
+
+
 def batch_rollback(spark, folder):
     """Facts after two loads of which the second was undone."""
     store = _load_twice(spark, folder, "rollback")

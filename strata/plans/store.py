@@ -186,16 +186,18 @@ class GoldDraft:
         else:
             kept = self.stored[name].join(now.select(key), key, "left_anti")
             self._dimensions[name] = self._write_whole(name, kept.select(*schema.fieldNames()).unionByName(now))
+            self.store._delete(path)
         return self.store.read_dimension(name, self._dimensions[name])
 
     def _write_whole(self, name: str, rows: DataFrame) -> StoredDimension:
         rows.write.parquet(f"{self.folder}/{name}")
         return StoredDimension(f"{self.folder}/{name}")
 
-    def keep_dimensions(self) -> None:
-        """Take over the dimensions of the version it builds on; those of a seed are written."""
-        self._dimensions = dict(self.shared.dimensions) or {
-            name: self._write_whole(name, self.stored[name]) for name in schemas.DIMENSION_TABLES}
+    def keep_dimensions(self, replaced: dict[str, DataFrame] | None = None) -> None:
+        """Take over the dimensions of the version it builds on, but for those given anew; those of a seed are written."""
+        kept = {name: d for name, d in self.shared.dimensions.items() if name not in (replaced or {})}
+        rows = self.stored | (replaced or {})
+        self._dimensions = {name: kept.get(name) or self._write_whole(name, rows[name]) for name in schemas.DIMENSION_TABLES}
 
     def write_stored(self) -> None:
         """Write the tables of the version it builds on, unchanged."""
@@ -289,7 +291,7 @@ class WarehouseStore:
         """Every version by number. Version 0 is the seed, unless it was published as tables."""
         log = self.log.entries() if log is None else log
         removed = {r["version"] for r in log if r["event"] == "remove"}
-        found = {0: GoldVersion(0)}
+        found = {0: GoldVersion(0, removed=0 in removed)}
         for r in log:
             if r["event"] == "publish":
                 found[r["version"]] = GoldVersion(
@@ -353,9 +355,13 @@ class WarehouseStore:
         If another load publishes first, ``build`` is called again with a draft on top of it.
         """
         while True:
-            draft = self.draft_gold(from_scratch)
-            result = build(draft)
-            version = draft.publish(batch_id, when, row_id_high)
+            draft, version = self.draft_gold(from_scratch), None
+            try:
+                result = build(draft)
+                version = draft.publish(batch_id, when, row_id_high)
+            finally:
+                if version is None:
+                    self._delete(draft.folder)
             if version is not None:
                 return version, result
 
@@ -409,23 +415,46 @@ class WarehouseStore:
         Only data that this object wrote is deleted; versions of other runs stay.
         """
         oldest_us = micros(now) - (keep_days + 1) * DAY_US
+        self.remove_versions(lambda v: v.path in self._made and v.at_us <= oldest_us, now)
+        return self.gold_versions()
+
+    def remove_versions(self, chosen: Callable[[GoldVersion], bool], now: dt.datetime) -> list[str]:
+        """Remove the chosen versions but never the current one; return data of theirs that is left to delete.
+
+        Data that a kept version shares stays. What is left was written by other sessions,
+        or couldn't be deleted.
+        """
+        left = set()
         while True:
             log = self.log.entries()
             current, versions = self.current_version(log).version, self.gold_versions(log)
-            old = [v for v in versions if v.path in self._made and not v.removed and v.version != current and v.at_us <= oldest_us]
-            if not old:
-                return versions
+            old = next((v for v in versions if not v.removed and v.version != current and chosen(v)), None)
+            if old is None:
+                return sorted(left)
             # logged first, so that no reader starts on a version that is being deleted
-            if self.log.add(log, event="remove", version=old[0].version, at_us=micros(now)):
-                used = {part for v in versions if v.version != old[0].version and not v.removed for part in v.data_paths()}
-                for path in set(old[0].data_paths()) - used:
-                    self._delete(path)
-
-    def _delete(self, path: str) -> None:
-        if not any(path.startswith(f"{folder}/") for folder in self._made):
-            return
+            if self.log.add(log, event="remove", version=old.version, at_us=micros(now)):
+                used = {part for v in versions if v.version != old.version and not v.removed for part in v.data_paths()}
+                left |= {path for path in set(old.data_paths()) - used if not self._delete(path)}
+
+    def replace_partition(self, table: str, part: str, rows: DataFrame) -> None:
+        """Replace one partition (``part`` = ``key=value``) by rows that are computed from it.
+
+        They are written elsewhere first. That copy goes when the partition is complete, so
+        that nothing is lost if the session ends in between.
+        """
+        draft = f"{self.root}/_replacing/{uuid.uuid4().hex}"
+        self._made.add(draft)
+        rows = rows.drop(part.split("=", 1)[0])
+        rows.write.parquet(draft)
+        self.spark.read.schema(rows.schema).parquet(draft).write.mode("overwrite").parquet(f"{self.path(table)}/{part}")
+        self._delete(draft)
+
+    def _delete(self, path: str) -> bool:
+        """Delete what this object wrote, and nothing else; tells whether it is gone."""
+        if not any(f"{path}/".startswith(f"{folder}/") for folder in self._made):
+            return False
         target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+        return target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
 
     # ----- small per-run tables ------------------------------------------
 
