@@ -117,8 +117,7 @@ def canonical_json(text: Column) -> Column:
     returned unchanged.
     """
     written = F.to_json(parse_json_strict(mark_wide_integers(text)))
-    has_wide = text.rlike("[0-9]{39}")
-    return F.coalesce(F.when(has_wide, unmark_wide_integers(written)).otherwise(written), text)
+    return F.coalesce(unmark_wide_integers(written), text)
 
 
 def wide_integer_text(text: Column, path: str, value: Column) -> Column:

@@ -34,13 +34,14 @@ def bronze_ingest(docs: DataFrame, batch_id: str, extracted_count: int, id_base:
     )
     ends = keyed.groupBy("mongo_id").agg(F.min("seq").alias("first_doc_seq"), F.max("seq").alias("seq"))
     latest = keyed.join(ends.hint("shuffle_hash"), ["mongo_id", "seq"])
+    # filters of later steps aren't moved before an explode, so none repeats the parsing
     return latest.select(
         "mongo_id",
         F.lit(batch_id).alias("batch_id"),
         (F.lit(id_base).cast("long") + F.col("first_doc_seq")).alias("bronze_id"),
         "first_doc_seq",
         "source_collection",
-        canonical_json(F.col("payload")).alias("payload"),
+        F.explode(F.array(canonical_json(F.col("payload")))).alias("payload"),
     ).select(
         "*",
         payload_hash(F.col("payload")).alias("payload_hash"),
