@@ -92,3 +92,26 @@ def test_strip_and_title_case(spark):
     titled = _one_col(spark, [" o'neil mary-jane ", "ÉLODIE dupont"],
                       lambda c: conv.title_case(conv.strip_unicode(c)))
     assert titled == ["O'Neil Mary-Jane", "Élodie Dupont"]
+
+
+def test_each_text_is_parsed_once(spark):
+    from strata.operators.bronze import bronze_ingest
+    from strata.operators.direct import repair_orders
+    from strata.operators.silver import classify_orders
+    from strata.sources.landing import payload_order_id
+
+    rows = spark.createDataFrame([("{}",)], "payload string").withColumns({
+        "doc_seq": F.lit(1), "mongo_id": F.lit("m"), "source_collection": F.lit("c"), "bronze_id": F.lit(1),
+        "batch_id": F.lit("b"), "first_doc_seq": F.lit(1), "payload_hash": F.lit("h")})
+    frames = [rows.select(use(F.col("payload"))) for use in (parse_json_strict, canonical_json, payload_order_id)]
+    for df in [*frames, bronze_ingest(rows, "b", 1), classify_orders(rows), repair_orders(rows)]:
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
+def test_falsy_values_are_told_from_their_text(spark):
+    from strata.functions.json_values import is_falsy_text, text_value
+
+    texts = ['""', "0", "-0.0", "0e3", "false", "[]", "{}", "null", None, '"0"', '"false"', '" "', "0.5", "[0]", '{"a":0}', "true", '"x"']
+    parsed = spark.createDataFrame([(t,) for t in texts], "s string").select(parse_json_strict(F.col("s")).alias("v"))
+    told = [r[0] for r in parsed.select(is_falsy_text(text_value(F.col("v")), F.col("v"))).collect()]
+    assert told == [r[0] for r in parsed.select(is_falsy(F.col("v"))).collect()] == [True] * 9 + [False] * 8
